@@ -70,14 +70,14 @@ def _parse_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def parse_registry(architectures: DataFrame) -> DataFrame:
     """One row per registry entry with its YAML config parsed (PyYAML on executors)."""
+    from tessera.session import ship_package
+    ship_package(architectures.sparkSession)
     return architectures.select("architecture", "config_yaml", "has_model_file").mapInPandas(
         _parse_batches, PARSED_CONFIG)
 
 
 def validate_architectures(jobs: DataFrame, architectures: DataFrame) -> DataFrame:
     """The first failing registry check per job, in the trainer's order."""
-    from tessera.session import ship_package
-    ship_package(jobs.sparkSession)
     reg = parse_registry(architectures)
     j = jobs.select("training_job_id", "architecture").join(reg, "architecture", "left")
     kind = (F.when(F.col("has_config").isNull() | ~F.col("has_config"), F.lit("NO_CONFIG"))

@@ -10,9 +10,6 @@ from tessera.operators import registry
 from tessera.operators import requests
 from tessera.sources.tables import read_table
 
-# Registration time used when a batch of requests is registered.
-DEFAULT_NOW = "2026-05-01T00:00:00Z"
-
 _DISTINCT_UPDATES_CTE = """
 u AS (SELECT DISTINCT ON (update_id) * FROM job_updates
       WHERE training_job_id IN (SELECT training_job_id FROM training_jobs))
@@ -199,20 +196,3 @@ SELECT j.training_job_id, own_key, other_key, coalesce(own_key, other_key, '') A
        own_key IS NULL AND other_key IS NOT NULL AS tenant_mismatch
 FROM training_jobs j LEFT JOIN own USING (training_job_id) LEFT JOIN oth USING (training_job_id)
 """
-
-
-def register_training_jobs(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
-    """New job rows for a batch of requests; here one stand-in request per
-    existing job, keyed by its id."""
-    jobs = read_table(spark, root, "training_jobs")
-    req = jobs.select(F.col("training_job_id").alias("request_key"), "tenant_id", "architecture", "epochs",
-                      "batch_size", "lr", "face_based")
-    return J.register_training_jobs(req, now)
-
-
-def register_tasks(spark: SparkSession, root: str, now: str = DEFAULT_NOW) -> DataFrame:
-    """New task rows for a batch of requests; here one stand-in request per
-    existing task, keyed by its id."""
-    tasks = read_table(spark, root, "tasks")
-    req = tasks.select(F.col("task_id").alias("request_key"), "tenant_id", "model_id", "num_image")
-    return J.register_tasks(req, now)
