@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import expressions as X
-from tessera.session import ship_package
+from tessera.session import ship_package, spread
 
 SCORE_FIELDS = [T.StructField("logits", T.ArrayType(T.DoubleType())),
                 T.StructField("score_error", T.StringType())]
@@ -56,7 +56,7 @@ def score(features: DataFrame, models: dict[str, bytes]) -> DataFrame:
     served names to saved weights."""
     ship_package(features.sparkSession)
     schema = T.StructType(list(features.schema.fields) + SCORE_FIELDS)
-    return features.mapInArrow(_score_batches(dict(models)), schema)
+    return spread(features).mapInArrow(_score_batches(dict(models)), schema)
 
 
 def result_envelopes(scored: DataFrame) -> DataFrame:

@@ -86,3 +86,15 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(zip_path)
     _SHIPPED.add(ident)
+
+
+def spread(df, min_partitions: int | None = None):
+    """Round-robin rows over at least ``min_partitions`` partitions (default:
+    the cluster's parallelism) when the input has fewer, so CPU-heavy Python
+    work on a small table still uses every core. Large scans already have
+    enough partitions and are returned as they are."""
+    sc = df.sparkSession.sparkContext
+    want = min_partitions or sc.defaultParallelism
+    if df.rdd.getNumPartitions() >= want:
+        return df
+    return df.repartition(want)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions import expressions as X
-from tessera.session import ship_package
+from tessera.session import ship_package, spread
 
 LABEL_FILE = "labels.json"
 
@@ -112,7 +112,7 @@ def expand_archives(archives: DataFrame, want_content: Callable[[str], bool] | N
     ``want_content(path)`` selects members whose bytes are read.
     """
     ship_package(archives.sparkSession)
-    src = archives.select("object_key", "content")
+    src = spread(archives.select("object_key", "content"))
     return src.mapInArrow(_expand_batches(want_content, max_expanded_bytes, include_directories), MEMBER_ROW)
 
 
@@ -171,7 +171,7 @@ def read_label_files(archives: DataFrame) -> DataFrame:
     """Root ``labels.json`` of every archive: one row per key (the last
     duplicate wins), or one error row per archive without a valid file."""
     ship_package(archives.sparkSession)
-    return archives.select("object_key", "content").mapInArrow(_label_batches, LABEL_ROW)
+    return spread(archives.select("object_key", "content")).mapInArrow(_label_batches, LABEL_ROW)
 
 
 def archive_labels(archives: DataFrame) -> DataFrame:

@@ -6,9 +6,9 @@ import pytest
 from tessera.session import build_session
 
 
-def data_root(scale: str) -> str:
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(base, scale)
+def data_dir(name: str) -> str:
+    """A folder of tables under TEST_DATA_DIR (sf0.001, sf0.01, sf0.1 or odd)."""
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
 
 
 @pytest.fixture(scope="session")
@@ -23,11 +23,9 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sf001():
-    return data_root("sf0.01")
+    return data_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def odd_root():
-    base = os.environ["TEST_DATA_DIR"]
-    return os.path.join(os.path.dirname(base.rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(base, "odd")) else os.path.join(base, "odd")
+    return data_dir("odd")
