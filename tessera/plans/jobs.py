@@ -15,7 +15,7 @@ u AS (SELECT DISTINCT ON (update_id) * FROM job_updates
       WHERE training_job_id IN (SELECT training_job_id FROM training_jobs))
 """
 
-_CURRENT_CTE = _DISTINCT_UPDATES_CTE + """,
+CURRENT_CTE = _DISTINCT_UPDATES_CTE + """,
 latest AS (
   SELECT training_job_id,
          arg_max(status, update_id) FILTER (WHERE status IS NOT NULL) AS n_status,
@@ -47,7 +47,7 @@ def current_training_jobs(spark: SparkSession, root: str) -> DataFrame:
     return J.current_training_jobs(jobs, updates)
 
 
-CURRENT_TRAINING_JOBS_SQL = f"WITH {_CURRENT_CTE} SELECT * FROM cur"
+CURRENT_TRAINING_JOBS_SQL = f"WITH {CURRENT_CTE} SELECT * FROM cur"
 
 
 def lookup_jobs(spark: SparkSession, root: str) -> DataFrame:
@@ -89,7 +89,7 @@ def job_final_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 
 JOB_FINAL_METRICS_SQL = f"""
-WITH {_CURRENT_CTE},
+WITH {CURRENT_CTE},
 m AS (
   SELECT training_job_id, architecture, metrics,
          CASE WHEN metrics IS NOT NULL AND json_valid(metrics) THEN json_type(metrics) = 'OBJECT' ELSE false END AS ok
@@ -114,7 +114,7 @@ def job_outcomes_by_architecture(spark: SparkSession, root: str) -> DataFrame:
 
 
 JOB_OUTCOMES_BY_ARCHITECTURE_SQL = f"""
-WITH {_CURRENT_CTE}
+WITH {CURRENT_CTE}
 SELECT architecture, status, count(*) AS n_jobs, count(*) FILTER (WHERE face_based) AS n_face_based,
        count(*) FILTER (WHERE error_msg IS NOT NULL AND error_msg <> '') AS n_with_error
 FROM cur GROUP BY architecture, status
