@@ -186,3 +186,22 @@ def largest_box_index(boxes: Column | str) -> Column:
 def json_type_is(variant_field: Column, kind: str) -> Column:
     """True when a variant field parsed from JSON holds a value of ``kind``."""
     return F.coalesce(F.schema_of_variant(variant_field) == F.lit(kind), F.lit(False))
+
+
+def normalize(pixels: Column | str, mean: float = 0.5, std: float = 0.5) -> Column:
+    """8-bit samples to ``(v / 255 - mean) / std`` as float (0 -> -1, 255 -> 1 by default)."""
+    return F.transform(col_or(pixels),
+                       lambda v: ((v.cast("float") / F.lit(255.0).cast("float") - F.lit(mean).cast("float"))
+                                  / F.lit(std).cast("float")).cast("float"))
+
+
+def to_chw(values: Column | str, height: Column | str, width: Column | str, channels: int = 3) -> Column:
+    """Reorder a flat height-width-channel array to channel-first order:
+    output index c*h*w + y*w + x takes input index (y*w + x)*channels + c."""
+    v = col_or(values)
+    h = col_or(height)
+    w = col_or(width)
+    n = h * w * F.lit(channels)
+    idx = F.sequence(F.lit(0), n - 1)
+    return F.transform(idx, lambda i: F.element_at(
+        v, ((i % (h * w)) * F.lit(channels) + F.floor(i / (h * w)).cast("int")).cast("int") + 1))

@@ -173,3 +173,23 @@ def training_requests(jobs: DataFrame, outbox: DataFrame, archives: DataFrame, d
     return j.select("training_job_id", "tenant_id", "architecture", "epochs", "batch_size", "lr",
                     real.alias("real_keys"), fake.alias("fake_keys"), accepted.alias("accepted"),
                     F.when(~accepted, F.lit("no real or fake images")).alias("reject_reason"))
+
+
+def labelled_samples(requests: DataFrame) -> DataFrame:
+    """Training samples of each request: real keys (class 0) then fake keys
+    (class 1), with their position; duplicates are kept."""
+    real = requests.select("training_job_id", F.posexplode("real_keys").alias("pos", "key")) \
+        .withColumn("label", F.lit(0).cast("long")).withColumn("part", F.lit(0))
+    fake = requests.select("training_job_id", F.posexplode("fake_keys").alias("pos", "key")) \
+        .withColumn("label", F.lit(1).cast("long")).withColumn("part", F.lit(1))
+    return real.unionByName(fake)
+
+
+CROP_KEY_PATTERN = r"^tenants/([^/]+)/training-jobs/([^/]+)/cropped/(real|fake)/([^/]+)$"
+
+
+def list_labelled_objects(objects: DataFrame) -> DataFrame:
+    """Crops in an object listing whose folder names the label (real or fake)."""
+    o = objects.select("key").filter(F.col("key").rlike(CROP_KEY_PATTERN))
+    return o.select("key", F.regexp_extract("key", CROP_KEY_PATTERN, 2).alias("training_job_id"),
+                    F.regexp_extract("key", CROP_KEY_PATTERN, 3).alias("label"))

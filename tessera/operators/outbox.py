@@ -158,3 +158,8 @@ def preprocess_requeues(outbox: DataFrame, jobs: DataFrame) -> DataFrame:
     return (g.join(known, "task_id", "left")
             .select(F.col("task_id").alias("training_job_id"), "n_events", "first_outbox_id", "last_outbox_id",
                     same.alias("same_payload"), F.coalesce(F.col("_known"), F.lit(False)).alias("known")))
+
+
+def unpublished(outbox: DataFrame, published: DataFrame) -> DataFrame:
+    """Events not yet handed to the relay's sink (``published`` has outbox_id)."""
+    return outbox.join(published.select("outbox_id").distinct(), "outbox_id", "left_anti")

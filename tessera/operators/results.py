@@ -366,3 +366,24 @@ def lookup_tasks(tasks: DataFrame, results: DataFrame) -> DataFrame:
     found = F.coalesce(F.col("_found"), F.lit(False))
     return j.select("task_id", found.alias("found"), "tenant_id", "model_id", "status", "result_url",
                     F.when(~found, F.lit("task not found")).alias("error"))
+
+
+def assemble_results(tasks: DataFrame, results: DataFrame) -> DataFrame:
+    """Rows of each known task's result document, in arrival order.
+
+    The document of a task is the results of its last completed session
+    (the worker rewrites it at every completion, so the last version holds the
+    whole session). Rows carry ``seq`` within the session; a document is the
+    rows of one task ordered by ``seq``, so a task with millions of results is
+    written by many tasks rather than gathered into one value.
+    """
+    s = sessioned_results(results.drop("num_image")).join(tasks.select("task_id", "num_image"), "task_id", "inner")
+    done = (s.groupBy("task_id", "session", "num_image").agg(F.count(F.lit(1)).alias("_n"))
+            .filter(F.col("_n") >= F.col("num_image"))
+            .groupBy("task_id").agg(F.max("session").alias("session")))
+    rows = s.join(done, ["task_id", "session"], "inner")
+    result = F.struct("label", "logits", "probabilities")
+    return rows.select(
+        "task_id", "num_image", F.col("count").alias("seq"), "model_name", "filename", "status",
+        F.when(F.col("status") == "SUCCESS", result).alias("result"), "error_msg",
+        F.col("produced_epoch").alias("timestamp"))

@@ -178,3 +178,69 @@ def train_jobs(samples: DataFrame) -> DataFrame:
 
 def model_outputs(model: Model, features: np.ndarray) -> np.ndarray:
     return model.logits(features)
+
+
+def assign_batches(samples: DataFrame, batch_size: int | str, order: list[str], key: str = "training_job_id") -> DataFrame:
+    """Consecutive mini-batches per job in ``order``; the last may be short.
+
+    ``batch_size`` is a number or the name of a per-row column.
+    """
+    from pyspark.sql import Window
+    w = Window.partitionBy(key).orderBy(*order)
+    size = F.col(batch_size) if isinstance(batch_size, str) else F.lit(batch_size)
+    return samples.withColumn("batch", F.floor((F.row_number().over(w) - 1) / size).cast("long"))
+
+
+def epoch_metrics(predictions: DataFrame) -> DataFrame:
+    """Per (job, epoch): loss is the mean of batch-mean losses, accuracy the
+    share correct. ``predictions``: job, epoch, batch, loss, correct (one row
+    per sample). Empty input gives no rows."""
+    per_batch = (predictions.groupBy("training_job_id", "epoch", "batch")
+                 .agg(F.avg("loss").alias("_batch_loss"), F.count(F.lit(1)).alias("_n"),
+                      F.count_if(F.col("correct")).alias("_correct")))
+    return (per_batch.groupBy("training_job_id", "epoch")
+            .agg(F.avg("_batch_loss").alias("loss"),
+                 (F.sum("_correct") / F.sum("_n")).alias("accuracy"),
+                 F.sum("_n").alias("n_samples"),
+                 (F.sum(F.col("_batch_loss") * F.col("_n")) / F.sum("_n")).alias("sample_weighted_loss")))
+
+
+def final_metrics(history: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Per job: the last epoch's loss and accuracy with the requested epochs,
+    and the metrics JSON written to the job row."""
+    last = history.groupBy("training_job_id").agg(
+        F.max_by(F.struct("loss", "accuracy"), F.col("epoch")).alias("_m"))
+    j = last.join(jobs.select("training_job_id", "epochs"), "training_job_id", "inner")
+    metrics = F.to_json(F.struct(F.col("_m.loss").alias("loss"), F.col("_m.accuracy").alias("accuracy"),
+                                 F.col("epochs")), {"ignoreNullFields": "false"})
+    return j.select("training_job_id", F.col("_m.loss").alias("loss"), F.col("_m.accuracy").alias("accuracy"),
+                    "epochs", metrics.alias("metrics"))
+
+
+def save_models(history: DataFrame, jobs: DataFrame, root: str) -> None:
+    """Write each job's final weights as an object table (key, weights) under
+    ``root``, keyed tenants/{tenant}/training-jobs/{job}/model/model.npz."""
+    from tessera.functions import expressions as X
+    w = history.filter(F.col("weights").isNotNull()).join(jobs.select("training_job_id", "tenant_id"),
+                                                          "training_job_id", "inner")
+    (w.select(X.model_key("tenant_id", "training_job_id").alias("key"), "training_job_id",
+              F.col("weights").alias("content"))
+     .write.mode("overwrite").partitionBy("training_job_id").parquet(root))
+
+
+def load_model(spark, root: str, training_job_id: str) -> Model:
+    """The saved model of one job."""
+    row = (spark.read.parquet(root).filter(F.col("training_job_id") == training_job_id)
+           .select("content").first())
+    if row is None:
+        raise KeyError(f"no saved model for {training_job_id}")
+    return Model.from_bytes(bytes(row["content"]))
+
+
+def _register() -> None:
+    from tessera.operators.batches import register_architecture
+    for name in TRAINABLE_ARCHITECTURES:
+        register_architecture(name, train_jobs)
+
+
+_register()

@@ -105,3 +105,18 @@ def score_requests(spark: SparkSession, root: str) -> DataFrame:
     scored = I.score(f, models)
     scored = scored.withColumn("error", F.coalesce(F.col("error"), F.col("score_error")))
     return I.result_envelopes(scored)
+
+
+def train_from_requests(requests: DataFrame, crops: DataFrame, size: int, mean: float, std: float) -> DataFrame:
+    """Train each requested job on the crops its request lists.
+
+    ``requests``: training_job_id, epochs, batch_size, lr, real_keys,
+    fake_keys. ``crops``: key, content. Keys listed twice give two samples.
+    """
+    from tessera.operators.datasets import labelled_samples
+    samples = labelled_samples(requests).join(crops.select("key", "content"), "key", "inner")
+    feats = image_features(samples, "content", size=size, mean=mean, std=std).filter(F.col("decodable"))
+    j = feats.join(requests.select("training_job_id", "epochs", "batch_size", "lr"), "training_job_id", "inner")
+    return TR.train_jobs(j.select(
+        "training_job_id", "epochs", "batch_size", "lr", "features", F.col("label").alias("label_index"),
+        F.format_string("%d#%09d#%s", F.col("part"), F.col("pos"), F.col("key")).alias("sample_key")))

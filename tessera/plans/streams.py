@@ -86,3 +86,55 @@ COLLECT_RESULTS_STREAM_SQL = results_plans.COLLECT_RESULTS_SQL
 CURRENT_TRAINING_JOBS_STREAM_SQL = (
     "WITH " + job_plans.CURRENT_CTE + " SELECT training_job_id, status, zip_path, metrics, error_msg, ray_job_id, "
     "updated_at FROM cur")
+
+
+def infer_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Inference requests scored as a stream: one result message per request."""
+    from tessera.plans.models import preprocessing_config, served_models
+    from tessera.streaming.consumers import start_infer_stream
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    folder = run_folder(spark, "infer")
+    size, mean, std = preprocessing_config(spark, root)
+    models = served_models(spark, root)
+    stream = read_table_stream(spark, root, "outbox", max_files_per_trigger)
+    _drain(start_infer_stream(spark, stream, root, models, os.path.join(folder, "out"),
+                              os.path.join(folder, "checkpoint"), size, mean, std, available_now=True))
+    msgs = spark.read.parquet(os.path.join(folder, "out")).drop("batch").dropDuplicates(["outbox_id"])
+    env = F.from_json("value", "task_id string, model_name string, filename string, status string, "
+                               "result struct<label: string, logits: array<double>, probabilities: array<double>>, "
+                               "num_image int, error_msg string, timestamp double")
+    return msgs.select("outbox_id", "topic", env.alias("m"), "value").select("outbox_id", "topic", "m.*", "value")
+
+
+def prepare_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Preprocess requests consumed as a stream: the status of every prepared job."""
+    from tessera.streaming.consumers import start_prepare_stream
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    folder = run_folder(spark, "prepare")
+    stream = read_table_stream(spark, root, "outbox", max_files_per_trigger)
+    _drain(start_prepare_stream(spark, stream, root, os.path.join(folder, "out"),
+                                os.path.join(folder, "checkpoint"), available_now=True))
+    out = os.path.join(folder, "out")
+    if not os.path.isdir(out):
+        return spark.createDataFrame([], "training_job_id string, status string, reason string, total long, "
+                                         "real long, fake long, other long, skipped long")
+    return spark.read.option("basePath", out).parquet(os.path.join(out, "batch=*", "statuses")).drop("batch")
+
+
+def train_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Train requests consumed as a stream, after preparing the datasets that
+    emit them: final status, metrics or error per requested job."""
+    from tessera.plans.models import preprocessing_config
+    from tessera.plans.pipelines import run_preparation
+    from tessera.streaming.consumers import start_train_stream
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
+    folder = run_folder(spark, "train")
+    prep = os.path.join(folder, "prepared")
+    run_preparation(spark, root, prep, "2026-05-01T00:00:00Z")
+    size, mean, std = preprocessing_config(spark, root)
+    requests = spark.readStream.schema("training_job_id string, value string, topic string").parquet(
+        os.path.join(prep, "train_requests"))
+    _drain(start_train_stream(spark, requests, root, os.path.join(prep, "crops"), os.path.join(folder, "out"),
+                              os.path.join(folder, "checkpoint"), size, mean, std, available_now=True))
+    out = os.path.join(folder, "out")
+    return spark.read.option("basePath", out).parquet(os.path.join(out, "batch=*", "status")).drop("batch")
