@@ -416,3 +416,26 @@ SELECT i.task_id, t.task_id IS NOT NULL AS found, t.tenant_id, t.model_id, t.sta
        CASE WHEN t.task_id IS NULL THEN 'task not found' END AS error
 FROM ids i LEFT JOIN tasks t USING (task_id)
 """
+
+
+def result_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The rows of each known task's result document: its last completed
+    session's results in arrival order."""
+    tasks, res = _inputs(spark, root)
+    d = R.assemble_results(tasks, res)
+    return d.select("task_id", "num_image", "seq", "model_name", "filename", "status",
+                    F.col("result.label").alias("label"), "error_msg", "timestamp")
+
+
+RESULT_DOCUMENTS_SQL = f"""
+WITH {VALID_RESULTS_CTE}, {SESSIONED_CTE},
+sizes AS (SELECT task_id, session, count(*) AS n FROM sessioned GROUP BY task_id, session),
+done AS (
+  SELECT s.task_id, max(s.session) AS session FROM sizes s JOIN tasks t USING (task_id)
+  WHERE s.n >= t.num_image GROUP BY s.task_id
+)
+SELECT x.task_id, t.num_image, x."count" AS seq, x.model_name, x.filename, x.status,
+       CASE WHEN x.status = 'SUCCESS' THEN x.label END AS label, x.error_msg, x.produced_epoch AS timestamp
+FROM sessioned x JOIN done d ON d.task_id = x.task_id AND d.session = x.session
+JOIN tasks t ON t.task_id = x.task_id
+"""
