@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import expressions as X
-from tessera.operators.sessions import sessionize
+from tessera.operators.sessions import session_totals, sessionize
 from tessera.sources.messages import ARRIVAL_ORDER
 
 GAP = X.RESULT_STATE_TTL_SECONDS
@@ -104,12 +104,8 @@ def task_transitions(tasks: DataFrame, results: DataFrame) -> DataFrame:
 
 def sessions(results: DataFrame) -> DataFrame:
     """One row per (task_id, session) with its bounds, size and failures."""
-    s = sessioned_results(results)
-    return (s.groupBy("task_id", "session")
-            .agg(F.min("arrived_at").alias("first_arrived_at"),
-                 F.max("arrived_at").alias("last_arrived_at"),
-                 F.count(F.lit(1)).alias("n_results"),
-                 F.count_if(F.col("status") == "FAILED").alias("n_failed")))
+    return session_totals(results, "task_id", "arrived_at", GAP,
+                          counts={"n_failed": F.col("status") == "FAILED"})
 
 
 def result_sessions(tasks: DataFrame, results: DataFrame) -> DataFrame:

@@ -5,18 +5,19 @@ task after a stretch of inactivity. Spark's natural expression of that is a
 window partitioned by task, but one task may hold a large share of all rows,
 and such a window sends all of them to a single partition.
 
-``sessionize`` splits every key into time buckets instead:
-
-1. A window over (key, bucket) numbers rows and finds gaps inside a bucket.
-2. A per-(key, bucket) summary (count, first and last time, gap positions)
-   is small: at most one row per key and bucket, independent of volume.
-3. A window over the summary, partitioned by key, turns those into prefix
-   sums: rows and sessions before each bucket, and where the session that
-   is open at the bucket's start began.
+``sessionize`` splits every key into time buckets no wider than the gap:
+
+1. A window over (key, bucket) numbers rows inside each bucket.
+2. A per-(key, bucket) summary (count, first and last time) is small: at
+   most one row per key and bucket, independent of volume, and it is
+   combined map-side.
+3. A window over the summary, partitioned by key, turns it into prefix
+   sums: rows before each bucket, whether a session opens at the bucket's
+   first event, the session number, and where the open session began.
 4. Rows join their bucket's summary and get exact global positions.
 
 The data rows are shuffled once, on (key, bucket); the join back reuses that
-partitioning, and only the summary is shuffled by key.
+partitioning, and only the pre-aggregated summary is shuffled by key.
 """
 
 from __future__ import annotations
@@ -42,73 +43,73 @@ def sessionize(events: DataFrame, key: str | Sequence[str], ts: str, tiebreak: S
     session opens when an event comes more than ``gap_seconds`` after the
     previous one; ``session`` is 1-based and ``count`` is the 1-based position
     within the session. Events with a null ``ts`` are dropped.
+
+    Buckets are never wider than the gap, so no gap can fall inside a bucket:
+    a session can only open at a bucket's first event. The per-bucket summary
+    is then plain count, min and max, combined map-side before its shuffle.
     """
     keys = [key] if isinstance(key, str) else list(key)
     gap_us = int(gap_seconds) * 1_000_000
-    bucket_us = int(bucket_seconds) * 1_000_000
+    bucket_us = min(int(bucket_seconds), int(gap_seconds)) * 1_000_000
 
     base = (events.filter(F.col(ts).isNotNull())
             .withColumn("_t", F.unix_micros(F.col(ts)))
             .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us)).cast("long")))
 
-    order = [F.col(ts)] + _cols(tiebreak)
-    in_bucket = Window.partitionBy(*_cols(keys), F.col("_b")).orderBy(*order)
-    running = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    prev_t = F.lag("_t").over(in_bucket)
-    local = (base
-             .withColumn("_lp", F.row_number().over(in_bucket))
-             .withColumn("_inner", F.coalesce((F.col("_t") - prev_t) > F.lit(gap_us), F.lit(False))))
-    local = (local
-             .withColumn("_cum_inner", F.sum(F.col("_inner").cast("long")).over(running))
-             .withColumn("_local_start", F.max(F.when(F.col("_inner"), F.col("_lp"))).over(running)))
-
-    summary = (local.groupBy(*keys, "_b")
-               .agg(F.count(F.lit(1)).alias("_n"),
-                    F.min("_t").alias("_first_t"),
-                    F.max("_t").alias("_last_t"),
-                    F.sum(F.col("_inner").cast("long")).alias("_n_inner"),
-                    F.max(F.when(F.col("_inner"), F.col("_lp"))).alias("_last_inner_lp")))
+    in_bucket = Window.partitionBy(*_cols(keys), F.col("_b")).orderBy(F.col(ts), *_cols(tiebreak))
+    local = base.withColumn("_lp", F.row_number().over(in_bucket))
 
+    summary = (base.groupBy(*keys, "_b")
+               .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first_t"), F.max("_t").alias("_last_t")))
     by_key = Window.partitionBy(*_cols(keys)).orderBy("_b")
     before = by_key.rowsBetween(Window.unboundedPreceding, -1)
-    prev_last = F.lag("_last_t").over(by_key)
+    upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     summary = (summary
                .withColumn("_cum_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-               .withColumn("_first_b", F.coalesce((F.col("_first_t") - prev_last) > F.lit(gap_us),
-                                                  F.lit(True))))
-    summary = (summary
-               .withColumn("_nb", F.col("_n_inner") + F.col("_first_b").cast("long"))
-               .withColumn("_last_start_lp",
-                           F.coalesce(F.col("_last_inner_lp"), F.when(F.col("_first_b"), F.lit(1)))))
+               .withColumn("_opens", F.coalesce((F.col("_first_t") - F.lag("_last_t").over(by_key))
+                                                > F.lit(gap_us), F.lit(True))))
     summary = (summary
-               .withColumn("_sess_before", F.coalesce(F.sum("_nb").over(before), F.lit(0)))
-               .withColumn("_bucket_last_start", F.col("_cum_before") + F.col("_last_start_lp")))
-    summary = summary.withColumn(
-        "_carry_start", F.last("_bucket_last_start", ignorenulls=True).over(before))
-    summary = summary.select(*keys, "_b", "_cum_before", "_first_b", "_sess_before", "_carry_start")
+               .withColumn("_session", F.sum(F.col("_opens").cast("long")).over(upto))
+               .withColumn("_start", F.last(F.when(F.col("_opens"), F.col("_cum_before") + 1), ignorenulls=True)
+                           .over(upto)))
+    summary = summary.select(*keys, "_b", "_cum_before", "_session", "_start")
 
     joined = local.join(summary, on=[*keys, "_b"], how="inner")
     seq = F.col("_cum_before") + F.col("_lp")
-    start_seq = (F.when(F.col("_local_start").isNotNull(), F.col("_cum_before") + F.col("_local_start"))
-                 .when(F.col("_first_b"), F.col("_cum_before") + F.lit(1))
-                 .otherwise(F.col("_carry_start")))
-    session = F.col("_sess_before") + F.col("_first_b").cast("long") + F.col("_cum_inner")
     out = (joined
            .withColumn("seq", seq.cast("long"))
-           .withColumn("session", session.cast("int"))
-           .withColumn("count", (seq - start_seq + F.lit(1)).cast("long")))
-    return out.drop("_t", "_b", "_lp", "_inner", "_cum_inner", "_local_start", "_cum_before",
-                    "_first_b", "_sess_before", "_carry_start")
+           .withColumn("session", F.col("_session").cast("int"))
+           .withColumn("count", (seq - F.col("_start") + F.lit(1)).cast("long")))
+    return out.drop("_t", "_b", "_lp", "_cum_before", "_session", "_start")
+
 
+def session_totals(events: DataFrame, key: str | Sequence[str], ts: str, gap_seconds: int,
+                   counts: dict[str, Column] | None = None,
+                   bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """One row per (key, session) with its first and last time, size and the
+    number of events meeting each condition in ``counts``.
 
-def session_summary(sessioned: DataFrame, key: str | Sequence[str], ts: str,
-                    extra_aggs: Sequence[Column] = ()) -> DataFrame:
-    """One row per (key, session): bounds and size. Partial aggregation keeps
-    a hot key cheap to shuffle."""
+    Sessions are runs of buckets, so this needs no per-event order at all:
+    events are counted per (key, bucket) with map-side combining, and only
+    that summary is windowed by key and summed per session.
+    """
     keys = [key] if isinstance(key, str) else list(key)
-    return (sessioned.groupBy(*keys, "session")
-            .agg(F.min(ts).alias("first_arrived_at"),
-                 F.max(ts).alias("last_arrived_at"),
-                 F.count(F.lit(1)).alias("n_results"),
-                 *extra_aggs))
+    counts = counts or {}
+    gap_us = int(gap_seconds) * 1_000_000
+    bucket_us = min(int(bucket_seconds), int(gap_seconds)) * 1_000_000
+    base = (events.filter(F.col(ts).isNotNull())
+            .withColumn("_t", F.unix_micros(F.col(ts)))
+            .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us)).cast("long")))
+    summary = (base.groupBy(*keys, "_b")
+               .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first_t"), F.max("_t").alias("_last_t"),
+                    *[F.count_if(cond).alias(name) for name, cond in counts.items()]))
+    by_key = Window.partitionBy(*_cols(keys)).orderBy("_b")
+    upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    opens = F.coalesce((F.col("_first_t") - F.lag("_last_t").over(by_key)) > F.lit(gap_us), F.lit(True))
+    summary = summary.withColumn("_opens", opens)
+    summary = summary.withColumn("session", F.sum(F.col("_opens").cast("long")).over(upto).cast("int"))
+    return (summary.groupBy(*keys, "session")
+            .agg(F.timestamp_micros(F.min("_first_t")).alias("first_arrived_at"),
+                 F.timestamp_micros(F.max("_last_t")).alias("last_arrived_at"),
+                 F.sum("_n").alias("n_results"),
+                 *[F.sum(name).alias(name) for name in counts]))
