@@ -16,7 +16,6 @@ from tessera.functions import expressions as X
 from tessera.operators.faces import crop_rectangles
 from tessera.operators.requests import preprocess_requests
 from tessera.sources import archives as A
-from tessera.sources.images import decode_images
 
 # Share of skipped images at or above which a dataset is rejected.
 SKIP_THRESHOLD = 0.5
@@ -92,25 +91,21 @@ def dataset_items(queued: DataFrame, archives: DataFrame, detections: DataFrame)
     ``items``: one row per labelled image member of a job's archive with
     ``skipped``, the crop rectangle and the label. ``archive_state``: per job
     whether its archive was found and whether it has a valid label file.
+    Archives are narrowed to those a queued job names before they are opened,
+    and each is opened once.
     """
     wanted = queued.select(F.col("zip_path").alias("object_key")).distinct()
     arch = archives.join(wanted, "object_key", "left_semi")
-    labels = A.read_label_files(arch)
-    label_rows = labels.filter(F.col("error").isNull()).select("object_key", "filename", "label")
-    state = (labels.groupBy("object_key")
-             .agg(F.max(F.col("error").isNull().cast("int")).alias("_has_labels"),
-                  F.min(F.col("error") == "not a readable zip archive").alias("_not_zip")))
+    facts = A.archive_items(arch)
+    state = facts.filter(F.col("member_index").isNull()).select("object_key", "state")
     archive_state = (queued.join(state, queued["zip_path"] == state["object_key"], "left")
                      .select("training_job_id",
-                             (F.col("object_key").isNotNull() & ~F.coalesce(F.col("_not_zip"), F.lit(False)))
+                             (F.col("state").isNotNull() & (F.col("state") != "not a readable zip archive"))
                              .alias("archive_ok"),
-                             F.coalesce(F.col("_has_labels") == 1, F.lit(False)).alias("labels_ok")))
-
-    members = image_members(arch, with_content=True)
-    members = members.join(label_rows, ["object_key", "filename"], "inner")
-    decoded = decode_images(members, "content", keep_content=False, with_pixels=False)
-    items = decoded.join(queued.select(F.col("zip_path").alias("object_key"), "training_job_id", "tenant_id",
-                                       "face_based"), "object_key", "inner")
+                             F.coalesce(F.col("state") == A.ARCHIVE_OK, F.lit(False)).alias("labels_ok")))
+    items = facts.filter(F.col("member_index").isNotNull()).drop("state", "features")
+    items = items.join(queued.select(F.col("zip_path").alias("object_key"), "training_job_id", "tenant_id",
+                                     "face_based"), "object_key", "inner")
     crops = crop_rectangles(detections).select("training_job_id", "filename", "outcome", "left", "top", "right",
                                                "bottom")
     items = items.join(crops, ["training_job_id", "filename"], "left")

@@ -31,18 +31,13 @@ def preprocessing_config(spark: SparkSession, root: str, architecture: str = "xc
 
 def training_samples(jobs: DataFrame, archives: DataFrame, size: int, mean: float, std: float) -> DataFrame:
     """Per job: labelled (exactly 'real' or 'fake'), decodable image members of
-    the archive at the job's zip_path, reduced to pooled features."""
+    the archive at the job's zip_path, reduced to pooled features in the pass
+    that opens the archive."""
     wanted = jobs.select(F.col("zip_path").alias("object_key")).distinct()
     arch = archives.join(wanted, "object_key", "left_semi")
-    labels = (A.read_label_files(arch)
-              .filter(F.col("error").isNull() & F.col("label").isin("real", "fake"))
-              .select("object_key", "filename", "label"))
-    members = (A.expand_archives(arch, want_content=A.image_member).filter(F.col("error").isNull())
-               .withColumn("filename", X.basename("path")).filter(X.is_image_name("filename"))
-               .select("object_key", "member_index", "filename", "content"))
-    items = members.join(labels, ["object_key", "filename"], "inner")
-    feats = image_features(items, "content", size=size, mean=mean, std=std).filter(F.col("decodable"))
-    j = feats.join(jobs.select(F.col("zip_path").alias("object_key"), "training_job_id", "epochs", "batch_size",
+    items = (A.archive_items(arch, features=(size, mean, std))
+             .filter(F.col("member_index").isNotNull() & F.col("decodable") & F.col("label").isin("real", "fake")))
+    j = items.join(jobs.select(F.col("zip_path").alias("object_key"), "training_job_id", "epochs", "batch_size",
                                "lr"), "object_key", "inner")
     return j.select("training_job_id", "epochs", "batch_size", "lr", "features",
                     F.when(F.col("label") == "real", 0).otherwise(1).cast("long").alias("label_index"),

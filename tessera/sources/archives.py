@@ -185,3 +185,88 @@ def label_file_rejects(archives: DataFrame) -> DataFrame:
     lab = read_label_files(archives).filter(F.col("error").isNotNull()
                                             & (F.col("error") != "not a readable zip archive"))
     return lab.select("object_key", F.col("error").alias("reason"))
+
+
+ITEM_ROW = T.StructType([
+    T.StructField("object_key", T.StringType()),
+    T.StructField("state", T.StringType()),
+    T.StructField("member_index", T.IntegerType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("filename", T.StringType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("decodable", T.BooleanType()),
+    T.StructField("height", T.IntegerType()),
+    T.StructField("width", T.IntegerType()),
+    T.StructField("features", T.ArrayType(T.DoubleType())),
+])
+
+_ITEM_ARROW = pa.schema([("object_key", pa.string()), ("state", pa.string()), ("member_index", pa.int32()),
+                         ("path", pa.string()), ("filename", pa.string()), ("label", pa.string()),
+                         ("decodable", pa.bool_()), ("height", pa.int32()), ("width", pa.int32()),
+                         ("features", pa.list_(pa.float64()))])
+
+ARCHIVE_OK = "ok"
+
+
+def _item_batches(features: tuple | None, max_bytes: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from tessera.functions import png
+        from tessera.sources.images import pooled_features
+        for batch in batches:
+            rows = {f: [] for f in _ITEM_ARROW.names}
+
+            def emit(key, state, idx=None, path=None, name=None, label=None, ok=None, h=None, w=None, feats=None):
+                for col, v in zip(_ITEM_ARROW.names, (key, state, idx, path, name, label, ok, h, w, feats)):
+                    rows[col].append(v)
+
+            for key, content in zip(batch.column("object_key").to_pylist(), batch.column("content").to_pylist()):
+                zf = _open(content)
+                if zf is None:
+                    emit(key, "not a readable zip archive")
+                    continue
+                infos = zf.infolist()
+                if sum(i.file_size for i in infos) > max_bytes:
+                    emit(key, "expanded size over limit")
+                    continue
+                try:
+                    doc = json.loads(zf.read(LABEL_FILE))
+                except KeyError:
+                    emit(key, "labels.json not found")
+                    continue
+                except Exception:
+                    doc = None
+                if not isinstance(doc, dict):
+                    emit(key, "labels.json invalid")
+                    continue
+                emit(key, ARCHIVE_OK)
+                for idx, info in enumerate(infos):
+                    name = info.filename.rsplit("/", 1)[-1]
+                    if info.filename.endswith("/") or not name.endswith(X.IMAGE_SUFFIXES) or name not in doc:
+                        continue
+                    label = doc[name] if isinstance(doc[name], str) else None
+                    try:
+                        d = png.decode(zf.read(info))
+                    except Exception:
+                        d = png.Decoded(None, error="unreadable member")
+                    feats = None
+                    if d.decodable and features is not None:
+                        feats = pooled_features(d.pixels, *features).tolist()
+                    emit(key, ARCHIVE_OK, idx, info.filename, name, label, d.decodable,
+                         d.height if d.decodable else None, d.width if d.decodable else None, feats)
+            yield pa.RecordBatch.from_pydict(rows, schema=_ITEM_ARROW)
+    return run
+
+
+def archive_items(archives: DataFrame, features: tuple | None = None,
+                  max_expanded_bytes: int = DEFAULT_MAX_EXPANDED_BYTES) -> DataFrame:
+    """One pass per archive: its state, and one row per labelled image member.
+
+    The root label file is parsed and each image member whose base name it
+    labels is decoded in place; only small facts leave the task (label,
+    decodable, size and, with ``features=(size, mean, std)``, the pooled
+    image statistics). Every archive gives one row with ``member_index``
+    null carrying its ``state`` ('ok' or why it cannot be used).
+    """
+    ship_package(archives.sparkSession)
+    src = spread(archives.select("object_key", "content"))
+    return src.mapInArrow(_item_batches(features, max_expanded_bytes), ITEM_ROW)
