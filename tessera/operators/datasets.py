@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.functions import expressions as X
 from tessera.operators.faces import crop_rectangles
 from tessera.operators.requests import preprocess_requests
+from tessera.session import spread
 from tessera.sources import archives as A
 
 # Share of skipped images at or above which a dataset is rejected.
@@ -95,7 +96,7 @@ def dataset_items(queued: DataFrame, archives: DataFrame, detections: DataFrame)
     and each is opened once.
     """
     wanted = queued.select(F.col("zip_path").alias("object_key")).distinct()
-    arch = archives.join(wanted, "object_key", "left_semi")
+    arch = spread(archives.select("object_key", "content")).join(wanted, "object_key", "left_semi")
     facts = A.archive_items(arch)
     state = facts.filter(F.col("member_index").isNull()).select("object_key", "state")
     archive_state = (queued.join(state, queued["zip_path"] == state["object_key"], "left")

@@ -12,6 +12,7 @@ from tessera.operators.outbox import decode_inference_requests
 from tessera.operators.registry import parse_registry
 from tessera.sources import archives as A
 from tessera.sources.images import DEFAULT_MEAN, DEFAULT_STD, image_features
+from tessera.session import spread
 from tessera.sources.tables import read_table
 
 ARROW_BATCH_ROWS = "64"
@@ -34,7 +35,7 @@ def training_samples(jobs: DataFrame, archives: DataFrame, size: int, mean: floa
     the archive at the job's zip_path, reduced to pooled features in the pass
     that opens the archive."""
     wanted = jobs.select(F.col("zip_path").alias("object_key")).distinct()
-    arch = archives.join(wanted, "object_key", "left_semi")
+    arch = spread(archives.select("object_key", "content")).join(wanted, "object_key", "left_semi")
     items = (A.archive_items(arch, features=(size, mean, std))
              .filter(F.col("member_index").isNotNull() & F.col("decodable") & F.col("label").isin("real", "fake")))
     j = items.join(jobs.select(F.col("zip_path").alias("object_key"), "training_job_id", "epochs", "batch_size",

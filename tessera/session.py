@@ -88,11 +88,30 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(ident)
 
 
+# Logical operators after which a plan already has shuffle-sized partitions.
+_SHUFFLING_NODES = ("Join", "Aggregate", "Repartition", "RepartitionByExpression", "Window", "Sort",
+                    "Deduplicate", "Distinct", "Expand")
+
+
+def _has_shuffle(df) -> bool:
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    for line in plan.splitlines():
+        node = line.lstrip(" :+-").split(" ", 1)[0]
+        if node in _SHUFFLING_NODES:
+            return True
+    return False
+
+
 def spread(df, min_partitions: int | None = None):
     """Round-robin rows over at least ``min_partitions`` partitions (default:
-    the cluster's parallelism) when the input has fewer, so CPU-heavy Python
-    work on a small table still uses every core. Large scans already have
-    enough partitions and are returned as they are."""
+    the cluster's parallelism) when a plain scan yields fewer, so CPU-heavy
+    Python work on a small table still uses every core.
+
+    Plans that already shuffle are returned as they are; only scan-only plans
+    are asked for their partition count, which runs no job.
+    """
+    if _has_shuffle(df):
+        return df
     sc = df.sparkSession.sparkContext
     want = min_partitions or sc.defaultParallelism
     if df.rdd.getNumPartitions() >= want:
