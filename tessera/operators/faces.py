@@ -37,3 +37,55 @@ def crop_rectangles(detections: DataFrame) -> DataFrame:
     return d.select("training_job_id", "filename", outcome.alias("outcome"),
                     F.col("_r.left").alias("left"), F.col("_r.top").alias("top"),
                     F.col("_r.right").alias("right"), F.col("_r.bottom").alias("bottom"))
+
+
+def detect_faces(images: DataFrame, detector_factory, batch_size: int = 16) -> DataFrame:
+    """Run a face detector over staged training images.
+
+    ``images``: training_job_id, filename and image ``content``.
+    ``detector_factory()`` is called once per task (loading weights there) and
+    returns a function from (height, width, 3) uint8 RGB pixels to a list of
+    (x1, y1, x2, y2, prob) boxes in pixel coordinates. Output rows have the
+    face-detection table's shape; an undecodable image gives no row.
+    """
+    import numpy as np
+    import pandas as pd
+
+    from tessera.functions import png
+    from tessera.operators.batches import map_batches
+    from tessera.schemas import FACE_DETECTIONS
+
+    def factory():
+        detect = detector_factory()
+
+        def run(pdf: pd.DataFrame) -> pd.DataFrame:
+            out = []
+            for job, name, data in zip(pdf["training_job_id"], pdf["filename"], pdf["content"]):
+                d = png.decode(data)
+                if not d.decodable:
+                    continue
+                boxes = [dict(x1=float(b[0]), y1=float(b[1]), x2=float(b[2]), y2=float(b[3]), prob=float(b[4]))
+                         for b in detect(np.ascontiguousarray(png.to_rgb(d.pixels)))]
+                out.append({"training_job_id": job, "filename": name, "image_height": d.height,
+                            "image_width": d.width, "boxes": boxes})
+            return pd.DataFrame(out, columns=[f.name for f in FACE_DETECTIONS.fields])
+        return run
+
+    src = images.select("training_job_id", "filename", "content")
+    return map_batches(src, factory, FACE_DETECTIONS, batch_size=batch_size)
+
+
+def face_based_images(jobs: DataFrame, outbox: DataFrame, archives: DataFrame) -> DataFrame:
+    """Labelled image members of face-based queued jobs, with their bytes,
+    ready for ``detect_faces``."""
+    from tessera.functions import expressions as X
+    from tessera.operators.datasets import queued_jobs
+    from tessera.sources import archives as A
+    queued = queued_jobs(jobs, outbox).filter(F.col("face_based"))
+    arch = archives.join(queued.select(F.col("zip_path").alias("object_key")), "object_key", "left_semi")
+    labels = A.archive_labels(arch).select("object_key", "filename")
+    members = (A.expand_archives(arch, want_content=A.image_member).filter(F.col("error").isNull())
+               .withColumn("filename", X.basename("path")).filter(X.is_image_name("filename")))
+    m = members.join(labels, ["object_key", "filename"], "inner")
+    return m.join(queued.select(F.col("zip_path").alias("object_key"), "training_job_id"), "object_key", "inner") \
+        .select("training_job_id", "filename", "content")

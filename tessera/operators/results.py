@@ -373,11 +373,11 @@ def assemble_results(tasks: DataFrame, results: DataFrame) -> DataFrame:
     rows of one task ordered by ``seq``, so a task with millions of results is
     written by many tasks rather than gathered into one value.
     """
-    s = sessioned_results(results.drop("num_image")).join(tasks.select("task_id", "num_image"), "task_id", "inner")
-    done = (s.groupBy("task_id", "session", "num_image").agg(F.count(F.lit(1)).alias("_n"))
-            .filter(F.col("_n") >= F.col("num_image"))
-            .groupBy("task_id").agg(F.max("session").alias("session")))
-    rows = s.join(done, ["task_id", "session"], "inner")
+    r = results.drop("num_image")
+    done = (sessions(r).join(tasks.select("task_id", "num_image"), "task_id", "inner")
+            .filter(F.col("n_results") >= F.col("num_image"))
+            .groupBy("task_id", "num_image").agg(F.max("session").alias("session")))
+    rows = sessioned_results(r).join(done, ["task_id", "session"], "inner")
     result = F.struct("label", "logits", "probabilities")
     return rows.select(
         "task_id", "num_image", F.col("count").alias("seq"), "model_name", "filename", "status",
