@@ -22,6 +22,12 @@ from tessera.sources import archives as A
 SKIP_THRESHOLD = 0.5
 
 
+def skip_gate(total, skipped, threshold: float = SKIP_THRESHOLD):
+    """True when a dataset must be rejected: skipped / total >= threshold.
+    An empty dataset is not gated."""
+    return (total > 0) & (skipped.cast("double") / F.greatest(total, F.lit(1)).cast("double") >= F.lit(threshold))
+
+
 def image_members(archives: DataFrame, with_content: bool = False) -> DataFrame:
     """Members whose base name is an image name, with ``filename`` (base name)."""
     want = A.image_member if with_content else None
@@ -130,8 +136,7 @@ def prepare_datasets(jobs: DataFrame, outbox: DataFrame, archives: DataFrame, de
     j = archive_state.join(counts, "training_job_id", "left")
     total = F.coalesce(F.col("total"), F.lit(0))
     skipped = F.coalesce(F.col("skipped"), F.lit(0))
-    too_many = (total > 0) & (skipped.cast("double") / F.greatest(total, F.lit(1)).cast("double")
-                              >= F.lit(threshold))
+    too_many = skip_gate(total, skipped, threshold)
     reason = (F.when(~F.col("archive_ok"), F.lit("NO_ARCHIVE"))
               .when(~F.col("labels_ok"), F.lit("NO_LABELS"))
               .when(too_many, F.lit("TOO_MANY_SKIPPED")))
