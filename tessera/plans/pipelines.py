@@ -155,3 +155,72 @@ def run_training(spark: SparkSession, tables: str, out: str, run_time) -> DataFr
     _overwrite(result, os.path.join(out, "training_summary"))
     history.unpersist()
     return spark.read.parquet(os.path.join(out, "training_summary"))
+
+
+def _append_snapshot(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
+    """Add rows to a change-log table as a new snapshot version (old rows plus
+    new), switched in atomically. Returns the rows added."""
+    current = snapshots.read_current(spark, table)
+    combined = rows if current is None else current.unionByName(rows)
+    version = int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
+    snapshots.write_version(combined, table, version)
+    return rows
+
+
+def retained_outbox(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """The outbox table plus the events this library appended to it."""
+    base = read_table(spark, tables, "outbox")
+    appended = snapshots.read_current(spark, os.path.join(out, "changes"))
+    if appended is None:
+        return base
+    return base.unionByName(appended.filter(F.col("kind") == "outbox").select(*base.columns))
+
+
+def _number_events(spark, tables, out, events: DataFrame) -> DataFrame:
+    from tessera.operators.ordering import global_positions
+    start = retained_outbox(spark, tables, out).select(F.max("outbox_id")).first()[0] or 0
+    numbered = global_positions(events, [F.col("task_id"), F.col("payload")], "_pos")
+    return numbered.withColumn("outbox_id", (F.lit(start) + F.col("_pos")).cast("long")).drop("_pos")
+
+
+def _changes(outbox_rows: DataFrame, status_rows: DataFrame, run_time) -> DataFrame:
+    """Outbox events and status writes as rows of one change table, so both
+    land in a single atomic snapshot switch."""
+    ob = outbox_rows.select(F.lit("outbox").alias("kind"), "outbox_id", "task_id", "model_id", "type", "payload",
+                            _ts(run_time).alias("created_at"), F.lit(None).cast("string").alias("entity_id"),
+                            F.lit(None).cast("string").alias("status"))
+    st = status_rows.select(F.lit("status").alias("kind"), F.lit(None).cast("long").alias("outbox_id"),
+                            F.lit(None).cast("string").alias("task_id"), F.lit(None).cast("string").alias("model_id"),
+                            F.lit(None).cast("string").alias("type"), F.lit(None).cast("string").alias("payload"),
+                            _ts(run_time).alias("created_at"), F.col("entity_id"), F.col("status"))
+    return ob.unionByName(st)
+
+
+def run_enqueue_preprocess(spark: SparkSession, tables: str, out: str, run_time) -> DataFrame:
+    """Append one preprocess request per uploaded, not yet queued job and mark
+    those jobs QUEUED, in one atomic write. A rerun finds the appended events
+    in the retained outbox and emits nothing new."""
+    from tessera.operators.requests import enqueue_preprocess, preprocess_events
+    decided = enqueue_preprocess(read_table(spark, tables, "training_jobs"), read_table(spark, tables, "archives"),
+                                 retained_outbox(spark, tables, out)).persist()
+    events = _number_events(spark, tables, out, preprocess_events(decided))
+    status = decided.filter(F.col("action") == "ENQUEUED").select(
+        F.col("training_job_id").alias("entity_id"), F.lit("QUEUED").alias("status"))
+    _append_snapshot(spark, os.path.join(out, "changes"), _changes(events, status, run_time))
+    result = decided.collect()
+    decided.unpersist()
+    return spark.createDataFrame(result, decided.schema)
+
+
+def run_enqueue_uploaded_images(spark: SparkSession, tables: str, out: str, run_time) -> DataFrame:
+    """Append one inference request per uploaded but never requested image and
+    mark its task QUEUED, in one atomic write; a rerun emits nothing new."""
+    from tessera.operators.requests import enqueue_uploaded_images, inference_events
+    new = enqueue_uploaded_images(read_table(spark, tables, "input_objects"), read_table(spark, tables, "tasks"),
+                                  retained_outbox(spark, tables, out)).persist()
+    events = _number_events(spark, tables, out, inference_events(new))
+    status = new.select(F.col("task_id").alias("entity_id"), F.lit("QUEUED").alias("status")).distinct()
+    _append_snapshot(spark, os.path.join(out, "changes"), _changes(events, status, run_time))
+    result = new.collect()
+    new.unpersist()
+    return spark.createDataFrame(result, new.schema)

@@ -56,3 +56,37 @@ def test_preparation_and_training_jobs(spark, sf001):
     models = spark.read.parquet(os.path.join(tout, "models"))
     assert {r.training_job_id for r in models.select("training_job_id").collect()} == done
     assert models.filter(~F.col("key").rlike(r"^tenants/[^/]+/training-jobs/[^/]+/model/model\.npz$")).count() == 0
+
+
+def test_enqueue_jobs_emit_nothing_on_rerun(spark, sf001):
+    out = tempfile.mkdtemp(prefix="tessera-enqueue-test-")
+    first = P.run_enqueue_uploaded_images(spark, sf001, out, "2026-05-01T00:00:00Z").collect()
+    assert first
+    changes = snapshots.read_current(spark, os.path.join(out, "changes"))
+    n_events = changes.filter(F.col("kind") == "outbox").count()
+    assert n_events == len(first)
+    ids = [r.outbox_id for r in changes.filter(F.col("kind") == "outbox").collect()]
+    assert len(set(ids)) == len(ids)
+    assert P.run_enqueue_uploaded_images(spark, sf001, out, "2026-05-01T00:00:00Z").count() == 0
+    assert snapshots.read_current(spark, os.path.join(out, "changes")).filter(F.col("kind") == "outbox").count() \
+        == n_events
+    pre = {r.training_job_id: r.action for r in P.run_enqueue_preprocess(spark, sf001, out, "2026-05-01").collect()}
+    again = {r.training_job_id: r.action for r in P.run_enqueue_preprocess(spark, sf001, out, "2026-05-01").collect()}
+    assert set(again) == set(pre) and all(a == "ALREADY_QUEUED" for a in again.values())
+
+
+def test_latest_results_merge_is_idempotent(spark, sf001):
+    from tessera.streaming import latest_results as L
+    from tessera.streaming.sources import read_table_stream
+    from tests.compare import compare, duck
+    out = tempfile.mkdtemp(prefix="tessera-latest-test-")
+    table = os.path.join(out, "latest")
+    q = L.start_latest_results(spark, read_table_stream(spark, sf001, "result_messages"), table,
+                               os.path.join(out, "ckpt"), available_now=True)
+    q.awaitTermination(600)
+    assert q.exception() is None
+    ok, msg = compare(L.read_latest(spark, table), duck(sf001), results.LATEST_RESULT_PER_IMAGE_SQL)
+    assert ok, msg
+    before = _sorted(L.read_latest(spark, table).collect())
+    L._merge_batch(spark, table)(spark.createDataFrame([], L.read_latest(spark, table).schema), 0)
+    assert _sorted(L.read_latest(spark, table).collect()) == before
