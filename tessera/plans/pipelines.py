@@ -157,6 +157,12 @@ def run_training(spark: SparkSession, tables: str, out: str, run_time) -> DataFr
     return spark.read.parquet(os.path.join(out, "training_summary"))
 
 
+def _run_output(out: str, name: str) -> str:
+    """A fresh folder for one run's report of what it did."""
+    import uuid
+    return os.path.join(out, "runs", f"{name}-{uuid.uuid4().hex[:12]}")
+
+
 def _append_snapshot(spark: SparkSession, table: str, rows: DataFrame) -> DataFrame:
     """Add rows to a change-log table as a new snapshot version (old rows plus
     new), switched in atomically. Returns the rows added."""
@@ -206,10 +212,13 @@ def run_enqueue_preprocess(spark: SparkSession, tables: str, out: str, run_time)
     events = _number_events(spark, tables, out, preprocess_events(decided))
     status = decided.filter(F.col("action") == "ENQUEUED").select(
         F.col("training_job_id").alias("entity_id"), F.lit("QUEUED").alias("status"))
+    # The decision is written before the switch: afterwards the retained
+    # outbox holds these events and re-evaluating would say ALREADY_QUEUED.
+    decisions = _run_output(out, "enqueue_preprocess")
+    decided.write.mode("overwrite").parquet(decisions)
     _append_snapshot(spark, os.path.join(out, "changes"), _changes(events, status, run_time))
-    result = decided.collect()
     decided.unpersist()
-    return spark.createDataFrame(result, decided.schema)
+    return spark.read.parquet(decisions)
 
 
 def run_enqueue_uploaded_images(spark: SparkSession, tables: str, out: str, run_time) -> DataFrame:
@@ -220,7 +229,41 @@ def run_enqueue_uploaded_images(spark: SparkSession, tables: str, out: str, run_
                                   retained_outbox(spark, tables, out)).persist()
     events = _number_events(spark, tables, out, inference_events(new))
     status = new.select(F.col("task_id").alias("entity_id"), F.lit("QUEUED").alias("status")).distinct()
+    decisions = _run_output(out, "enqueue_uploaded_images")
+    new.write.mode("overwrite").parquet(decisions)
     _append_snapshot(spark, os.path.join(out, "changes"), _changes(events, status, run_time))
-    result = new.collect()
     new.unpersist()
-    return spark.createDataFrame(result, new.schema)
+    return spark.read.parquet(decisions)
+
+
+def write_outbox_events(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """Decoded outbox events written as a table, partitioned by kind."""
+    from tessera.operators.outbox import ingest_outbox
+    _overwrite(ingest_outbox(read_table(spark, tables, "outbox")), os.path.join(out, "outbox_events"), "kind")
+    return spark.read.parquet(os.path.join(out, "outbox_events"))
+
+
+def run_attach_archive_paths(spark: SparkSession, tables: str, out: str, run_time) -> DataFrame:
+    """Write a job snapshot whose zip_path is the resolved archive location;
+    rows whose zip_path changes get updated_at = ``run_time``."""
+    jobs = read_table(spark, tables, "training_jobs")
+    paths = J.attach_archive_paths(jobs, read_table(spark, tables, "archives")).select(
+        "training_job_id", F.col("zip_path").alias("_zip"))
+    j = jobs.join(paths, "training_job_id", "left")
+    changed = F.col("_zip").isNotNull() & ~F.col("_zip").eqNullSafe(F.col("zip_path"))
+    cols = [F.when(changed, F.col("_zip")).otherwise(F.col("zip_path")).alias("zip_path") if c == "zip_path"
+            else F.when(changed, _ts(run_time)).otherwise(F.col("updated_at")).alias("updated_at") if c == "updated_at"
+            else F.col(c) for c in jobs.columns]
+    path = snapshots.write_version(j.select(*cols), os.path.join(out, "training_jobs"),
+                                   int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000))
+    return spark.read.parquet(path)
+
+
+def append_new_rows(spark: SparkSession, table: str, rows: DataFrame, key: str) -> DataFrame:
+    """Append rows whose ``key`` the table does not hold yet (a rerun adds
+    none) as a new snapshot version; returns the rows added."""
+    current = snapshots.read_current(spark, table)
+    new = rows if current is None else rows.join(current.select(key), key, "left_anti")
+    combined = new if current is None else current.unionByName(new)
+    snapshots.write_version(combined, table, int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000))
+    return new
