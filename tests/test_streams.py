@@ -86,3 +86,41 @@ def test_relay_publishes_each_known_event_once(spark, sf001, stage):
     assert sorted(got.collect()) == sorted(expected.collect())
     rejects = {r.outbox_id for r in relay.rejected(spark, out).collect()}
     assert rejects == {r.outbox_id for r in O.relay_rejects(read_table(spark, sf001, "outbox")).collect()}
+
+
+def test_relay_resumes_after_a_stop_without_loss(spark, sf001, stage):
+    _stage(sf001, stage, "outbox", parts=6, sort_key="outbox_id", stop=2)
+    out = os.path.join(stage, "out")
+    ckpt = os.path.join(stage, "ckpt")
+    for _ in range(2):
+        q = relay.start_relay(read_table_stream(spark, stage, "outbox", 1), out, ckpt, available_now=True)
+        q.awaitTermination(600)
+        assert q.exception() is None
+        _stage(sf001, stage, "outbox", parts=6, sort_key="outbox_id", start=2)
+    got = spark.read.parquet(os.path.join(out, "messages"))
+    expected = O.relay_messages(read_table(spark, sf001, "outbox"))
+    assert got.count() == expected.count() == got.select("outbox_id").distinct().count()
+
+
+def test_consumer_streams_agree_with_batch_jobs(spark, sf001):
+    from tessera.plans import datasets, streams
+
+    prep = {r.training_job_id: tuple(r) for r in streams.prepare_stream(spark, sf001).collect()}
+    batch = {r.training_job_id: tuple(r) for r in datasets.prepare_datasets(spark, sf001).collect()}
+    assert prep == batch
+
+    env = {r.outbox_id: r for r in streams.infer_stream(spark, sf001).collect()}
+    pre = {r.outbox_id: r.outcome for r in datasets.request_outcome_precheck(spark, sf001).collect()}
+    n_requests = read_table(spark, sf001, "outbox").filter("type = 'inference-request'").count()
+    assert len(env) == n_requests
+    for oid, outcome in pre.items():
+        if outcome != "SCORABLE":
+            assert env[oid].status == "FAILED" and env[oid].error_msg
+    for r in env.values():
+        assert (r.status == "SUCCESS") == (r.result is not None)
+
+    trained = streams.train_stream(spark, sf001).collect()
+    assert trained
+    for r in trained:
+        assert (r.status == "COMPLETED") == (r.metrics is not None)
+        assert (r.status == "FAILED") == (r.error_msg is not None)
