@@ -39,6 +39,7 @@ OUTPUT = T.StructType([
     T.StructField("completed_sessions", T.LongType()),
     T.StructField("last_arrived_us", T.LongType()),
     T.StructField("num_image", T.IntegerType()),
+    T.StructField("changed", T.BooleanType()),
 ])
 
 STATE = T.StructType([
@@ -48,6 +49,7 @@ STATE = T.StructType([
     T.StructField("lasts", T.ArrayType(T.LongType())),
     T.StructField("counts", T.ArrayType(T.LongType())),
     T.StructField("fails", T.ArrayType(T.LongType())),
+    T.StructField("last_status", T.StringType()),
 ])
 
 
@@ -64,10 +66,10 @@ def _add(sessions: list[list[int]], t: int, failed: int) -> list[list[int]]:
 def _fan_in(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     (task_id,) = key
     if state.exists:
-        num_image, closed, firsts, lasts, counts, fails = state.get
+        num_image, closed, firsts, lasts, counts, fails, last_status = state.get
         sessions = [list(s) for s in zip(firsts, lasts, counts, fails)]
     else:
-        num_image, closed, sessions = None, 0, []
+        num_image, closed, sessions, last_status = None, 0, [], None
     need = None
     for pdf in batches:
         if num_image is None and len(pdf):
@@ -86,16 +88,17 @@ def _fan_in(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
         return
     last = sessions[-1]
     completed = closed + sum(1 for s in sessions if s[2] >= need)
+    status = "COMPLETED" if last[2] >= need else "RUNNING"
     state.update((num_image, closed, [s[0] for s in sessions], [s[1] for s in sessions],
-                  [s[2] for s in sessions], [s[3] for s in sessions]))
+                  [s[2] for s in sessions], [s[3] for s in sessions], status))
     if not state.hasTimedOut:
         # Fires once the watermark passes the last arrival plus the idle gap.
         state.setTimeoutTimestamp(max(last[1] // 1000 + GAP_US // 1000 + 1, state.getCurrentWatermarkMs() + 1))
     yield pd.DataFrame([{
         "task_id": task_id,
-        "status": "COMPLETED" if last[2] >= need else "RUNNING",
+        "status": status,
         "n_results": last[2], "n_failed": last[3], "completed_sessions": completed,
-        "last_arrived_us": last[1], "num_image": num_image,
+        "last_arrived_us": last[1], "num_image": num_image, "changed": status != last_status,
     }])
 
 
@@ -119,12 +122,24 @@ def fan_in_updates(results_stream: DataFrame, tasks: DataFrame, watermark: str =
 
 
 def _sink(target: str):
+    """Task rows of each batch under ``target``, and the status changes of the
+    batch (a task's status differing from the last one it emitted) under
+    ``target``_changes, both named by batch id."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(target, f"batch={batch_id}"))
+        rows = batch.withColumn("batch_id", F.lit(batch_id)).persist()
+        rows.drop("changed").write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
+        (rows.filter("changed").select("task_id", "status", F.timestamp_micros("last_arrived_us").alias("at"),
+                                       "batch_id")
+         .write.mode("overwrite").parquet(os.path.join(target + "_changes", f"batch={batch_id}")))
+        rows.unpersist()
     return run
 
 
+def status_changes(spark: SparkSession, target: str) -> DataFrame:
+    """Status changes the fan-in emitted, in batch order per task."""
+    return spark.read.parquet(target + "_changes")
+
+
 def start_fan_in(results_stream: DataFrame, tasks: DataFrame, target: str, checkpoint: str,
                  available_now: bool = False, processing_time: str = "10 seconds"):
     """Run the fan-in; each micro-batch's task rows land under ``target``."""
@@ -137,8 +152,8 @@ def start_fan_in(results_stream: DataFrame, tasks: DataFrame, target: str, check
 def task_status(spark: SparkSession, target: str) -> DataFrame:
     """Each task's latest row from the fan-in output, in the batch form's columns."""
     rows = spark.read.parquet(target)
-    latest = rows.groupBy("task_id").agg(F.max_by(F.struct(*[c for c in OUTPUT.names if c != "task_id"]),
-                                                  F.col("batch_id")).alias("r"))
+    fields = [c for c in OUTPUT.names if c not in ("task_id", "changed")]
+    latest = rows.groupBy("task_id").agg(F.max_by(F.struct(*fields), F.col("batch_id")).alias("r"))
     return latest.select(
         "task_id", F.col("r.status").alias("status"), F.col("r.n_results").alias("n_results"),
         F.col("r.n_failed").alias("n_failed"), F.col("r.completed_sessions").alias("completed_sessions"),

@@ -5,6 +5,7 @@ import shutil
 import tempfile
 
 import pyarrow.compute as pc
+from pyspark.sql import functions as F
 import pyarrow.parquet as pq
 import pytest
 
@@ -124,3 +125,18 @@ def test_consumer_streams_agree_with_batch_jobs(spark, sf001):
     for r in trained:
         assert (r.status == "COMPLETED") == (r.metrics is not None)
         assert (r.status == "FAILED") == (r.error_msg is not None)
+
+
+def test_fan_in_emits_status_changes(spark, sf001, stage):
+    _stage(sf001, stage, "result_messages", parts=6, sort_key="arrived_at")
+    out = os.path.join(stage, "out")
+    q = fan_in.start_fan_in(read_table_stream(spark, stage, "result_messages", 1), read_table(spark, stage, "tasks"),
+                            out, os.path.join(stage, "ckpt"), available_now=True)
+    q.awaitTermination(600)
+    assert q.exception() is None
+    changes = fan_in.status_changes(spark, out)
+    last = {r.task_id: r.status for r in fan_in.task_status(spark, out).collect()}
+    final_change = {r.task_id: r.r.status for r in changes.groupBy("task_id")
+                    .agg(F.max_by(F.struct("status"), F.col("batch_id")).alias("r")).collect()}
+    assert final_change == last
+    assert changes.filter(~F.col("status").isin("RUNNING", "COMPLETED")).count() == 0
