@@ -205,3 +205,8 @@ def to_chw(values: Column | str, height: Column | str, width: Column | str, chan
     idx = F.sequence(F.lit(0), n - 1)
     return F.transform(idx, lambda i: F.element_at(
         v, ((i % (h * w)) * F.lit(channels) + F.floor(i / (h * w)).cast("int")).cast("int") + 1))
+
+
+def utc_day(ts: Column | str) -> Column:
+    """UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(col_or(ts)) / F.lit(86_400_000_000)).cast("int"))

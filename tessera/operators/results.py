@@ -249,7 +249,7 @@ def verdict_consistency(results: DataFrame) -> DataFrame:
 
 def model_daily_outcomes(results: DataFrame) -> DataFrame:
     """Per model and UTC arrival day: outcomes, verdicts and distinct tasks."""
-    return (results.withColumn("day", F.to_date("arrived_at"))
+    return (results.withColumn("day", X.utc_day("arrived_at"))
             .groupBy("model_name", "day")
             .agg(F.count_if(F.col("status") == "SUCCESS").alias("n_success"),
                  F.count_if(F.col("status") == "FAILED").alias("n_failed"),
@@ -262,14 +262,14 @@ def tenant_daily_usage(tasks: DataFrame, outbox: DataFrame, results: DataFrame)
     """Per tenant and UTC day: tasks created, requests queued, results received."""
     t = tasks.select("task_id", "tenant_id")
     created = (tasks.filter(F.col("created_at").isNotNull())
-               .groupBy("tenant_id", F.to_date("created_at").alias("day"))
+               .groupBy("tenant_id", X.utc_day("created_at").alias("day"))
                .agg(F.count(F.lit(1)).alias("n_tasks")))
     req = (outbox.filter((F.col("type") == "inference-request") & F.col("created_at").isNotNull())
-           .groupBy("task_id", F.to_date("created_at").alias("day"))
+           .groupBy("task_id", X.utc_day("created_at").alias("day"))
            .agg(F.count(F.lit(1)).alias("n_requests"))
            .join(t, "task_id", "inner")
            .groupBy("tenant_id", "day").agg(F.sum("n_requests").alias("n_requests")))
-    res = (results.groupBy("task_id", F.to_date("arrived_at").alias("day"))
+    res = (results.groupBy("task_id", X.utc_day("arrived_at").alias("day"))
            .agg(F.count(F.lit(1)).alias("n_results"),
                 F.count_if(F.col("status") == "FAILED").alias("n_failed"))
            .join(t, "task_id", "inner")

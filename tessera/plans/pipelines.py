@@ -46,7 +46,7 @@ def ingest_results(spark: SparkSession, tables: str, out: str) -> DataFrame:
     """Decoded results, each landed record once, partitioned by arrival day;
     unusable records go to ``quarantine`` with topic, partition, offset and raw value."""
     raw = read_table(spark, tables, "result_messages")
-    rows = valid_results(raw).withColumn("arrival_day", F.to_date("arrived_at"))
+    rows = valid_results(raw).withColumn("arrival_day", X.utc_day("arrived_at"))
     _overwrite(rows, os.path.join(out, "results"), "arrival_day")
     _overwrite(quarantined_results(raw), os.path.join(out, "quarantine"))
     return spark.read.parquet(os.path.join(out, "results"))

@@ -109,3 +109,14 @@ def test_skip_gate(spark, total, skipped, fails):
     from tessera.operators.datasets import skip_gate
     df = spark.createDataFrame([(total, skipped)], "total long, skipped long")
     assert df.select(skip_gate(F.col("total"), F.col("skipped"))).first()[0] == fails
+
+
+def test_days_are_utc_whatever_the_session_zone(spark, frames):
+    tasks, res = frames([_task("t", 1)], [_msg(1, "t", "a", hours=23.5)])
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        days = [r.day for r in R.model_daily_outcomes(res).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert days == [dt.date(2026, 3, 1)]
