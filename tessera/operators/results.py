@@ -83,16 +83,18 @@ def deduplicated_task_progress(tasks: DataFrame, results: DataFrame) -> DataFram
                     _status_from_count(n, F.col("num_image"), F.col("status")).alias("status"))
 
 
-def sessioned_results(results: DataFrame) -> DataFrame:
-    """Each result with its position, session and count within the session."""
-    return sessionize(results, "task_id", "arrived_at", ["partition", "offset"], GAP)
+def sessioned_results(results: DataFrame, task_attributes: DataFrame | None = None) -> DataFrame:
+    """Each result with its position, session and count within the session,
+    plus the columns of ``task_attributes`` (one row per task; results of
+    tasks it lacks are dropped)."""
+    return sessionize(results, "task_id", "arrived_at", ["partition", "offset"], GAP,
+                      key_attributes=task_attributes)
 
 
 def task_transitions(tasks: DataFrame, results: DataFrame) -> DataFrame:
     """Per known task, each result numbered in arrival order with the status
     transitions it causes in the result worker."""
-    known = results.drop("num_image").join(tasks.select("task_id"), "task_id", "left_semi")
-    s = sessioned_results(known).join(tasks.select("task_id", "num_image"), "task_id", "inner")
+    s = sessioned_results(results.drop("num_image"), tasks.select("task_id", "num_image"))
     completes = F.col("count") >= F.col("num_image")
     return s.select(
         "task_id", "partition", "offset", "seq", "session", "count",
@@ -191,8 +193,15 @@ def expired_incomplete_tasks(tasks: DataFrame, results: DataFrame) -> DataFrame:
 
 
 def orphan_results(tasks: DataFrame, results: DataFrame) -> DataFrame:
-    """Results whose task id matches no task exactly."""
-    return (results.join(tasks.select("task_id"), "task_id", "left_anti")
+    """Results whose task id matches no task exactly.
+
+    Orphan ids are found among the distinct result ids first; only that
+    small set meets the raw results, so a hot known task never goes through
+    a join keyed on it.
+    """
+    ids = results.select("task_id").distinct()
+    orphan_ids = ids.join(tasks.select("task_id"), "task_id", "left_anti")
+    return (results.join(orphan_ids, "task_id", "left_semi")
             .select("partition", "offset", "arrived_at", "task_id", "model_name", "filename", "status"))
 
 
@@ -300,7 +309,8 @@ def approx_distinct_images_per_tenant(tasks: DataFrame, results: DataFrame, lg_k
     one small sketch per task crosses the join with the task table, and the
     tenant level unions sketches instead of raw keys.
     """
-    image = F.concat_ws("\u0000", F.col("task_id"), F.coalesce(F.col("filename"), F.lit("\u0001null")))
+    # JSON keeps a null filename apart from any text, so the key is unambiguous.
+    image = F.to_json(F.struct("task_id", "filename"), {"ignoreNullFields": "false"})
     per_task = (results.groupBy("task_id")
                 .agg(F.hll_sketch_agg(image, lg_k).alias("_sketch")))
     per_tenant = (per_task.join(tasks.select("task_id", "tenant_id"), "task_id", "inner")
@@ -376,8 +386,8 @@ def assemble_results(tasks: DataFrame, results: DataFrame) -> DataFrame:
     r = results.drop("num_image")
     done = (sessions(r).join(tasks.select("task_id", "num_image"), "task_id", "inner")
             .filter(F.col("n_results") >= F.col("num_image"))
-            .groupBy("task_id", "num_image").agg(F.max("session").alias("session")))
-    rows = sessioned_results(r).join(done, ["task_id", "session"], "inner")
+            .groupBy("task_id", "num_image").agg(F.max("session").alias("_done_session")))
+    rows = sessioned_results(r, done).filter(F.col("session") == F.col("_done_session"))
     result = F.struct("label", "logits", "probabilities")
     return rows.select(
         "task_id", "num_image", F.col("count").alias("seq"), "model_name", "filename", "status",

@@ -35,7 +35,8 @@ def _cols(names: Sequence[str]) -> list[Column]:
 
 
 def sessionize(events: DataFrame, key: str | Sequence[str], ts: str, tiebreak: Sequence[str],
-               gap_seconds: int, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+               gap_seconds: int, bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
+               key_attributes: DataFrame | None = None) -> DataFrame:
     """Add ``seq``, ``session`` and ``count`` to every event.
 
     Per key, events are ordered by ``ts`` then ``tiebreak`` (which must make
@@ -44,6 +45,10 @@ def sessionize(events: DataFrame, key: str | Sequence[str], ts: str, tiebreak: S
     previous one; ``session`` is 1-based and ``count`` is the 1-based position
     within the session. Events with a null ``ts`` are dropped.
 
+    ``key_attributes`` (one row per key) is joined onto the small per-bucket
+    summary rather than onto the events, so its columns reach every event
+    without a join of raw events on the key alone; keys it lacks are dropped.
+
     Buckets are never wider than the gap, so no gap can fall inside a bucket:
     a session can only open at a bucket's first event. The per-bucket summary
     is then plain count, min and max, combined map-side before its shuffle.
@@ -73,6 +78,8 @@ def sessionize(events: DataFrame, key: str | Sequence[str], ts: str, tiebreak: S
                .withColumn("_start", F.last(F.when(F.col("_opens"), F.col("_cum_before") + 1), ignorenulls=True)
                            .over(upto)))
     summary = summary.select(*keys, "_b", "_cum_before", "_session", "_start")
+    if key_attributes is not None:
+        summary = summary.join(key_attributes, on=keys, how="inner")
 
     joined = local.join(summary, on=[*keys, "_b"], how="inner")
     seq = F.col("_cum_before") + F.col("_lp")
