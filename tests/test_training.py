@@ -28,3 +28,21 @@ def test_saved_weights_give_the_same_outputs():
 def test_no_epochs_gives_no_history():
     _, hist = fit(np.ones((2, 12)), np.array([0, 1]), epochs=0, batch_size=1, lr=0.1, seed=1)
     assert hist == []
+
+
+def test_quality_on_the_tables(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from tessera.plans import models
+    hist = models.train_classifiers(spark, sf001)
+    jobs = spark.read.parquet(f"{sf001}/training_jobs.parquet").select("training_job_id", "epochs")
+    last = (hist.groupBy("training_job_id").agg(F.max_by("accuracy", "epoch").alias("acc"),
+                                                 F.max("n_samples").alias("n"))
+            .join(jobs, "training_job_id").filter((F.col("n") >= 40) & (F.col("epochs") >= 5)))
+    rows = last.collect()
+    if not rows:
+        pytest.skip("no job with at least 40 samples and 5 epochs")
+    assert sum(r.acc for r in rows) / len(rows) >= 0.75
+    epochs = {r.training_job_id: r.epochs for r in jobs.collect()}
+    counts = {r.training_job_id: r.c for r in hist.groupBy("training_job_id").agg(F.count("*").alias("c")).collect()}
+    assert all(counts[j] == epochs[j] for j in counts)
