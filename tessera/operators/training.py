@@ -82,6 +82,24 @@ def _seed(job_id: str) -> int:
     return int.from_bytes(hashlib.sha256(job_id.encode("utf-8")).digest()[:8], "little")
 
 
+def loss_and_grads(model: "Model", xb: np.ndarray, yb: np.ndarray):
+    """Mean cross-entropy of a batch of standardised inputs, the logits, and
+    the gradients for (w1, b1, w2, b2)."""
+    h = xb @ model.w1 + model.b1
+    a = np.maximum(h, 0.0)
+    z = a @ model.w2 + model.b2
+    zmax = z.max(axis=1, keepdims=True)
+    e = np.exp(z - zmax)
+    p = e / e.sum(axis=1, keepdims=True)
+    rows = np.arange(len(yb))
+    loss = float(np.mean(np.log(e.sum(axis=1)) + zmax[:, 0] - z[rows, yb]))
+    g = p.copy()
+    g[rows, yb] -= 1.0
+    g /= len(yb)
+    gh = (g @ model.w2.T) * (h > 0)
+    return loss, z, [xb.T @ gh, gh.sum(axis=0), a.T @ g, g.sum(axis=0)]
+
+
 def fit(features: np.ndarray, labels: np.ndarray, epochs: int, batch_size: int, lr: float,
         seed: int) -> tuple[Model, list[tuple[int, float, float]]]:
     """Train from scratch; return the model and (epoch, loss, accuracy) per epoch.
@@ -105,25 +123,11 @@ def fit(features: np.ndarray, labels: np.ndarray, epochs: int, batch_size: int,
         for start in range(0, n, batch_size):
             xb = x_all[start:start + batch_size]
             yb = labels[start:start + batch_size]
-            h = xb @ model.w1 + model.b1
-            a = np.maximum(h, 0.0)
-            z = a @ model.w2 + model.b2
-            zmax = z.max(axis=1, keepdims=True)
-            e = np.exp(z - zmax)
-            p = e / e.sum(axis=1, keepdims=True)
-            rows = np.arange(len(yb))
-            batch_losses.append(float(np.mean(np.log(e.sum(axis=1)) + zmax[:, 0] - z[rows, yb])))
+            loss, z, grads = loss_and_grads(model, xb, yb)
+            batch_losses.append(loss)
             correct += int((np.argmax(z, axis=1) == yb).sum())
-            g = p.copy()
-            g[rows, yb] -= 1.0
-            g /= len(yb)
-            gw2 = a.T @ g
-            gb2 = g.sum(axis=0)
-            gh = (g @ model.w2.T) * (h > 0)
-            gw1 = xb.T @ gh
-            gb1 = gh.sum(axis=0)
             step += 1
-            for i, (param, grad) in enumerate(zip(model.params, [gw1, gb1, gw2, gb2])):
+            for i, (param, grad) in enumerate(zip(model.params, grads)):
                 m[i] = ADAM_BETA1 * m[i] + (1 - ADAM_BETA1) * grad
                 v[i] = ADAM_BETA2 * v[i] + (1 - ADAM_BETA2) * grad * grad
                 mhat = m[i] / (1 - ADAM_BETA1 ** step)

@@ -46,3 +46,23 @@ def test_quality_on_the_tables(spark, sf001):
     epochs = {r.training_job_id: r.epochs for r in jobs.collect()}
     counts = {r.training_job_id: r.c for r in hist.groupBy("training_job_id").agg(F.count("*").alias("c")).collect()}
     assert all(counts[j] == epochs[j] for j in counts)
+
+
+def test_gradients_match_finite_differences():
+    from tessera.operators.training import loss_and_grads
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(6, 12))
+    y = np.array([0, 1, 1, 0, 1, 0])
+    model = Model.init(12, 4, np.zeros(12), np.ones(12))
+    _, _, grads = loss_and_grads(model, x, y)
+    eps = 1e-6
+    for param, grad in zip(model.params, grads):
+        flat = param.reshape(-1)
+        for i in rng.choice(flat.size, size=min(8, flat.size), replace=False):
+            old = flat[i]
+            flat[i] = old + eps
+            up = loss_and_grads(model, x, y)[0]
+            flat[i] = old - eps
+            down = loss_and_grads(model, x, y)[0]
+            flat[i] = old
+            assert (up - down) / (2 * eps) == pytest.approx(grad.reshape(-1)[i], abs=1e-6)
