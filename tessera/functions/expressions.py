@@ -210,3 +210,12 @@ def to_chw(values: Column | str, height: Column | str, width: Column | str, chan
 def utc_day(ts: Column | str) -> Column:
     """UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_micros(col_or(ts)) / F.lit(86_400_000_000)).cast("int"))
+
+
+def is_json_object(text: Column | str) -> Column:
+    """True when the text is a JSON object (the bare NaN token counts as a number)."""
+    t = col_or(text)
+    strict = F.try_parse_json(t)
+    lenient = F.from_json(t, "map<string,string>", {"allowNonNumericNumbers": "true"}).isNotNull()
+    return F.coalesce(F.when(strict.isNotNull(), F.schema_of_variant(strict).startswith("OBJECT"))
+                      .otherwise(lenient), F.lit(False))

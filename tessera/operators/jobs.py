@@ -75,7 +75,7 @@ def job_status_history(jobs: DataFrame, updates: DataFrame) -> DataFrame:
 def parse_metrics(metrics_col: str = "metrics"):
     """(loss, accuracy, epochs, ok) from a metrics JSON text."""
     v = F.try_parse_json(F.col(metrics_col))
-    ok = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    ok = X.is_json_object(metrics_col)
 
     def typed(path: str, integer: bool):
         field = F.try_variant_get(v, path, "variant")

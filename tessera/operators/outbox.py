@@ -20,12 +20,7 @@ RELAY_BATCH = 100
 
 def _json_object(payload: str = "payload"):
     """True when the text is a JSON object."""
-    v = F.try_parse_json(F.col(payload))
-    obj = F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
-    # try_parse_json rejects the NaN token; fall back to the JSON reader for such text.
-    lenient = F.from_json(F.col(payload), "_x variant", {"allowNonNumericNumbers": "true"}).isNotNull() & \
-        F.trim(F.col(payload)).startswith("{")
-    return F.when(v.isNotNull(), obj).otherwise(F.coalesce(lenient, F.lit(False)))
+    return X.is_json_object(payload)
 
 
 def decode_outbox(outbox: DataFrame) -> DataFrame:

@@ -14,13 +14,7 @@ INPUT_KEY_PATTERN = r"^tenants/([^/]+)/tasks/([^/]+)/input/([^/]+)$"
 def preprocess_requests(outbox: DataFrame) -> DataFrame:
     """Preprocess events whose payload is an object with a string training_job_id."""
     d = decode_outbox(outbox.filter(F.col("type") == PREPROCESS))
-    return d.filter(F.col("training_job_id").isNotNull() & F.col("payload_ok").isNotNull()
-                    & _is_object(d))
-
-
-def _is_object(d: DataFrame):
-    v = F.try_parse_json(F.col("payload"))
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.trim(F.col("payload")).startswith("{"))
+    return d.filter(F.col("training_job_id").isNotNull() & X.is_json_object("payload"))
 
 
 def preprocess_requests_with_tenant(outbox: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -78,8 +78,6 @@ def current_training_jobs_stream(spark: SparkSession, root: str,
         "training_job_id", "status", "zip_path", "metrics", "error_msg", "ray_job_id", "updated_at")
 
 
-__all__ = ["relay_outbox", "collect_results_stream", "current_training_jobs_stream", "F"]
-
 
 # The streaming fan-in and job merge end where their batch forms do.
 COLLECT_RESULTS_STREAM_SQL = results_plans.COLLECT_RESULTS_SQL

@@ -12,7 +12,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators.outbox import relay_messages, relay_rejects
 
@@ -47,5 +46,3 @@ def published(spark: SparkSession, target: str) -> DataFrame:
 def rejected(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.parquet(os.path.join(target, "rejects")).drop("batch").dropDuplicates(["outbox_id"])
 
-
-__all__ = ["start_relay", "start_kafka_relay", "published", "rejected", "F"]

@@ -1,7 +1,6 @@
 """Archive jobs on archives built in the test, checked against plain zipfile reads."""
 
 import io
-import json
 import zipfile
 
 import pytest

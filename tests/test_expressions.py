@@ -51,3 +51,10 @@ def test_memory_error_flag(spark):
     df = spark.createDataFrame([("CUDA Out Of Memory",), ("cannot ALLOCATE",), ("OOMKilled",), ("timeout",), (None,)],
                                "e string")
     assert [r[0] for r in df.select(X.memory_error("e")).collect()] == [True, True, True, False, False]
+
+
+def test_is_json_object(spark):
+    vals = ['{"a": NaN}', '{"a": 1', "[1, 2]", "null", "{}", '"x"', "nope", None]
+    df = spark.createDataFrame([(v,) for v in vals], "p string")
+    assert [r[0] for r in df.select(X.is_json_object("p")).collect()] == [True, False, False, False, True, False,
+                                                                         False, False]
