@@ -4,8 +4,10 @@ import datetime as dt
 import random
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
-from tessera.operators.sessions import sessionize
+from tessera.operators.sessions import session_totals, sessionize
 
 BASE = dt.datetime(2026, 2, 2)
 
@@ -48,3 +50,27 @@ def test_sessionize_matches_replay(spark, bucket):
     got = {(r.k, r.id): (r.seq, r.session, r["count"])
            for r in sessionize(df, "k", "ts", ["id"], gap_seconds=10, bucket_seconds=bucket).collect()}
     assert got == brute(rows, 10)
+
+
+
+@settings(max_examples=12, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(gaps=st.lists(st.lists(st.integers(min_value=0, max_value=25), min_size=1, max_size=30), min_size=1,
+                     max_size=4),
+       bucket=st.sampled_from([1, 3, 10, 60]))
+def test_session_totals_agree_with_row_sessions(spark, gaps, bucket):
+    # Made-up arrivals: per key, a list of gaps in seconds between events.
+    rows, ident = [], 0
+    for k, steps in enumerate(gaps):
+        t = BASE
+        for step in steps:
+            t = t + dt.timedelta(seconds=step)
+            ident += 1
+            rows.append((f"k{k}", t, ident))
+    df = spark.createDataFrame(rows, "k string, ts timestamp, id long")
+    expected = {}
+    for (k, _), (seq, session, count) in brute(rows, 10).items():
+        e = expected.setdefault((k, session), [0])
+        e[0] += 1
+    got = {(r.k, r.session): [r.n_results]
+           for r in session_totals(df, "k", "ts", 10, bucket_seconds=bucket).collect()}
+    assert got == expected
