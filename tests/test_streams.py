@@ -140,3 +140,20 @@ def test_fan_in_emits_status_changes(spark, sf001, stage):
                     .agg(F.max_by(F.struct("status"), F.col("batch_id")).alias("r")).collect()}
     assert final_change == last
     assert changes.filter(~F.col("status").isin("RUNNING", "COMPLETED")).count() == 0
+
+
+def test_result_documents_stream_equals_batch(spark, sf001, stage):
+    from tessera.plans import results as result_plans
+    from tessera.streaming import documents as docs
+    _stage(sf001, stage, "result_messages", parts=5, sort_key="arrived_at")
+    out = os.path.join(stage, "out")
+    q = docs.start_result_documents(spark, read_table_stream(spark, stage, "result_messages", 1),
+                                    read_table(spark, stage, "tasks"), out, os.path.join(stage, "ckpt"),
+                                    available_now=True)
+    q.awaitTermination(900)
+    assert q.exception() is None
+    ok, msg = compare(docs.current_status(spark, out), duck(sf001), results.COLLECT_RESULTS_SQL)
+    assert ok, msg
+    got = docs.documents(spark, out).select("task_id", "seq", "filename", "status")
+    want = result_plans.result_documents(spark, sf001).select("task_id", "seq", "filename", "status")
+    assert sorted(str(tuple(r)) for r in got.collect()) == sorted(str(tuple(r)) for r in want.collect())
