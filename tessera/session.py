@@ -74,7 +74,14 @@ def ship_package(spark: SparkSession) -> None:
     if ident in _SHIPPED:
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out_dir = tempfile.mkdtemp(prefix="tessera-pkg-")
+    shared = checkpoint_dir(spark)
+    if shared.startswith("file:"):
+        shared = shared[len("file:"):]
+    if "://" not in shared and os.path.isdir(shared):
+        out_dir = tempfile.mkdtemp(prefix="tessera-pkg-", dir=shared)
+    else:
+        # The zip is only the source addPyFile uploads from; Spark serves it to executors.
+        out_dir = tempfile.mkdtemp(prefix="tessera-pkg-")
     zip_path = os.path.join(out_dir, "tessera.zip")
     with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
         for folder, _, files in os.walk(pkg_dir):
