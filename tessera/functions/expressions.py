@@ -219,3 +219,26 @@ def is_json_object(text: Column | str) -> Column:
     lenient = F.from_json(t, "map<string,string>", {"allowNonNumericNumbers": "true"}).isNotNull()
     return F.coalesce(F.when(strict.isNotNull(), F.schema_of_variant(strict).startswith("OBJECT"))
                       .otherwise(lenient), F.lit(False))
+
+
+# Message kinds and the schema each decodes with.
+PAYLOAD_SCHEMAS = {
+    "inference-request": "task_id string, input_key string, num_image int",
+    "preprocess-request": ("training_job_id string, zip_path string, architecture string, epochs int, "
+                           "batch_size int, lr double, face_based boolean"),
+    "train-request": ("training_job_id string, architecture string, epochs int, batch_size int, lr double, "
+                      "real_keys array<string>, fake_keys array<string>"),
+    "inference-result": ("task_id string, model_name string, filename string, status string, "
+                         "result struct<label: string, logits: array<double>, probabilities: array<double>>, "
+                         "num_image int, error_msg string, timestamp double"),
+}
+
+
+def encode_payload(value: Column | str) -> Column:
+    """A struct as JSON text, keeping explicit nulls."""
+    return F.to_json(col_or(value), {"ignoreNullFields": "false"})
+
+
+def decode_payload(text: Column | str, kind: str) -> Column:
+    """JSON text of a message ``kind`` as a struct (NaN accepted as a number)."""
+    return F.from_json(col_or(text), PAYLOAD_SCHEMAS[kind], {"allowNonNumericNumbers": "true"})

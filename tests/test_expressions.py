@@ -58,3 +58,11 @@ def test_is_json_object(spark):
     df = spark.createDataFrame([(v,) for v in vals], "p string")
     assert [r[0] for r in df.select(X.is_json_object("p")).collect()] == [True, False, False, False, True, False,
                                                                          False, False]
+
+
+def test_payload_round_trip_keeps_nulls(spark):
+    df = spark.createDataFrame([("t1", None, 3)], "task_id string, input_key string, num_image int")
+    text = df.select(X.encode_payload(F.struct("task_id", "input_key", "num_image")).alias("j")).first().j
+    assert text == '{"task_id":"t1","input_key":null,"num_image":3}'
+    back = spark.createDataFrame([(text,)], "j string").select(X.decode_payload("j", "inference-request").alias("p"))
+    assert tuple(back.first().p) == ("t1", None, 3)
