@@ -11,10 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_dir
+
 
 def global_positions(df: DataFrame, order: Sequence[Column], name: str = "position",
                      num_partitions: int | None = None) -> DataFrame:
@@ -26,9 +27,11 @@ def global_positions(df: DataFrame, order: Sequence[Column], name: str = "positi
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order)
               .withColumn("_pid", F.spark_partition_id()))
-    # The range split is materialised once so that partition ids and counts
-    # agree between the two passes below.
-    ranged = ranged.persist(StorageLevel.MEMORY_AND_DISK)
+    # The range split is written once to the shared checkpoint folder, so the
+    # partition ids and counts of the two passes below agree and a lost
+    # executor does not force a new split.
+    checkpoint_dir(spark)
+    ranged = ranged.checkpoint(eager=True)
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.withColumn(
         "_offset",
