@@ -38,11 +38,11 @@ def image_members(archives: DataFrame, with_content: bool = False) -> DataFrame:
 
 
 def labelled_images(archives: DataFrame) -> DataFrame:
-    """Image members matched to their root label by base name."""
-    labels = A.archive_labels(archives).select("object_key", "filename", "label")
-    m = image_members(archives)
-    j = m.join(labels, ["object_key", "filename"], "inner")
-    return j.select("object_key", X.job_of_key("object_key").alias("training_job_id"), "path", "filename", "label")
+    """Image members matched to their root label by base name, listed in
+    one pass per archive without reading member bytes."""
+    items = A.archive_items(archives, decode=False).filter(F.col("member_index").isNotNull())
+    return items.select("object_key", X.job_of_key("object_key").alias("training_job_id"), "path", "filename",
+                        "label")
 
 
 def label_file_issues(archives: DataFrame) -> DataFrame:

@@ -208,7 +208,7 @@ _ITEM_ARROW = pa.schema([("object_key", pa.string()), ("state", pa.string()), ("
 ARCHIVE_OK = "ok"
 
 
-def _item_batches(features: tuple | None, max_bytes: int):
+def _item_batches(features: tuple | None, max_bytes: int, decode: bool = True):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tessera.functions import png
         from tessera.sources.images import pooled_features
@@ -244,6 +244,9 @@ def _item_batches(features: tuple | None, max_bytes: int):
                     if info.filename.endswith("/") or not name.endswith(X.IMAGE_SUFFIXES) or name not in doc:
                         continue
                     label = doc[name] if isinstance(doc[name], str) else None
+                    if not decode:
+                        emit(key, ARCHIVE_OK, idx, info.filename, name, label)
+                        continue
                     try:
                         d = png.decode(zf.read(info))
                     except Exception:
@@ -258,15 +261,16 @@ def _item_batches(features: tuple | None, max_bytes: int):
 
 
 def archive_items(archives: DataFrame, features: tuple | None = None,
-                  max_expanded_bytes: int = DEFAULT_MAX_EXPANDED_BYTES) -> DataFrame:
+                  max_expanded_bytes: int = DEFAULT_MAX_EXPANDED_BYTES, decode: bool = True) -> DataFrame:
     """One pass per archive: its state, and one row per labelled image member.
 
     The root label file is parsed and each image member whose base name it
     labels is decoded in place; only small facts leave the task (label,
     decodable, size and, with ``features=(size, mean, std)``, the pooled
     image statistics). Every archive gives one row with ``member_index``
-    null carrying its ``state`` ('ok' or why it cannot be used).
+    null carrying its ``state`` ('ok' or why it cannot be used). With
+    ``decode=False`` members are only listed, never read.
     """
     ship_package(archives.sparkSession)
     src = spread(archives.select("object_key", "content"))
-    return src.mapInArrow(_item_batches(features, max_expanded_bytes), ITEM_ROW)
+    return src.mapInArrow(_item_batches(features, max_expanded_bytes, decode), ITEM_ROW)
