@@ -393,3 +393,20 @@ def assemble_results(tasks: DataFrame, results: DataFrame) -> DataFrame:
         "task_id", "num_image", F.col("count").alias("seq"), "model_name", "filename", "status",
         F.when(F.col("status") == "SUCCESS", result).alias("result"), "error_msg",
         F.col("produced_epoch").alias("timestamp"))
+
+
+def serving_coverage(tasks: DataFrame, outbox: DataFrame, results: DataFrame, architectures: DataFrame) -> DataFrame:
+    """Per model named by tasks: tasks, requests queued, results and failures
+    received, and whether the registry holds that exact architecture with a
+    model file. Shows requests sent to models nobody serves."""
+    t = tasks.groupBy("model_id").agg(F.count(F.lit(1)).alias("n_tasks"))
+    r = (outbox.filter(F.col("type") == "inference-request").groupBy("model_id")
+         .agg(F.count(F.lit(1)).alias("n_requests")))
+    s = (results.groupBy(F.col("model_name").alias("model_id"))
+         .agg(F.count(F.lit(1)).alias("n_results"), F.count_if(F.col("status") == "FAILED").alias("n_failed")))
+    reg = architectures.select(F.col("architecture").alias("model_id"), F.lit(True).alias("_registered"),
+                               "has_model_file")
+    j = t.join(r, "model_id", "left").join(s, "model_id", "left").join(reg, "model_id", "left")
+    return j.select("model_id", "n_tasks", _zero("n_requests"), _zero("n_results"), _zero("n_failed"),
+                    F.coalesce(F.col("_registered"), F.lit(False)).alias("in_registry"),
+                    F.coalesce(F.col("has_model_file"), F.lit(False)).alias("has_model_file"))

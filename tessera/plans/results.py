@@ -434,3 +434,24 @@ SELECT x.task_id, t.num_image, x."count" AS seq, x.model_name, x.filename, x.sta
 FROM sessioned x JOIN done d ON d.task_id = x.task_id AND d.session = x.session
 JOIN tasks t ON t.task_id = x.task_id
 """
+
+
+def serving_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Per model named by tasks: demand, results received and registry coverage."""
+    tasks, res = _inputs(spark, root)
+    return R.serving_coverage(tasks, read_table(spark, root, "outbox"), res,
+                              read_table(spark, root, "architectures"))
+
+
+SERVING_COVERAGE_SQL = f"""
+WITH {VALID_RESULTS_CTE},
+t AS (SELECT model_id, count(*) AS n_tasks FROM tasks GROUP BY model_id),
+r AS (SELECT model_id, count(*) AS n_requests FROM outbox WHERE type = 'inference-request' GROUP BY model_id),
+s AS (SELECT model_name AS model_id, count(*) AS n_results, count(*) FILTER (WHERE status = 'FAILED') AS n_failed
+      FROM valid GROUP BY model_name)
+SELECT t.model_id, t.n_tasks, coalesce(r.n_requests, 0) AS n_requests, coalesce(s.n_results, 0) AS n_results,
+       coalesce(s.n_failed, 0) AS n_failed, a.architecture IS NOT NULL AS in_registry,
+       coalesce(a.has_model_file, false) AS has_model_file
+FROM t LEFT JOIN r USING (model_id) LEFT JOIN s USING (model_id)
+LEFT JOIN architectures a ON a.architecture = t.model_id
+"""
