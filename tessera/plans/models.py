@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions import expressions as X
 from tessera.operators import inference as I
 from tessera.operators import training as TR
+from tessera.operators.batches import ModelSpec
 from tessera.operators.outbox import decode_inference_requests
 from tessera.operators.registry import parse_registry
 from tessera.sources import archives as A
@@ -86,21 +87,36 @@ def request_features(requests: DataFrame, objects: DataFrame, size: int, mean: f
     return j.withColumn("error", error)
 
 
+def scoring_requests(outbox: DataFrame) -> DataFrame:
+    """Inference requests shaped for scoring: ids, model, input key, file name
+    and the produce time (the request's creation time)."""
+    req = decode_inference_requests(outbox).select(
+        "outbox_id", F.coalesce(F.col("payload_task_id"), F.col("task_id")).alias("task_id"),
+        F.col("model_id").alias("model_name"), "input_key", "num_image",
+        X.to_epoch("created_at").alias("produced_epoch"))
+    return req.withColumn("filename", F.when(F.col("input_key").isNotNull(), X.basename("input_key")))
+
+
+def pooled_statistics_spec(models: dict[str, bytes], objects: DataFrame, size: int, mean: float,
+                           std: float) -> ModelSpec:
+    """The served classifier as hooks: fetch and reduce each request's image to
+    pooled features, apply the named model's weights, shape envelopes."""
+    def predict(f: DataFrame) -> DataFrame:
+        scored = I.score(f, models)
+        return scored.withColumn("error", F.coalesce(F.col("error"), F.col("score_error")))
+    return ModelSpec(name="pooled-statistics",
+                     preprocess=lambda req: request_features(req, objects, size, mean, std),
+                     predict=predict, postprocess=I.result_envelopes)
+
+
 def score_requests(spark: SparkSession, root: str) -> DataFrame:
     """One result envelope per inference request: fetch, decode, resize,
     normalise, score with the named model."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_BATCH_ROWS)
     size, mean, std = preprocessing_config(spark, root)
-    models = served_models(spark, root)
-    req = decode_inference_requests(read_table(spark, root, "outbox")).select(
-        "outbox_id", F.coalesce(F.col("payload_task_id"), F.col("task_id")).alias("task_id"),
-        F.col("model_id").alias("model_name"), "input_key", "num_image",
-        X.to_epoch("created_at").alias("produced_epoch"))
-    req = req.withColumn("filename", F.when(F.col("input_key").isNotNull(), X.basename("input_key")))
-    f = request_features(req, read_table(spark, root, "input_objects"), size, mean, std)
-    scored = I.score(f, models)
-    scored = scored.withColumn("error", F.coalesce(F.col("error"), F.col("score_error")))
-    return I.result_envelopes(scored)
+    spec = pooled_statistics_spec(served_models(spark, root), read_table(spark, root, "input_objects"),
+                                  size, mean, std)
+    return spec.apply(scoring_requests(read_table(spark, root, "outbox")))
 
 
 def train_from_requests(requests: DataFrame, crops: DataFrame, size: int, mean: float, std: float) -> DataFrame:

@@ -13,10 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import inference as I
-from tessera.operators.outbox import INFERENCE, PREPROCESS, decode_inference_requests
+from tessera.operators.outbox import INFERENCE, PREPROCESS
 from tessera.operators.registry import validate_architectures
-from tessera.functions import expressions as X
 from tessera.sources.tables import read_table
 
 
@@ -31,17 +29,11 @@ def start_infer_stream(spark: SparkSession, outbox_stream: DataFrame, tables: st
                        available_now: bool = False, processing_time: str = "5 seconds"):
     """Score each micro-batch of inference requests and publish one result
     message per request (stateless; output order is not defined)."""
-    from tessera.plans.models import request_features
+    from tessera.plans.models import pooled_statistics_spec, scoring_requests
+    spec = pooled_statistics_spec(models, read_table(spark, tables, "input_objects"), size, mean, std)
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        req = decode_inference_requests(batch.filter(F.col("type") == INFERENCE)).select(
-            "outbox_id", F.coalesce(F.col("payload_task_id"), F.col("task_id")).alias("task_id"),
-            F.col("model_id").alias("model_name"), "input_key", "num_image",
-            X.to_epoch("created_at").alias("produced_epoch"))
-        req = req.withColumn("filename", F.when(F.col("input_key").isNotNull(), X.basename("input_key")))
-        f = request_features(req, read_table(spark, tables, "input_objects"), size, mean, std)
-        scored = I.score(f, models).withColumn("error", F.coalesce(F.col("error"), F.col("score_error")))
-        env = I.result_envelopes(scored)
+        env = spec.apply(scoring_requests(batch.filter(F.col("type") == INFERENCE)))
         msgs = env.select("outbox_id", F.lit("inference-result-topic").alias("topic"),
                           F.to_json(F.struct(*[c for c in env.columns if c != "outbox_id"]),
                                     {"ignoreNullFields": "false"}).alias("value"))
