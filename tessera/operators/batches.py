@@ -62,3 +62,11 @@ def register_architecture(name: str, trainer: Callable[[DataFrame], DataFrame])
 
 def architecture(name: str) -> Architecture | None:
     return _ARCHITECTURES.get(name)
+
+
+def registered_architectures() -> list[str]:
+    """Names with a registered trainer, sorted."""
+    import importlib
+    # The training module registers the built-in trainers when it is loaded.
+    importlib.import_module("tessera.operators.training")
+    return sorted(_ARCHITECTURES)

@@ -47,12 +47,21 @@ def training_samples(jobs: DataFrame, archives: DataFrame, size: int, mean: floa
 
 
 def trained_models(spark: SparkSession, root: str) -> DataFrame:
-    """History and final weights of every trainable job (see ``operators.training``)."""
+    """History and final weights of every job whose architecture has a
+    registered trainer (see ``operators.batches.register_architecture``)."""
+    from functools import reduce
+
+    from tessera.operators.batches import architecture, registered_architectures
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_BATCH_ROWS)
     size, mean, std = preprocessing_config(spark, root)
-    jobs = read_table(spark, root, "training_jobs").filter(F.col("architecture").isin(*TR.TRAINABLE_ARCHITECTURES))
+    names = registered_architectures()
+    jobs = read_table(spark, root, "training_jobs").filter(F.col("architecture").isin(*names))
     samples = training_samples(jobs, read_table(spark, root, "archives"), size, mean, std)
-    return TR.train_jobs(samples)
+    per_arch = jobs.select("training_job_id", "architecture")
+    parts = [architecture(name).trainer(samples.join(per_arch.filter(F.col("architecture") == name)
+                                                     .select("training_job_id"), "training_job_id", "left_semi"))
+             for name in names]
+    return reduce(lambda a, b: a.unionByName(b), parts)
 
 
 def train_classifiers(spark: SparkSession, root: str) -> DataFrame:
