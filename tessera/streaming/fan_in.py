@@ -19,6 +19,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,14 +54,29 @@ STATE = T.StructType([
 ])
 
 
-def _add(sessions: list[list[int]], t: int, failed: int) -> list[list[int]]:
-    """Insert one arrival; sessions are [first, last, n, failed], sorted by first."""
-    touching = [s for s in sessions if s[0] - GAP_US <= t <= s[1] + GAP_US]
-    rest = [s for s in sessions if not (s[0] - GAP_US <= t <= s[1] + GAP_US)]
-    merged = [t, t, 1, failed]
-    for s in touching:
-        merged = [min(merged[0], s[0]), max(merged[1], s[1]), merged[2] + s[2], merged[3] + s[3]]
-    return sorted(rest + [merged])
+def _intervals(times: np.ndarray, failed: np.ndarray) -> list[list[int]]:
+    """Arrivals of one batch as sessions [first, last, n, failed]: sorted, cut
+    where consecutive arrivals are more than the gap apart."""
+    order = np.argsort(times, kind="stable")
+    t = times[order]
+    f = failed[order]
+    starts = np.concatenate([[0], np.nonzero(np.diff(t) > GAP_US)[0] + 1])
+    ends = np.concatenate([starts[1:], [len(t)]])
+    counts = ends - starts
+    fails = np.add.reduceat(f, starts)
+    return [[int(t[a]), int(t[b - 1]), int(n), int(k)] for a, b, n, k in zip(starts, ends, counts, fails)]
+
+
+def _merge(sessions: list[list[int]]) -> list[list[int]]:
+    """Merge sessions whose spans come within the gap of each other."""
+    out: list[list[int]] = []
+    for s in sorted(sessions):
+        if out and s[0] - out[-1][1] <= GAP_US:
+            last = out[-1]
+            out[-1] = [last[0], max(last[1], s[1]), last[2] + s[2], last[3] + s[3]]
+        else:
+            out.append(list(s))
+    return out
 
 
 def _fan_in(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
@@ -70,12 +86,13 @@ def _fan_in(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
         sessions = [list(s) for s in zip(firsts, lasts, counts, fails)]
     else:
         num_image, closed, sessions, last_status = None, 0, [], None
-    need = None
     for pdf in batches:
-        if num_image is None and len(pdf):
+        if not len(pdf):
+            continue
+        if num_image is None:
             num_image = int(pdf["num_image"].iloc[0])
-        for t, failed in zip(pdf["_t"].tolist(), pdf["_failed"].tolist()):
-            sessions = _add(sessions, int(t), int(failed))
+        new = _intervals(pdf["_t"].to_numpy(dtype=np.int64), pdf["_failed"].to_numpy(dtype=np.int64))
+        sessions = _merge(sessions + new)
     if num_image is None:
         return
     need = num_image
