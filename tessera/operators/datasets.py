@@ -46,33 +46,28 @@ def labelled_images(archives: DataFrame) -> DataFrame:
 
 
 def label_file_issues(archives: DataFrame) -> DataFrame:
-    """Per archive with a valid label file: how labels and image members disagree."""
-    label_rows = A.read_label_files(archives).filter(F.col("error").isNull())
-    labels = label_rows.filter(F.col("filename").isNotNull()).select("object_key", "filename", "label")
-    members = (A.expand_archives(archives, include_directories=True).filter(F.col("error").isNull())
-               .select("object_key", "path"))
-    members = members.withColumn("filename", X.basename("path")) \
-        .withColumn("_image", X.is_image_name("filename"))
-    images = members.filter("_image")
-    image_names = (images.groupBy("object_key", "filename").agg(F.count(F.lit(1)).alias("_copies")))
-    lab = labels.join(image_names.select("object_key", "filename", F.lit(True).alias("_matched")),
-                      ["object_key", "filename"], "left")
-    lab_agg = (lab.groupBy("object_key")
-               .agg(F.count(F.lit(1)).alias("n_labels"),
-                    F.count_if(F.col("_matched").isNull()).alias("n_unmatched_labels"),
-                    F.count_if(~F.coalesce(F.col("label").isin("real", "fake"), F.lit(False)))
-                    .alias("n_other_labels")))
-    img = image_names.join(labels.select("object_key", "filename", F.lit(True).alias("_labelled")),
-                           ["object_key", "filename"], "left")
-    img_agg = (img.groupBy("object_key")
-               .agg(F.sum(F.when(F.col("_labelled").isNull(), F.col("_copies")).otherwise(0))
-                    .alias("n_unlabelled_images"),
-                    (F.sum("_copies") - F.count(F.lit(1))).alias("n_repeated_names")))
-    ignored = (members.filter(~F.col("_image") & (F.col("path") != A.LABEL_FILE))
-               .groupBy("object_key").agg(F.count(F.lit(1)).alias("n_ignored_members")))
-    valid = label_rows.select("object_key").distinct()
-    j = valid.join(lab_agg, "object_key", "left").join(img_agg, "object_key", "left") \
-        .join(ignored, "object_key", "left")
+    """Per archive with a valid label file: how labels and image members disagree.
+
+    Each archive is opened once; label keys and member base names meet in a
+    grouping by (archive, name) and are then counted per archive, with no join.
+    """
+    e = A.label_file_entries(archives)
+    per_name = (e.filter(F.col("kind") != "archive")
+                .groupBy("object_key", "name")
+                .agg(F.max(F.col("kind") == "label").alias("_labelled"),
+                     F.count_if((F.col("kind") == "label")
+                                & ~F.coalesce(F.col("label").isin("real", "fake"), F.lit(False))).alias("_other"),
+                     F.count_if(F.col("is_image")).alias("_images"),
+                     F.count_if(F.col("ignored")).alias("_ignored")))
+    per_archive = (per_name.groupBy("object_key")
+                   .agg(F.count_if(F.col("_labelled")).alias("n_labels"),
+                        F.count_if(F.col("_labelled") & (F.col("_images") == 0)).alias("n_unmatched_labels"),
+                        F.sum(F.when(~F.col("_labelled"), F.col("_images")).otherwise(0)).alias("n_unlabelled_images"),
+                        F.sum("_other").alias("n_other_labels"),
+                        F.sum("_ignored").alias("n_ignored_members"),
+                        (F.sum("_images") - F.count_if(F.col("_images") > 0)).alias("n_repeated_names")))
+    valid = e.filter(F.col("kind") == "archive").select("object_key")
+    j = valid.join(per_archive, "object_key", "left")
 
     def z(c):
         return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)

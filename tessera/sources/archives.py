@@ -274,3 +274,53 @@ def archive_items(archives: DataFrame, features: tuple | None = None,
     ship_package(archives.sparkSession)
     src = spread(archives.select("object_key", "content"))
     return src.mapInArrow(_item_batches(features, max_expanded_bytes, decode), ITEM_ROW)
+
+
+ENTRY_ROW = T.StructType([
+    T.StructField("object_key", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("label", T.StringType()),
+    T.StructField("is_image", T.BooleanType()),
+    T.StructField("ignored", T.BooleanType()),
+])
+
+_ENTRY_ARROW = pa.schema([("object_key", pa.string()), ("kind", pa.string()), ("name", pa.string()),
+                          ("label", pa.string()), ("is_image", pa.bool_()), ("ignored", pa.bool_())])
+
+
+def _entry_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = {f: [] for f in _ENTRY_ARROW.names}
+
+        def emit(key, kind, name=None, label=None, is_image=None, ignored=None):
+            for col, v in zip(_ENTRY_ARROW.names, (key, kind, name, label, is_image, ignored)):
+                rows[col].append(v)
+
+        for key, content in zip(batch.column("object_key").to_pylist(), batch.column("content").to_pylist()):
+            zf = _open(content)
+            if zf is None:
+                continue
+            try:
+                doc = json.loads(zf.read(LABEL_FILE))
+            except Exception:
+                doc = None
+            if not isinstance(doc, dict):
+                continue
+            emit(key, "archive")
+            for name, label in doc.items():
+                emit(key, "label", name, label if isinstance(label, str) else None)
+            for info in zf.infolist():
+                base = info.filename.rsplit("/", 1)[-1]
+                image = not info.filename.endswith("/") and base.endswith(X.IMAGE_SUFFIXES)
+                emit(key, "member", base, None, image, not image and info.filename != LABEL_FILE)
+        yield pa.RecordBatch.from_pydict(rows, schema=_ENTRY_ARROW)
+
+
+def label_file_entries(archives: DataFrame) -> DataFrame:
+    """For archives with a valid root label file, in one pass: one 'archive'
+    row, one 'label' row per key, and one 'member' row per member (base name,
+    whether it is an image name, whether it is ignored)."""
+    ship_package(archives.sparkSession)
+    src = spread(archives.select("object_key", "content"))
+    return src.mapInArrow(_entry_batches, ENTRY_ROW)
