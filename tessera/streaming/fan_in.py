@@ -10,7 +10,9 @@ results arrive in, and the output does not depend on micro-batch boundaries.
 Landed copies are dropped on (topic, partition, offset) within the watermark.
 The watermark on arrival time also closes sessions: once it passes a
 session's last arrival plus the idle gap, nothing can extend it, and it is
-folded into the counters. An event-time timeout fires at that point for
+folded into the counters. Records landing further behind the newest arrival
+than the watermark delay are late and are dropped, as in any stateful
+stream; ``streaming.documents`` keeps exact answers without that limit. An event-time timeout fires at that point for
 tasks that receive nothing more.
 """
 
