@@ -116,7 +116,11 @@ def prepare_stream(spark: SparkSession, root: str, max_files_per_trigger: int |
     if not os.path.isdir(out):
         return spark.createDataFrame([], "training_job_id string, status string, reason string, total long, "
                                          "real long, fake long, other long, skipped long")
-    return spark.read.option("basePath", out).parquet(os.path.join(out, "batch=*", "statuses")).drop("batch")
+    rows = spark.read.option("basePath", out).parquet(os.path.join(out, "batch=*", "statuses"))
+    # A job queued again in a later batch is prepared again; report its latest preparation.
+    cols = [c for c in rows.columns if c not in ("training_job_id", "batch")]
+    latest = rows.groupBy("training_job_id").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
+    return latest.select("training_job_id", *[F.col(f"r.{c}").alias(c) for c in cols])
 
 
 def train_stream(spark: SparkSession, root: str) -> DataFrame:
