@@ -139,4 +139,7 @@ def train_stream(spark: SparkSession, root: str) -> DataFrame:
     _drain(start_train_stream(spark, requests, root, os.path.join(prep, "crops"), os.path.join(folder, "out"),
                               os.path.join(folder, "checkpoint"), size, mean, std, available_now=True))
     out = os.path.join(folder, "out")
-    return spark.read.option("basePath", out).parquet(os.path.join(out, "batch=*", "status")).drop("batch")
+    rows = spark.read.option("basePath", out).parquet(os.path.join(out, "batch=*", "status"))
+    cols = [c for c in rows.columns if c not in ("training_job_id", "batch")]
+    latest = rows.groupBy("training_job_id").agg(F.max_by(F.struct(*cols), F.col("batch")).alias("r"))
+    return latest.select("training_job_id", *[F.col(f"r.{c}").alias(c) for c in cols])
