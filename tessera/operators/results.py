@@ -410,3 +410,27 @@ def serving_coverage(tasks: DataFrame, outbox: DataFrame, results: DataFrame, ar
     return j.select("model_id", "n_tasks", _zero("n_requests"), _zero("n_results"), _zero("n_failed"),
                     F.coalesce(F.col("_registered"), F.lit(False)).alias("in_registry"),
                     F.coalesce(F.col("has_model_file"), F.lit(False)).alias("has_model_file"))
+
+
+def request_turnaround(requests: DataFrame, results: DataFrame) -> DataFrame:
+    """Per model: requests, requests answered, and mean and longest seconds
+    from a request to the first result for the same task, file and model
+    landing at or after it.
+
+    ``requests``: model_id, task_id, file, created_at. The first later result
+    is found with a window over (task, file, model) on the union of requests
+    and results (an as-of lookup), so no request is paired with every result.
+    """
+    req = requests.select("task_id", "file", "model_id", F.col("created_at").alias("_t"), F.lit(0).alias("_kind"))
+    res = results.select("task_id", F.col("filename").alias("file"), F.col("model_name").alias("model_id"),
+                         F.col("arrived_at").alias("_t"), F.lit(1).alias("_kind"))
+    events = req.unionByName(res).filter(F.col("_kind").eqNullSafe(0) | F.col("_t").isNotNull())
+    w = (Window.partitionBy("task_id", "file", "model_id").orderBy(F.col("_t").asc_nulls_last(), "_kind")
+         .rowsBetween(Window.currentRow, Window.unboundedFollowing))
+    nxt = F.min(F.when(F.col("_kind") == 1, F.col("_t"))).over(w)
+    asked = (events.withColumn("_answer", nxt).filter(F.col("_kind") == 0)
+             .withColumn("_answer", F.when(F.col("_t").isNotNull(), F.col("_answer"))))
+    secs = (F.unix_micros("_answer") - F.unix_micros("_t")) / F.lit(1_000_000.0)
+    return (asked.groupBy("model_id")
+            .agg(F.count(F.lit(1)).alias("n_requests"), F.count("_answer").alias("n_answered"),
+                 F.avg(secs).alias("avg_seconds"), F.max(secs).alias("max_seconds")))

@@ -455,3 +455,34 @@ SELECT t.model_id, t.n_tasks, coalesce(r.n_requests, 0) AS n_requests, coalesce(
 FROM t LEFT JOIN r USING (model_id) LEFT JOIN s USING (model_id)
 LEFT JOIN architectures a ON a.architecture = t.model_id
 """
+
+
+def request_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: how long inference requests waited for their first result."""
+    res = valid_results(read_table(spark, root, "result_messages"), dedupe=False)
+    req = decode_inference_requests(read_table(spark, root, "outbox")).filter(F.col("input_key").isNotNull()).select(
+        "model_id", "task_id", X.basename("input_key").alias("file"), "created_at")
+    return R.request_turnaround(req, res)
+
+
+REQUEST_TURNAROUND_SQL = f"""
+WITH {VALID_RESULTS_CTE},
+req AS (
+  SELECT outbox_id, model_id, task_id, created_at,
+         regexp_extract(json_extract_string(payload, '$.input_key'), '[^/]*$') AS file
+  FROM outbox
+  WHERE type = 'inference-request' AND json_valid(payload) AND json_type(payload) = 'OBJECT'
+    AND json_type(payload, '$.input_key') = 'VARCHAR'
+),
+ans AS (
+  SELECT r.model_id, r.created_at,
+         (SELECT min(v.arrived_at) FROM valid_records v
+          WHERE v.task_id = r.task_id AND v.filename = r.file AND v.model_name = r.model_id
+            AND v.arrived_at >= r.created_at) AS answered_at
+  FROM req r
+)
+SELECT model_id, count(*) AS n_requests, count(answered_at) AS n_answered,
+       avg((epoch_us(answered_at) - epoch_us(created_at)) / 1000000.0) AS avg_seconds,
+       max((epoch_us(answered_at) - epoch_us(created_at)) / 1000000.0) AS max_seconds
+FROM ans GROUP BY model_id
+"""
