@@ -185,7 +185,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     it is linked to directly or through others, ``n_links``, the number of other
     rows whose word n-gram sets have a Jaccard similarity of ``threshold`` or
     more with its own (exact copies included), and ``first``, whether the row
-    stands for its class.
+    stands for its class. ``text_hash`` (Spark's xxhash64 of the text) tells rows
+    that share an id apart.
 
     A text without words, or null, is linked to nothing and is its own class.
     Repeated rows are copies of each other; one of them is ``first``. Counting
@@ -196,7 +197,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     spark = docs.sparkSession
     ship_package(spark)
     checkpoint_dir(spark)
-    docs = docs.select("doc_id", "text")
+    docs = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     kind = docs.schema["doc_id"].dataType.simpleString()
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,10 +210,11 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
                 found = signatures(hashes, np.append(first[:-1][has], len(hashes)))
                 for i, v in zip(np.flatnonzero(has), found):
                     values[i] = v.tobytes()
-            yield pa.RecordBatch.from_arrays([texts.rows.column("doc_id"), pa.array(node, mask=~has),
-                                              pa.array(values, pa.binary())], names=["doc_id", "node", "signature"])
+            yield pa.RecordBatch.from_arrays([texts.rows.column("doc_id"), texts.rows.column("text_hash"),
+                                              pa.array(node, mask=~has), pa.array(values, pa.binary())],
+                                             names=["doc_id", "text_hash", "node", "signature"])
 
-    signed = (docs.mapInArrow(sign, f"doc_id {kind}, node long, signature binary")
+    signed = (docs.mapInArrow(sign, f"doc_id {kind}, text_hash long, node long, signature binary")
               .withColumn("_row", F.monotonically_increasing_id()).checkpoint())
     classes = (signed.where("node IS NOT NULL").groupBy("node")
                .agg(F.count("*").alias("weight"), F.min("doc_id").alias("rep"), F.first("signature").alias("signature"))
@@ -230,7 +232,7 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     sizes = groups.groupBy("root").agg(F.count("*").alias("_size"))
     members = _cells(groups.join(sizes, "root"), "root", "_size", "node").drop("root", "_size", "_alone")
     members = members.join(classes.select("node", "weight", F.col("rep").alias("doc_id")), "node")
-    verified = (members.join(docs, "doc_id").drop("doc_id").repartition("_cell").sortWithinPartitions("_cell")
+    verified = (members.join(docs.drop("text_hash"), "doc_id").drop("doc_id").repartition("_cell").sortWithinPartitions("_cell")
                 .mapInArrow(_verify(words, threshold), "node long, links long, root long").checkpoint())
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(verified.select("node", "root"))
@@ -246,9 +248,19 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce(F.col("_row") == F.col("_first"), F.col("node").isNull() | F.col("class_id").isNull())
-                    .alias("first")))
+                    .alias("first"), "text_hash"))
+
+
+def drop_near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
+    """One row of each near-duplicate class of ``docs``, with all its columns."""
+    groups = near_duplicate_groups(docs, words, threshold).where("first").select("doc_id", "text_hash")
+    keyed = docs.withColumns({"_id": F.col("doc_id"), "_hash": F.xxhash64("text")})
+    firsts = groups.select(F.col("doc_id").alias("_first_id"), F.col("text_hash").alias("_first_hash"))
+    kept = keyed.join(firsts, F.col("_id").eqNullSafe(F.col("_first_id")) & (F.col("_hash") == F.col("_first_hash")),
+                      "left_semi")
+    return kept.dropDuplicates(["_id", "_hash"]).select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, tables: str) -> DataFrame:
     """Near-duplicate class and number of links of every document."""
-    return near_duplicate_groups(read_table(spark, tables, "documents"))
+    return near_duplicate_groups(read_table(spark, tables, "documents")).drop("text_hash")

@@ -308,16 +308,36 @@ def find_personal_data(docs: DataFrame, text: str = "text", examples: str = EXAM
     return docs.mapInArrow(run, fields)
 
 
-def redact(text: str, spans: str) -> str:
-    """``text`` with each of ``spans`` replaced by its kind in brackets."""
+def redact(text: str, spans: list[tuple[int, int, int]]) -> str:
+    """``text`` with each of ``spans`` replaced by its kind in brackets; overlapping ones become one."""
     out, at = [], 0
-    for start, end, kind in sorted((int(s), int(e), k) for k, s, e in (x.split(":") for x in spans.split(",") if x)):
-        if end > at:
-            out += [text[at:max(start, at)], f"[{kind}]"]
-            at = end
+    for start, end, kind in sorted((s, e, k) for k, s, e in spans):
+        if start >= at:
+            out += [text[at:start], f"[{KINDS[kind]}]"]
+        at = max(at, end)
     return "".join([*out, text[at:]])
 
 
+def redact_personal_data(docs: DataFrame, text: str = "text", examples: str = EXAMPLES) -> DataFrame:
+    """``docs`` with all personal data and secrets in ``text`` replaced by their
+    kind, as in "[email]". A null text stays null."""
+    ship_package(docs.sparkSession)
+    model = ChainModel(examples)
+    place = docs.columns.index(text)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for texts in tx.chunks(batches, text):
+            values = texts.rows.column(text).to_pylist()
+            for i, spans in enumerate(find_spans(texts, model)[1]):
+                if spans:
+                    values[i] = redact(values[i], spans)
+            columns = texts.rows.columns
+            columns[place] = pa.array(values, pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names=texts.rows.schema.names)
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Personal data and secrets in every document."""
     return find_personal_data(read_table(spark, tables, "documents").select("doc_id", "text")).drop("text")
