@@ -11,6 +11,7 @@ among documents of equal length.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 
@@ -25,14 +26,23 @@ from tessera.sources.tables import read_table
 
 END_OF_DOCUMENT = 1
 #: Distinct words whose ids a Python worker remembers; beyond it the memory starts afresh.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 400_000
+
+#: ASCII letters are kind 1, ASCII punctuation kind 2. An apostrophe is neither: it can belong to the letters after it.
+KINDS = np.zeros(256, np.uint8)
+KINDS[[c for c in range(0x21, 0x7F) if c != 0x27 and not chr(c).isalnum()]] = 2
+KINDS[[c for c in range(0x41, 0x7B) if chr(c).isalpha()]] = 1
+
+LETTERS = re.compile("[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+")
 
 
 class WordTokenizer:
     """Token ids of whole texts, encoding each distinct word once.
 
-    Valid for tokenizers that never join characters across white space, as the
-    word-level BPE here; each text's ids then are those of its words in a row.
+    Valid for tokenizers that, like the word-level BPE here, ignore case and never
+    join characters across white space or letters with punctuation; each text's
+    ids then are those of its words in a row. Words of Latin letters alone skip
+    the tokenizer's normalisation, which leaves them as they are but for case.
     """
 
     def __init__(self, path: str):
@@ -40,14 +50,29 @@ class WordTokenizer:
 
         self.encoder = Tokenizer.from_file(path)
         self.encoder.encode_special_tokens = True
+        letters = [c for c in map(chr, range(0x100)) if LETTERS.fullmatch(c)]
+        self.bytes_of = {ord(c): self.encoder.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
         self._forget()
 
+    def _encode(self, words: list[str]) -> list[list[int]]:
+        model, found, rest = self.encoder.model, [], []
+        for i, word in enumerate(words):
+            if LETTERS.fullmatch(word):
+                found.append([t.id for t in model.tokenize(word.lower().translate(self.bytes_of))])
+            else:
+                found.append([])
+                rest.append(i)
+        if rest:
+            for i, e in zip(rest, self.encoder.encode_batch_fast([words[i] for i in rest], add_special_tokens=False)):
+                found[i] = e.ids
+        return found
+
     def _forget(self) -> None:
         self.known: dict[int, int] = {}
         self.ids, self.starts = np.zeros(1 << 20, np.uint32), np.zeros(1 << 20, np.int64)
 
     def _learn(self, hashes: list[int], words: list[str]) -> None:
-        encoded = [e.ids for e in self.encoder.encode_batch_fast(words, add_special_tokens=False)]
+        encoded = self._encode(words)
         flat = np.array([i for ids in encoded for i in ids], np.uint32)
         n, used = len(self.known), int(self.starts[len(self.known)])
         while used + len(flat) > len(self.ids):
@@ -60,7 +85,7 @@ class WordTokenizer:
 
     def __call__(self, texts: tx.Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text closed by END_OF_DOCUMENT, and each text's first (and the end)."""
-        found = tx.words(texts, ~tx.SPACE, fold=False)
+        found = tx.words(texts, ~tx.SPACE, kinds=KINDS)
         hashes, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(hashes) > REMEMBERED_WORDS:
             self._forget()

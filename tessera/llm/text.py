@@ -118,8 +118,9 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def words(texts: Texts, kept: np.ndarray = ALNUM, fold: bool = True) -> Words:
-    """Maximal runs of ``kept`` bytes within each text; ``fold`` ignores the case of ASCII and Latin-1 letters."""
+def words(texts: Texts, kept: np.ndarray = ALNUM, fold: bool = True, kinds: np.ndarray | None = None) -> Words:
+    """Maximal runs of ``kept`` bytes within each text; ``fold`` ignores the case of
+    ASCII and Latin-1 letters. Runs are also cut where bytes of kinds 1 and 2 meet."""
     n = len(texts.data)
     inside = np.zeros(n + 1, bool)
     inside[:n] = kept[texts.data]
@@ -131,6 +132,10 @@ def words(texts: Texts, kept: np.ndarray = ALNUM, fold: bool = True) -> Words:
     starts[borders] = inside[borders]
     after = borders[borders > 0]
     ends[after] |= inside[after - 1]
+    if kinds is not None:
+        kind = kinds[texts.data]
+        cut = np.flatnonzero(kind[1:] + kind[:-1] == 3) + 1
+        starts[cut] = ends[cut] = True
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
     hashes = SubstringHashes(lower(texts.data) if fold else texts.data)(starts, ends)
     return Words(starts, ends, hashes, np.searchsorted(starts, borders))
