@@ -105,4 +105,5 @@ def quality_selection(spark: SparkSession, tables: str) -> DataFrame:
     """Importance weight of every document, with texts labelled good as target, and the sample drawn."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     good = read_table(spark, tables, "labels").where("quality = 1").select("doc_id")
-    return importance(docs, docs.join(good, "doc_id"))
+    # Labels grow with the documents: always a sort-merge join, so that small and large corpora run alike.
+    return importance(docs, docs.join(good.hint("merge"), "doc_id"))
