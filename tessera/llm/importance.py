@@ -21,6 +21,8 @@ from tessera.sources.tables import read_table
 
 #: Buckets of hashed n-grams: the size of a model, whatever the corpus.
 BUCKETS = 1 << 16
+#: Buckets whose counts travel together.
+BLOCK = 1 << 8
 #: Bytes in an n-gram.
 WIDTH = 3
 
@@ -41,19 +43,35 @@ def _grams(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Counts of one task, as one row for each block of neighbouring buckets."""
     counts = np.zeros(BUCKETS, np.int64)
     for texts in tx.chunks(batches):
         counts += np.bincount(_grams(texts)[0], minlength=BUCKETS + 1)[:BUCKETS]
-    seen = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], names=["bucket", "n"])
+    yield _blocks(dict(enumerate(counts.reshape(-1, BLOCK))))
+
+
+def _add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the blocks that a task receives; it holds each block once."""
+    sums: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for block, counts in zip(*(c.to_pylist() for c in batch.columns)):
+            sums[block] = sums.get(block, 0) + np.frombuffer(counts, np.int64)
+    yield _blocks(sums)
+
+
+def _blocks(sums: dict[int, np.ndarray]) -> pa.RecordBatch:
+    seen = [b for b, counts in sums.items() if counts.any()]
+    return pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array([sums[b].tobytes() for b in seen], pa.binary())],
+                                      names=["block", "counts"])
 
 
 def gram_model(texts: DataFrame) -> np.ndarray:
     """Log-probability of each bucket over the column ``text``, smoothed by half a count."""
-    rows = texts.select("text").mapInArrow(_count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    kind = "block int, counts binary"
+    rows = texts.select("text").mapInArrow(_count, kind).repartition("block").mapInArrow(_add, kind)
     counts = np.full(BUCKETS, 0.5)
-    for r in rows.collect():  # at most BUCKETS rows
-        counts[r["bucket"]] += r["n"]
+    for r in rows.collect():  # at most BUCKETS / BLOCK rows
+        counts[r["block"] * BLOCK:(r["block"] + 1) * BLOCK] += np.frombuffer(r["counts"], np.int64)
     return np.log(counts / counts.sum())
 
 
