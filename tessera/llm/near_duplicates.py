@@ -189,7 +189,8 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     that share an id apart.
 
     A text without words, or null, is linked to nothing and is its own class.
-    Repeated rows are copies of each other; one of them is ``first``. Counting
+    Repeated rows are copies of each other; one of them is ``first``. A text found
+    only in rows without an id is compared for equality alone. Counting
     the links of a group takes work in proportion to its pairs of different
     n-gram sets, spread over tasks; no pair is ever a row. Sets are told apart
     by a 64-bit digest.
@@ -240,11 +241,12 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     named = (classes.select("node", "weight", "rep").join(roots, "node", "left").join(links, "node", "left")
              .withColumn("root", F.coalesce("root", "node")))
     ids = named.groupBy("root").agg(F.min("rep").alias("class_id"))
-    named = named.join(ids, "root").select("node", "class_id", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+    named = named.join(ids, "root").select("node", "root", "class_id", (F.col("weight") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     result = signed.drop("signature").join(named, "node", "left")
-    firsts = (result.where("doc_id = class_id AND node IS NOT NULL").groupBy("class_id")
+    # Classes of texts that share an id can share a class_id, but not a root.
+    firsts = (result.where("doc_id = class_id AND node IS NOT NULL").groupBy("root")
               .agg(F.min("_row").alias("_first")))
-    return (result.join(firsts, "class_id", "left")
+    return (result.join(firsts, "root", "left")
             .select("doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
                     F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
                     F.coalesce(F.col("_row") == F.col("_first"), F.col("node").isNull() | F.col("class_id").isNull())
