@@ -132,7 +132,7 @@ def verdict(logits: Column | str) -> Column:
     """``{label, logits, probabilities}`` for a two-class logit array."""
     a = col_or(logits)
     p = softmax(a)
-    label = F.when(F.element_at(p, 2) > F.element_at(p, 1), F.lit("FAKE")).otherwise(F.lit("REAL"))
+    label = F.when(F.try_element_at(p, F.lit(2)) > F.try_element_at(p, F.lit(1)), F.lit("FAKE")).otherwise(F.lit("REAL"))
     return F.struct(label.alias("label"), a.alias("logits"), p.alias("probabilities"))
 
 
@@ -158,13 +158,16 @@ def memory_error(error_msg: Column | str) -> Column:
 
 def clamp_box(x1: Column, y1: Column, x2: Column, y2: Column, height: Column, width: Column) -> Column:
     """Integer crop rectangle of a raw box: truncate toward zero, floor at 0,
-    clip the far edges (exclusive) to the image."""
+    clip the far edges (exclusive) to the image. A NaN coordinate gives an empty one."""
     def t(c: Column) -> Column:
-        return F.greatest(F.lit(0), F.when(c.isNull(), None).otherwise(c.cast("long")).cast("int"))
+        # Clamped as a double, so that no coordinate is out of the integer range.
+        c = c.cast("double")
+        return F.when(F.isnan(c), 0).otherwise(F.least(F.greatest(c, F.lit(0.0)), F.lit(2.0**31 - 1)).cast("int"))
+    unknown = F.isnan(x1.cast("double")) | F.isnan(y1.cast("double"))
     left = t(x1)
     top = t(y1)
-    right = F.least(t(x2), width)
-    bottom = F.least(t(y2), height)
+    right = F.when(unknown, 0).otherwise(F.least(t(x2), width))
+    bottom = F.when(unknown, 0).otherwise(F.least(t(y2), height))
     return F.struct(left.alias("left"), top.alias("top"), right.alias("right"), bottom.alias("bottom"))
 
 
@@ -214,11 +217,19 @@ def utc_day(ts: Column | str) -> Column:
 
 def is_json_object(text: Column | str) -> Column:
     """True when the text is a JSON object (the bare NaN token counts as a number)."""
+    return parse_json_object(text, "map<string,string>").isNotNull()
+
+
+def parse_json_object(text: Column | str, kind: str) -> Column:
+    """The text as ``kind`` when all of it is one JSON object, else null.
+
+    The parser stops after the first value it reads; as the only element of an
+    array, an object followed by anything else is malformed."""
     t = col_or(text)
-    strict = F.try_parse_json(t)
-    lenient = F.from_json(t, "map<string,string>", {"allowNonNumericNumbers": "true"}).isNotNull()
-    return F.coalesce(F.when(strict.isNotNull(), F.schema_of_variant(strict).startswith("OBJECT"))
-                      .otherwise(lenient), F.lit(False))
+    items = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<{kind}>",
+                        {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
+    return F.when((F.size(items) == 1) & t.rlike(r"\}\s*$"),
+                  items[0])
 
 
 # Message kinds and the schema each decodes with.

@@ -49,43 +49,30 @@ def sniff_format(data: bytes | None) -> str | None:
 
 
 def _unfilter(raw: np.ndarray, height: int, rowbytes: int, bpp: int) -> np.ndarray:
-    """Undo PNG per-row filters; ``raw`` holds height * (1 + rowbytes) bytes."""
+    """Undo PNG per-row filters; ``raw`` holds height * (1 + rowbytes) bytes.
+
+    A pixel needs its left, upper and upper-left neighbours, so all pixels of one
+    diagonal are computed together, whatever filters their rows use."""
     rows = raw.reshape(height, rowbytes + 1)
-    filters = rows[:, 0]
-    if (filters > 4).any():
+    kinds = rows[:, 0]
+    if (kinds > 4).any():
         raise ValueError("bad filter type")
-    data = rows[:, 1:].astype(np.int32)
-    out = np.zeros((height, rowbytes), dtype=np.int32)
-    prev = np.zeros(rowbytes, dtype=np.int32)
-    for y in range(height):
-        f = filters[y]
-        line = data[y]
-        if f == 0:
-            cur = line
-        elif f == 1:
-            cur = line.copy()
-            for x in range(bpp, rowbytes):
-                cur[x] = (cur[x] + cur[x - bpp]) & 0xFF
-        elif f == 2:
-            cur = (line + prev) & 0xFF
-        elif f == 3:
-            cur = line.copy()
-            for x in range(rowbytes):
-                left = cur[x - bpp] if x >= bpp else 0
-                cur[x] = (cur[x] + ((left + prev[x]) >> 1)) & 0xFF
-        else:
-            cur = line.copy()
-            for x in range(rowbytes):
-                a = cur[x - bpp] if x >= bpp else 0
-                b = prev[x]
-                c = prev[x - bpp] if x >= bpp else 0
-                p = a + b - c
-                pa, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa <= pb and pa <= pc) else (b if pb <= pc else c)
-                cur[x] = (cur[x] + pred) & 0xFF
-        out[y] = cur
-        prev = cur
-    return out.astype(np.uint8)
+    if not kinds.any():
+        return rows[:, 1:].copy()
+    width = -(-rowbytes // bpp)
+    data = np.zeros((height, width * bpp), np.int16)
+    data[:, :rowbytes] = rows[:, 1:]
+    data = data.reshape(height, width, bpp)
+    out = np.zeros((height + 1, width + 1, bpp), np.int16)  # a border of zeros above and to the left
+    for diagonal in range(height + width - 1):
+        y = np.arange(max(0, diagonal - width + 1), min(height, diagonal + 1))
+        x = diagonal - y
+        left, up, corner = out[y + 1, x], out[y, x + 1], out[y, x]
+        to_left, to_up, to_corner = abs(up - corner), abs(left - corner), abs(left + up - 2 * corner)
+        paeth = np.where((to_left <= to_up) & (to_left <= to_corner), left, np.where(to_up <= to_corner, up, corner))
+        guess = np.choose(kinds[y][:, None], [0, left, up, (left + up) >> 1, paeth])
+        out[y + 1, x + 1] = (data[y, x] + guess) & 0xFF
+    return out[1:, 1:].reshape(height, width * bpp)[:, :rowbytes].astype(np.uint8)
 
 
 def _samples(rows: np.ndarray, width: int, channels: int, depth: int) -> np.ndarray:

@@ -65,8 +65,8 @@ def result_envelopes(scored: DataFrame) -> DataFrame:
     ``scored`` carries task_id, model_name, filename, num_image, logits,
     error (first failure reason or null) and produced_epoch.
     """
-    l0 = F.element_at("logits", 1)
-    l1 = F.element_at("logits", 2)
+    l0 = F.try_element_at("logits", F.lit(1))
+    l1 = F.try_element_at("logits", F.lit(2))
     finite = F.coalesce((F.size("logits") == 2) & X.is_finite(l0) & X.is_finite(l1), F.lit(False))
     error = F.coalesce(F.col("error"), F.when(~finite, F.lit("model output is not two finite logits")))
     verdict = X.verdict("logits")

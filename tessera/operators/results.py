@@ -238,8 +238,8 @@ def duplicate_deliveries(valid_records: DataFrame) -> DataFrame:
 def verdict_consistency(results: DataFrame) -> DataFrame:
     """Recompute each successful result's verdict from its logits."""
     r = results.filter(F.col("status") == "SUCCESS")
-    l0 = F.element_at(F.col("logits"), 1)
-    l1 = F.element_at(F.col("logits"), 2)
+    l0 = F.try_element_at(F.col("logits"), F.lit(1))
+    l1 = F.try_element_at(F.col("logits"), F.lit(2))
     finite = F.coalesce((F.size("logits") == 2) & X.is_finite(l0) & X.is_finite(l1), F.lit(False))
     p_fake = X.two_class_p_fake(l0, l1)
     expected = X.verdict_label(F.lit(1.0) - p_fake, p_fake)
@@ -424,7 +424,9 @@ def request_turnaround(requests: DataFrame, results: DataFrame) -> DataFrame:
     req = requests.select("task_id", "file", "model_id", F.col("created_at").alias("_t"), F.lit(0).alias("_kind"))
     res = results.select("task_id", F.col("filename").alias("file"), F.col("model_name").alias("model_id"),
                          F.col("arrived_at").alias("_t"), F.lit(1).alias("_kind"))
-    events = req.unionByName(res).filter(F.col("_kind").eqNullSafe(0) | F.col("_t").isNotNull())
+    # A result that lacks part of the key answers no request; left in, such results would share one window.
+    res = res.dropna(subset=["task_id", "file", "model_id", "_t"])
+    events = req.unionByName(res)
     w = (Window.partitionBy("task_id", "file", "model_id").orderBy(F.col("_t").asc_nulls_last(), "_kind")
          .rowsBetween(Window.currentRow, Window.unboundedFollowing))
     nxt = F.min(F.when(F.col("_kind") == 1, F.col("_t"))).over(w)

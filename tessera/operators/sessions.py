@@ -102,16 +102,31 @@ def session_totals(events: DataFrame, key: str | Sequence[str], ts: str, gap_sec
     """
     keys = [key] if isinstance(key, str) else list(key)
     counts = counts or {}
-    gap_us = int(gap_seconds) * 1_000_000
+    return sessions_of_buckets(bucket_totals(events, keys, ts, gap_seconds, counts, bucket_seconds), keys, gap_seconds,
+                               list(counts))
+
+
+def bucket_totals(events: DataFrame, keys: list[str], ts: str, gap_seconds: int, counts: dict[str, Column],
+                  bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """Events per key and time bucket, with the bucket's first and last time."""
     bucket_us = min(int(bucket_seconds), int(gap_seconds)) * 1_000_000
     base = (events.filter(F.col(ts).isNotNull())
             .withColumn("_t", F.unix_micros(F.col(ts)))
             .withColumn("_b", F.floor(F.col("_t") / F.lit(bucket_us)).cast("long")))
-    summary = (base.groupBy(*keys, "_b")
-               .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first_t"), F.max("_t").alias("_last_t"),
-                    *[F.count_if(cond).alias(name) for name, cond in counts.items()]))
+    return (base.groupBy(*keys, "_b")
+            .agg(F.count(F.lit(1)).alias("_n"), F.min("_t").alias("_first_t"), F.max("_t").alias("_last_t"),
+                 *[F.count_if(cond).alias(name) for name, cond in counts.items()]))
+
+
+def sessions_of_buckets(buckets: DataFrame, keys: list[str], gap_seconds: int, counts: list[str]) -> DataFrame:
+    """Sessions from bucket totals; a key and bucket may have several rows, as
+    when totals of separate batches are put together."""
+    summary = (buckets.groupBy(*keys, "_b")
+               .agg(F.sum("_n").alias("_n"), F.min("_first_t").alias("_first_t"), F.max("_last_t").alias("_last_t"),
+                    *[F.sum(name).alias(name) for name in counts]))
     by_key = Window.partitionBy(*_cols(keys)).orderBy("_b")
     upto = by_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    gap_us = int(gap_seconds) * 1_000_000
     opens = F.coalesce((F.col("_first_t") - F.lag("_last_t").over(by_key)) > F.lit(gap_us), F.lit(True))
     summary = summary.withColumn("_opens", opens)
     summary = summary.withColumn("session", F.sum(F.col("_opens").cast("long")).over(upto).cast("int"))

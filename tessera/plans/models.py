@@ -16,7 +16,6 @@ from tessera.sources.images import DEFAULT_MEAN, DEFAULT_STD, image_features
 from tessera.session import spread
 from tessera.sources.tables import read_table
 
-ARROW_BATCH_ROWS = "64"
 DEFAULT_INPUT_SIZE = 256
 
 
@@ -52,7 +51,6 @@ def trained_models(spark: SparkSession, root: str) -> DataFrame:
     from functools import reduce
 
     from tessera.operators.batches import architecture, registered_architectures
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_BATCH_ROWS)
     size, mean, std = preprocessing_config(spark, root)
     names = registered_architectures()
     jobs = read_table(spark, root, "training_jobs").filter(F.col("architecture").isin(*names))
@@ -71,17 +69,17 @@ def train_classifiers(spark: SparkSession, root: str) -> DataFrame:
         "training_job_id", "epoch", "n_samples", "loss", "accuracy")
 
 
-def served_models(spark: SparkSession, root: str, min_samples: int = 40) -> dict[str, bytes]:
+def served_models(spark: SparkSession, root: str) -> dict[str, bytes]:
     """Weights served per model name: for each trainable architecture, the
-    job model with the best last-epoch accuracy among jobs with at least
-    ``min_samples`` samples (any job when none has that many)."""
+    job model with the best last-epoch accuracy, drawn towards one half as if
+    two more samples had been seen, one right and one wrong: a perfect score on
+    a handful of images counts for little."""
     h = trained_models(spark, root).filter(F.col("weights").isNotNull() & F.col("error").isNull())
     h = h.join(read_table(spark, root, "training_jobs").select("training_job_id", "architecture"),
                "training_job_id", "inner")
-    ranked = h.withColumn("_big", F.col("n_samples") >= min_samples)
-    best = (ranked.groupBy("architecture")
-            .agg(F.max_by(F.col("weights"), F.struct("_big", F.coalesce("accuracy", F.lit(-1.0)),
-                                                     F.col("training_job_id"))).alias("weights")))
+    merit = (F.coalesce("accuracy", F.lit(0.0)) * F.col("n_samples") + 1) / (F.col("n_samples") + 2)
+    best = (h.groupBy("architecture")
+            .agg(F.max_by(F.col("weights"), F.struct(merit, F.col("training_job_id"))).alias("weights")))
     return {r["architecture"]: bytes(r["weights"]) for r in best.collect()}
 
 
@@ -121,7 +119,6 @@ def pooled_statistics_spec(models: dict[str, bytes], objects: DataFrame, size: i
 def score_requests(spark: SparkSession, root: str) -> DataFrame:
     """One result envelope per inference request: fetch, decode, resize,
     normalise, score with the named model."""
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ARROW_BATCH_ROWS)
     size, mean, std = preprocessing_config(spark, root)
     spec = pooled_statistics_spec(served_models(spark, root), read_table(spark, root, "input_objects"),
                                   size, mean, std)

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 from tessera.plans import jobs as job_plans
 from tessera.plans import results as results_plans
 from tessera.session import checkpoint_dir
+from tessera.sources import storage
 from tessera.sources.tables import read_table
 from tessera.streaming import fan_in, job_table, relay
 from tessera.streaming.sources import read_table_stream
 
-STREAM_TIMEOUT_SECONDS = 1800
-
 
 def run_folder(spark: SparkSession, name: str) -> str:
     """A new folder for one run's sink and checkpoint."""
@@ -29,10 +28,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def _drain(query) -> None:
-    query.awaitTermination(STREAM_TIMEOUT_SECONDS)
-    if query.isActive:
-        query.stop()
-        raise TimeoutError(f"stream {query.name} did not drain in {STREAM_TIMEOUT_SECONDS} s")
+    query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
 
@@ -90,7 +86,6 @@ def infer_stream(spark: SparkSession, root: str, max_files_per_trigger: int | No
     """Inference requests scored as a stream: one result message per request."""
     from tessera.plans.models import preprocessing_config, served_models
     from tessera.streaming.consumers import start_infer_stream
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
     folder = run_folder(spark, "infer")
     size, mean, std = preprocessing_config(spark, root)
     models = served_models(spark, root)
@@ -107,13 +102,12 @@ def infer_stream(spark: SparkSession, root: str, max_files_per_trigger: int | No
 def prepare_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Preprocess requests consumed as a stream: the status of every prepared job."""
     from tessera.streaming.consumers import start_prepare_stream
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
     folder = run_folder(spark, "prepare")
     stream = read_table_stream(spark, root, "outbox", max_files_per_trigger)
     _drain(start_prepare_stream(spark, stream, root, os.path.join(folder, "out"),
                                 os.path.join(folder, "checkpoint"), available_now=True))
     out = os.path.join(folder, "out")
-    if not os.path.isdir(out):
+    if not storage.exists(spark, out):
         return spark.createDataFrame([], "training_job_id string, status string, reason string, total long, "
                                          "real long, fake long, other long, skipped long")
     rows = spark.read.option("basePath", out).parquet(os.path.join(out, "batch=*", "statuses"))
@@ -129,7 +123,6 @@ def train_stream(spark: SparkSession, root: str) -> DataFrame:
     from tessera.plans.models import preprocessing_config
     from tessera.plans.pipelines import run_preparation
     from tessera.streaming.consumers import start_train_stream
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "64")
     folder = run_folder(spark, "train")
     prep = os.path.join(folder, "prepared")
     run_preparation(spark, root, prep, "2026-05-01T00:00:00Z")

@@ -24,9 +24,12 @@ from tessera.session import ship_package, spread
 
 LABEL_FILE = "labels.json"
 
-# Largest total uncompressed size accepted per archive.
+# Largest total uncompressed size of an archive whose members are listed.
 DEFAULT_MAX_EXPANDED_BYTES = 1 << 31
 
+# Member bytes held before they are passed on.
+FLUSH_BYTES = 16 << 20
+
 MEMBER_ROW = T.StructType([
     T.StructField("object_key", T.StringType()),
     T.StructField("member_index", T.IntegerType()),
@@ -63,9 +66,10 @@ def image_member(path: str) -> bool:
     return path.rsplit("/", 1)[-1].endswith(X.IMAGE_SUFFIXES)
 
 
-def _expand_batches(want_content: Callable[[str], bool] | None, max_bytes: int, include_directories: bool):
+def _expand_batches(want_content: Callable[[str], bool] | None, max_bytes: int | None, include_directories: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            held = 0
             cols = {f: [] for f in _MEMBER_ARROW.names}
 
             def emit(key, idx, path, size, content, error):
@@ -82,7 +86,7 @@ def _expand_batches(want_content: Callable[[str], bool] | None, max_bytes: int,
                     emit(key, None, None, None, None, "not a readable zip archive")
                     continue
                 infos = zf.infolist()
-                if sum(i.file_size for i in infos) > max_bytes:
+                if max_bytes is not None and sum(i.file_size for i in infos) > max_bytes:
                     emit(key, None, None, None, None, "expanded size over limit")
                     continue
                 for idx, info in enumerate(infos):
@@ -95,15 +99,23 @@ def _expand_batches(want_content: Callable[[str], bool] | None, max_bytes: int,
                         except Exception:
                             data = None
                     emit(key, idx, info.filename, info.file_size, data, None)
+                    held += len(data or b"")
+                    if held > FLUSH_BYTES:
+                        yield pa.RecordBatch.from_pydict(cols, schema=_MEMBER_ARROW)
+                        held = 0
+                        for values in cols.values():
+                            values.clear()
                 if len(cols["object_key"]) >= 256:
                     yield pa.RecordBatch.from_pydict(cols, schema=_MEMBER_ARROW)
-                    cols = {f: [] for f in _MEMBER_ARROW.names}
+                    held = 0
+                    for values in cols.values():
+                        values.clear()
             yield pa.RecordBatch.from_pydict(cols, schema=_MEMBER_ARROW)
     return run
 
 
 def expand_archives(archives: DataFrame, want_content: Callable[[str], bool] | None = None,
-                    max_expanded_bytes: int = DEFAULT_MAX_EXPANDED_BYTES,
+                    max_expanded_bytes: int | None = None,
                     include_directories: bool = False) -> DataFrame:
     """One row per member plus one error row per unreadable archive
     (``member_index`` null, ``error`` set). Directory entries (names ending
@@ -116,16 +128,18 @@ def expand_archives(archives: DataFrame, want_content: Callable[[str], bool] | N
     return src.mapInArrow(_expand_batches(want_content, max_expanded_bytes, include_directories), MEMBER_ROW)
 
 
-def archive_members(archives: DataFrame, **kw) -> DataFrame:
+def archive_members(archives: DataFrame, max_expanded_bytes: int | None = DEFAULT_MAX_EXPANDED_BYTES,
+                    **kw) -> DataFrame:
     """Members of readable archives: key, job, central-directory index, path, size."""
-    m = expand_archives(archives, **kw).filter(F.col("error").isNull())
+    m = expand_archives(archives, max_expanded_bytes=max_expanded_bytes, **kw).filter(F.col("error").isNull())
     return m.select("object_key", X.job_of_key("object_key").alias("training_job_id"), "member_index", "path",
                     "size")
 
 
-def archive_rejects(archives: DataFrame, **kw) -> DataFrame:
-    """Archives that cannot be expanded, with the reason."""
-    return expand_archives(archives, **kw).filter(F.col("error").isNotNull()).select(
+def archive_rejects(archives: DataFrame, max_expanded_bytes: int | None = DEFAULT_MAX_EXPANDED_BYTES,
+                    **kw) -> DataFrame:
+    """Archives that cannot be listed, with the reason."""
+    return expand_archives(archives, max_expanded_bytes=max_expanded_bytes, **kw).filter(F.col("error").isNotNull()).select(
         "object_key", F.col("error").alias("reason"))
 
 
@@ -208,7 +222,7 @@ _ITEM_ARROW = pa.schema([("object_key", pa.string()), ("state", pa.string()), ("
 ARCHIVE_OK = "ok"
 
 
-def _item_batches(features: tuple | None, max_bytes: int, decode: bool = True):
+def _item_batches(features: tuple | None, decode: bool = True):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from tessera.functions import png
         from tessera.sources.images import pooled_features
@@ -225,9 +239,6 @@ def _item_batches(features: tuple | None, max_bytes: int, decode: bool = True):
                     emit(key, "not a readable zip archive")
                     continue
                 infos = zf.infolist()
-                if sum(i.file_size for i in infos) > max_bytes:
-                    emit(key, "expanded size over limit")
-                    continue
                 try:
                     doc = json.loads(zf.read(LABEL_FILE))
                 except KeyError:
@@ -261,7 +272,7 @@ def _item_batches(features: tuple | None, max_bytes: int, decode: bool = True):
 
 
 def archive_items(archives: DataFrame, features: tuple | None = None,
-                  max_expanded_bytes: int = DEFAULT_MAX_EXPANDED_BYTES, decode: bool = True) -> DataFrame:
+                  decode: bool = True) -> DataFrame:
     """One pass per archive: its state, and one row per labelled image member.
 
     The root label file is parsed and each image member whose base name it
@@ -273,7 +284,7 @@ def archive_items(archives: DataFrame, features: tuple | None = None,
     """
     ship_package(archives.sparkSession)
     src = spread(archives.select("object_key", "content"))
-    return src.mapInArrow(_item_batches(features, max_expanded_bytes, decode), ITEM_ROW)
+    return src.mapInArrow(_item_batches(features, decode), ITEM_ROW)
 
 
 ENTRY_ROW = T.StructType([

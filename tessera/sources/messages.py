@@ -1,7 +1,8 @@
 """Decode the landed inference-result topic.
 
 A landed record is usable when its value is a JSON object whose ``task_id`` is
-a JSON string. The bare token ``NaN`` is accepted as a number. Repeats of a
+a JSON string. The bare token ``NaN`` is accepted as a number; text after the
+object and single quotes are not. Repeats of a
 landed record (same topic, partition and offset) are copies and are kept once;
 the same content under another offset is a separate delivery.
 """
@@ -11,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions import expressions as X
 from tessera.schemas import RESULT_PAYLOAD_DDL
 
 LANDED_KEY = ["topic", "partition", "offset"]
@@ -21,8 +23,7 @@ ARRIVAL_ORDER = ["arrived_at", "partition", "offset"]
 
 def decode_results(raw: DataFrame) -> DataFrame:
     """Parse each landed record and add ``is_valid`` plus the decoded fields."""
-    parsed = F.from_json(F.col("value"), RESULT_PAYLOAD_DDL, {"allowNonNumericNumbers": "true"})
-    decoded = raw.withColumn("_j", parsed)
+    decoded = raw.withColumn("_j", X.parse_json_object("value", f"struct<{RESULT_PAYLOAD_DDL}>"))
     is_valid = F.coalesce(F.schema_of_variant(F.col("_j.task_id")) == F.lit("STRING"), F.lit(False))
     return decoded.select(
         *raw.columns,

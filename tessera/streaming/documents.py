@@ -22,29 +22,16 @@ from pyspark.sql import functions as F
 
 from tessera.functions import expressions as X
 from tessera.operators import results as R
-from tessera.sources.messages import LANDED_KEY, valid_results
-
-
-def _landed(spark: SparkSession, landing: str) -> DataFrame | None:
-    if not os.path.isdir(landing) or not any(n.startswith("batch=") for n in os.listdir(landing)):
-        return None
-    return spark.read.parquet(landing)
+from tessera.sources.messages import valid_results
+from tessera.streaming.landing import take_over
 
 
 def _process(spark: SparkSession, tasks: DataFrame, out: str):
     landing = os.path.join(out, "landed")
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        fresh = valid_results(batch).withColumn("arrival_day", X.utc_day("arrived_at"))
-        previous = _landed(spark, landing)
-        if previous is not None:
-            previous = previous.filter(F.col("batch") != batch_id)
-            fresh = fresh.join(previous.select(*LANDED_KEY), LANDED_KEY, "left_anti")
-        path = os.path.join(landing, f"batch={batch_id}")
-        fresh.write.mode("overwrite").partitionBy("arrival_day").parquet(path)
-
-        landed = _landed(spark, landing).drop("batch", "arrival_day")
-        touched = spark.read.parquet(path).select("task_id").distinct()
+        touched = take_over(valid_results(batch), landing, batch_id).select("task_id").distinct()
+        landed = spark.read.parquet(landing).drop("batch", "arrival_day")
         history = landed.join(touched, "task_id", "left_semi")
         state = R.collect_results(tasks, history)
         state.write.mode("overwrite").parquet(os.path.join(out, "status", f"batch={batch_id}"))

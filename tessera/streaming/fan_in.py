@@ -1,180 +1,91 @@
-"""The result fan-in as a stateful stream.
-
-Per task the state holds only session summaries (first and last arrival,
-results, failures) and counters for sessions that can no longer change, never
-the results themselves, so a task with millions of results keeps a few rows of
-state. A result joins the session whose span it falls within the idle gap of,
-merging sessions it bridges; sessions are therefore the same whatever order
-results arrive in, and the output does not depend on micro-batch boundaries.
-
-Landed copies are dropped on (topic, partition, offset) within the watermark.
-The watermark on arrival time also closes sessions: once it passes a
-session's last arrival plus the idle gap, nothing can extend it, and it is
-folded into the counters. Records landing further behind the newest arrival
-than the watermark delay are late and are dropped, as in any stateful
-stream; ``streaming.documents`` keeps exact answers without that limit. An event-time timeout fires at that point for
-tasks that receive nothing more.
+"""The result fan-in as a stream.
+
+Each micro-batch adds its results to a summary with one row per task and hour
+(count, failures, first and last arrival). Sessions follow from the summary, so
+they are the same whatever order results arrive in and however they are cut
+into batches; a result may be any time late. A task with millions of results
+costs a row per hour, and no task's results meet in one group.
 """
 
 from __future__ import annotations
 
-import os
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tessera.functions import expressions as X
-from tessera.session import ship_package
+from tessera.operators.sessions import bucket_totals, sessions_of_buckets
 from tessera.sources.messages import decode_results
-
-GAP_US = X.RESULT_STATE_TTL_SECONDS * 1_000_000
-
-OUTPUT = T.StructType([
-    T.StructField("task_id", T.StringType()),
-    T.StructField("status", T.StringType()),
-    T.StructField("n_results", T.LongType()),
-    T.StructField("n_failed", T.LongType()),
-    T.StructField("completed_sessions", T.LongType()),
-    T.StructField("last_arrived_us", T.LongType()),
-    T.StructField("num_image", T.IntegerType()),
-    T.StructField("changed", T.BooleanType()),
-])
-
-STATE = T.StructType([
-    T.StructField("num_image", T.IntegerType()),
-    T.StructField("closed_completed", T.LongType()),
-    T.StructField("firsts", T.ArrayType(T.LongType())),
-    T.StructField("lasts", T.ArrayType(T.LongType())),
-    T.StructField("counts", T.ArrayType(T.LongType())),
-    T.StructField("fails", T.ArrayType(T.LongType())),
-    T.StructField("last_status", T.StringType()),
-])
-
-
-def _intervals(times: np.ndarray, failed: np.ndarray) -> list[list[int]]:
-    """Arrivals of one batch as sessions [first, last, n, failed]: sorted, cut
-    where consecutive arrivals are more than the gap apart."""
-    order = np.argsort(times, kind="stable")
-    t = times[order]
-    f = failed[order]
-    starts = np.concatenate([[0], np.nonzero(np.diff(t) > GAP_US)[0] + 1])
-    ends = np.concatenate([starts[1:], [len(t)]])
-    counts = ends - starts
-    fails = np.add.reduceat(f, starts)
-    return [[int(t[a]), int(t[b - 1]), int(n), int(k)] for a, b, n, k in zip(starts, ends, counts, fails)]
-
-
-def _merge(sessions: list[list[int]]) -> list[list[int]]:
-    """Merge sessions whose spans come within the gap of each other."""
-    out: list[list[int]] = []
-    for s in sorted(sessions):
-        if out and s[0] - out[-1][1] <= GAP_US:
-            last = out[-1]
-            out[-1] = [last[0], max(last[1], s[1]), last[2] + s[2], last[3] + s[3]]
-        else:
-            out.append(list(s))
-    return out
-
-
-def _fan_in(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (task_id,) = key
-    if state.exists:
-        num_image, closed, firsts, lasts, counts, fails, last_status = state.get
-        sessions = [list(s) for s in zip(firsts, lasts, counts, fails)]
-    else:
-        num_image, closed, sessions, last_status = None, 0, [], None
-    for pdf in batches:
-        if not len(pdf):
-            continue
-        if num_image is None:
-            num_image = int(pdf["num_image"].iloc[0])
-        new = _intervals(pdf["_t"].to_numpy(dtype=np.int64), pdf["_failed"].to_numpy(dtype=np.int64))
-        sessions = _merge(sessions + new)
-    if num_image is None:
-        return
-    need = num_image
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    # Sessions the watermark has passed by more than the gap are final.
-    final = [s for s in sessions[:-1] if s[1] + GAP_US < watermark_us]
-    closed += sum(1 for s in final if s[2] >= need)
-    sessions = [s for s in sessions if s not in final]
-    if not sessions:
-        return
-    last = sessions[-1]
-    completed = closed + sum(1 for s in sessions if s[2] >= need)
-    status = "COMPLETED" if last[2] >= need else "RUNNING"
-    state.update((num_image, closed, [s[0] for s in sessions], [s[1] for s in sessions],
-                  [s[2] for s in sessions], [s[3] for s in sessions], status))
-    if not state.hasTimedOut:
-        # Fires once the watermark passes the last arrival plus the idle gap.
-        state.setTimeoutTimestamp(max(last[1] // 1000 + GAP_US // 1000 + 1, state.getCurrentWatermarkMs() + 1))
-    yield pd.DataFrame([{
-        "task_id": task_id,
-        "status": status,
-        "n_results": last[2], "n_failed": last[3], "completed_sessions": completed,
-        "last_arrived_us": last[1], "num_image": num_image, "changed": status != last_status,
-    }])
-
-
-def fan_in_updates(results_stream: DataFrame, tasks: DataFrame, watermark: str = "3 days") -> DataFrame:
-    """Per micro-batch, the current state row of every task that changed.
-
-    ``results_stream`` is the landed result topic (offset, partition,
-    arrived_at, topic, value); ``tasks`` is the static task table.
-    """
-    ship_package(results_stream.sparkSession)
-    decoded = decode_results(results_stream)
-    valid = (decoded.filter(F.col("is_valid"))
-             .select("topic", "partition", "offset", "arrived_at", "task_id", "status")
-             .withWatermark("arrived_at", watermark)
-             .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
-    known = valid.join(tasks.select("task_id", "num_image"), "task_id", "inner")
-    rows = known.select("task_id", "num_image", F.unix_micros("arrived_at").alias("_t"),
-                        (F.col("status") == "FAILED").cast("int").alias("_failed"), "arrived_at")
-    return rows.groupBy("task_id").applyInPandasWithState(
-        _fan_in, OUTPUT, STATE, "update", GroupStateTimeout.EventTimeTimeout)
-
-
-def _sink(target: str):
-    """Task rows of each batch under ``target``, and the status changes of the
-    batch (a task's status differing from the last one it emitted) under
-    ``target``_changes, both named by batch id."""
+from tessera.streaming.landing import earlier_batches, take_over
+
+
+def task_states(hours: DataFrame, tasks: DataFrame) -> DataFrame:
+    """Each known task's last session and number of completed ones."""
+    sessions = (sessions_of_buckets(hours, ["task_id"], X.RESULT_STATE_TTL_SECONDS, ["n_failed"])
+                .join(tasks.select("task_id", "num_image"), "task_id"))
+    done = F.col("n_results") >= F.col("num_image")
+    last = F.max_by(F.struct(F.when(done, "COMPLETED").otherwise("RUNNING").alias("status"), "n_results", "n_failed",
+                             "first_arrived_at", "last_arrived_at"), F.col("session"))
+    return (sessions.groupBy("task_id").agg(last.alias("s"), F.count_if(done).alias("completed_sessions"))
+            .select("task_id", "s.*", "completed_sessions"))
+
+
+def _changes(now: DataFrame, before: DataFrame) -> DataFrame:
+    """Status changes since the previous batches. A session that starts and
+    completes within one batch gives both."""
+    before = before.select("task_id", F.col("status").alias("old_status"), F.col("first_arrived_at").alias("old_first"))
+    fresh = F.col("old_status").isNull() | (F.col("first_arrived_at") > F.col("old_first"))
+    step = lambda status, at: F.struct(F.lit(status).alias("status"), F.col(at).alias("at"))
+    started = F.when(fresh | ((F.col("status") == "RUNNING") & (F.col("old_status") != "RUNNING")),
+                     step("RUNNING", "first_arrived_at"))
+    finished = F.when((F.col("status") == "COMPLETED") & (fresh | (F.col("old_status") != "COMPLETED")),
+                      step("COMPLETED", "last_arrived_at"))
+    return (now.join(before, "task_id", "left").select("task_id", F.explode(F.array_compact(F.array(started, finished))).alias("c"))
+            .select("task_id", "c.*"))
+
+
+def _apply(tasks: DataFrame, target: str):
+    """Task rows of each batch under ``target``, status changes under
+    ``target``_changes and unusable records under ``target``_quarantine, by
+    batch id; a replayed batch replaces what it wrote."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("batch_id", F.lit(batch_id)).persist()
-        rows.drop("changed").write.mode("overwrite").parquet(os.path.join(target, f"batch={batch_id}"))
-        (rows.filter("changed").select("task_id", "status", F.timestamp_micros("last_arrived_us").alias("at"),
-                                       "batch_id")
-         .write.mode("overwrite").parquet(os.path.join(target + "_changes", f"batch={batch_id}")))
-        rows.unpersist()
+        spark = batch.sparkSession
+        part = f"batch={batch_id}"
+        decoded = decode_results(batch)
+        (decoded.where("NOT is_valid").select(*batch.columns).write.mode("overwrite")
+         .parquet(f"{target}_quarantine/{part}"))
+        fresh = take_over(decoded.where("is_valid").select("topic", "partition", "offset", "arrived_at", "task_id", "status"),
+                          f"{target}_state/landed", batch_id)
+        hours = bucket_totals(fresh, ["task_id"], "arrived_at", X.RESULT_STATE_TTL_SECONDS,
+                              {"n_failed": F.col("status") == "FAILED"})
+        hours.write.mode("overwrite").parquet(f"{target}_state/hours/{part}")
+        hours = spark.read.schema(hours.schema).parquet(f"{target}_state/hours/{part}")
+
+        earlier = earlier_batches(spark, f"{target}_state/hours", batch_id)
+        earlier = earlier.drop("batch").join(hours.select("task_id").distinct(), "task_id", "left_semi")
+        now = task_states(hours.unionByName(earlier), tasks)
+        now.write.mode("overwrite").parquet(f"{target}/{part}")
+        now = spark.read.schema(now.schema).parquet(f"{target}/{part}")
+        _changes(now, task_states(earlier, tasks)).write.mode("overwrite").parquet(f"{target}_changes/{part}")
     return run
 
 
 def status_changes(spark: SparkSession, target: str) -> DataFrame:
-    """Status changes the fan-in emitted, in batch order per task."""
-    return spark.read.parquet(target + "_changes")
+    """Status changes the fan-in emitted: task_id, status, at, batch_id."""
+    return spark.read.parquet(f"{target}_changes").withColumnRenamed("batch", "batch_id")
 
 
 def start_fan_in(results_stream: DataFrame, tasks: DataFrame, target: str, checkpoint: str,
                  available_now: bool = False, processing_time: str = "10 seconds"):
     """Run the fan-in; each micro-batch's task rows land under ``target``."""
-    writer = (fan_in_updates(results_stream, tasks).writeStream.outputMode("update")
-              .foreachBatch(_sink(target)).option("checkpointLocation", checkpoint))
+    writer = (results_stream.writeStream.foreachBatch(_apply(tasks, target))
+              .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 
 
 def task_status(spark: SparkSession, target: str) -> DataFrame:
     """Each task's latest row from the fan-in output, in the batch form's columns."""
-    rows = spark.read.parquet(target)
-    fields = [c for c in OUTPUT.names if c not in ("task_id", "changed")]
-    latest = rows.groupBy("task_id").agg(F.max_by(F.struct(*fields), F.col("batch_id")).alias("r"))
-    return latest.select(
-        "task_id", F.col("r.status").alias("status"), F.col("r.n_results").alias("n_results"),
-        F.col("r.n_failed").alias("n_failed"), F.col("r.completed_sessions").alias("completed_sessions"),
-        F.timestamp_micros(F.col("r.last_arrived_us")).alias("last_arrived_at"),
-        F.when(F.col("r.completed_sessions") > 0, X.result_url("task_id")).alias("result_url"))
+    fields = ["status", "n_results", "n_failed", "completed_sessions", "last_arrived_at"]
+    latest = spark.read.parquet(target).groupBy("task_id").agg(F.max_by(F.struct(*fields), F.col("batch")).alias("r"))
+    return latest.select("task_id", "r.*",
+                         F.when(F.col("r.completed_sessions") > 0, X.result_url("task_id")).alias("result_url"))

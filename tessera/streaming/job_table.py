@@ -56,6 +56,8 @@ def state_to_rows(state: DataFrame) -> DataFrame:
 
 def _merge_batch(spark: SparkSession, table: str, jobs: DataFrame, rejects: str):
     def run(batch: DataFrame, batch_id: int) -> None:
+        if snapshots.version_number(spark, table) >= batch_id:
+            return  # applied before a restart
         current = snapshots.read_current(spark, table)
         state = current if current is not None else initial_state(jobs)
         batch = batch.persist()

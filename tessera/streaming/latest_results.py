@@ -5,18 +5,17 @@ id. A batch whose version is already current was applied before (a replay
 after a restart) and is skipped, so reruns change nothing. Within the merge
 the later record by (arrived_at, partition, offset) wins, so an older record
 never overwrites a newer one, whatever order batches carry them in.
-Landed copies are dropped on (topic, partition, offset) within the watermark.
+Landed copies are dropped on (topic, partition, offset), however late they come.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.messages import ARRIVAL_ORDER, decode_results
 from tessera.streaming import snapshots
+from tessera.streaming.landing import take_over
 
 IMAGE_KEY = ["task_id", "filename"]
 
@@ -39,26 +38,19 @@ def merge_latest(current: DataFrame | None, batch_results: DataFrame) -> DataFra
                                         F.sum("n_deliveries").alias("n_deliveries"))
 
 
-def _version(path: str | None) -> int:
-    return int(os.path.basename(path).split("=", 1)[1]) if path else -1
-
-
 def _merge_batch(spark: SparkSession, table: str):
     def run(batch: DataFrame, batch_id: int) -> None:
-        if _version(snapshots.current_version(table)) >= batch_id:
+        if snapshots.version_number(spark, table) >= batch_id:
             return
-        merged = merge_latest(snapshots.read_current(spark, table), batch)
-        snapshots.write_version(merged, table, batch_id)
+        usable = decode_results(batch).where("is_valid").drop("is_valid", "value")
+        fresh = take_over(usable, f"{table}_landed", batch_id)
+        snapshots.write_version(merge_latest(snapshots.read_current(spark, table), fresh), table, batch_id)
     return run
 
 
 def start_latest_results(spark: SparkSession, results_stream: DataFrame, table: str, checkpoint: str,
-                         watermark: str = "3 days", available_now: bool = False,
-                         processing_time: str = "10 seconds"):
-    decoded = decode_results(results_stream).filter(F.col("is_valid")).drop("is_valid")
-    usable = (decoded.withWatermark("arrived_at", watermark)
-              .dropDuplicatesWithinWatermark(["topic", "partition", "offset"]))
-    writer = usable.writeStream.foreachBatch(_merge_batch(spark, table)).option("checkpointLocation", checkpoint)
+                         available_now: bool = False, processing_time: str = "10 seconds"):
+    writer = results_stream.writeStream.foreachBatch(_merge_batch(spark, table)).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)
     return writer.start()
 

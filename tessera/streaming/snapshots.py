@@ -2,39 +2,38 @@
 
 A job writes a new version folder, then replaces a one-line pointer file by
 an atomic rename. Readers follow the pointer, so they see the old snapshot or
-the new one, never a half-written one. Writing the same version again (a
-replayed micro-batch) overwrites it with the same content.
+the new one, never a half-written one. All of it goes through Spark's file
+systems, so a table can live on any shared storage.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
-
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.sources import storage
+
 POINTER = "_CURRENT"
 
 
 def write_version(df: DataFrame, table: str, version: int) -> str:
-    path = os.path.join(table, f"v={version:012d}")
-    df.write.mode("overwrite").parquet(path)
-    os.makedirs(table, exist_ok=True)
-    fd, tmp = tempfile.mkstemp(dir=table, prefix=".pointer-")
-    with os.fdopen(fd, "w") as fh:
-        fh.write(os.path.basename(path))
-    os.replace(tmp, os.path.join(table, POINTER))
-    return path
+    name = f"v={version:012d}"
+    df.write.mode("overwrite").parquet(f"{table}/{name}")
+    storage.replace_text(df.sparkSession, f"{table}/{POINTER}", name)
+    return f"{table}/{name}"
+
+
+def current_version(spark: SparkSession, table: str) -> str | None:
+    name = storage.read_text(spark, f"{table}/{POINTER}")
+    return f"{table}/{name.strip()}" if name else None
 
 
-def current_version(table: str) -> str | None:
-    pointer = os.path.join(table, POINTER)
-    if not os.path.exists(pointer):
-        return None
-    with open(pointer) as fh:
-        return os.path.join(table, fh.read().strip())
+def version_number(spark: SparkSession, table: str) -> int:
+    """Number of the current version, or -1 before the first. A stream skips
+    batches up to it: writing one again would replace the version it reads."""
+    path = current_version(spark, table)
+    return int(path.rsplit("=", 1)[1]) if path else -1
 
 
 def read_current(spark: SparkSession, table: str) -> DataFrame | None:
-    path = current_version(table)
+    path = current_version(spark, table)
     return spark.read.parquet(path) if path else None

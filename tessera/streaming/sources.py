@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera import schemas
+from tessera.sources import storage
 from tessera.sources.tables import table_path
 
 
@@ -21,7 +22,7 @@ def read_table_stream(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isfile(path):
+    if storage.is_file(spark, path):
         folder, base = os.path.split(path)
         pattern = os.path.join(folder, base[:-1] + "[" + base[-1] + "]")
         return reader.option("basePath", folder).parquet(pattern)
