@@ -118,3 +118,22 @@ def tenant_storage_usage(objects: DataFrame, archives: DataFrame) -> DataFrame:
         return F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c)
     return j.select(F.coalesce(i["tenant"], a["tenant"]).alias("tenant"), z("n_inputs"), z("input_bytes"),
                     z("n_archives"), z("archive_bytes"))
+
+
+def resubmit_failed_images(outbox: DataFrame, tasks: DataFrame, objects: DataFrame, results: DataFrame) -> DataFrame:
+    """Stored images of known tasks to queue again: those whose requests got no
+    result (LOST), and those that only failed, for lack of memory (MEMORY).
+
+    Requests and results are counted per image before they are joined, so a
+    task with a large share of them is spread over its images."""
+    asked = (decode_inference_requests(outbox).where(F.col("input_key").isNotNull())
+             .groupBy("task_id", "input_key").agg(F.count("*").alias("n_requests"))
+             .join(objects.select(F.col("object_key").alias("input_key")), "input_key", "left_semi")
+             .withColumn("filename", X.basename("input_key")))
+    answers = results.groupBy("task_id", "filename").agg(
+        F.max(F.col("status").eqNullSafe("SUCCESS")).alias("_scored"),
+        F.max((F.col("status").eqNullSafe("FAILED")) & X.memory_error("error_msg")).alias("_memory"))
+    reason = F.when(F.col("_scored").isNull(), "LOST").when(~F.col("_scored") & F.col("_memory"), "MEMORY")
+    return (asked.join(answers, ["task_id", "filename"], "left").withColumn("reason", reason)
+            .where("reason IS NOT NULL").join(tasks.select("task_id", "model_id", "num_image"), "task_id")
+            .select("task_id", "input_key", "reason", "n_requests", "model_id", "num_image"))

@@ -392,7 +392,7 @@ def assemble_results(tasks: DataFrame, results: DataFrame) -> DataFrame:
     return rows.select(
         "task_id", "num_image", F.col("count").alias("seq"), "model_name", "filename", "status",
         F.when(F.col("status") == "SUCCESS", result).alias("result"), "error_msg",
-        F.col("produced_epoch").alias("timestamp"))
+        F.col("produced_epoch").alias("timestamp"), "label", "logits", "probabilities")
 
 
 def serving_coverage(tasks: DataFrame, outbox: DataFrame, results: DataFrame, architectures: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from tessera.operators import training as TR
 from tessera.operators.batches import ModelSpec
 from tessera.operators.outbox import decode_inference_requests
 from tessera.operators.registry import parse_registry
+from tessera.operators.saved_models import classify_requests
 from tessera.sources import archives as A
 from tessera.sources.images import DEFAULT_MEAN, DEFAULT_STD, image_features
 from tessera.session import spread
@@ -138,3 +139,9 @@ def train_from_requests(requests: DataFrame, crops: DataFrame, size: int, mean:
     return TR.train_jobs(j.select(
         "training_job_id", "epochs", "batch_size", "lr", "features", F.col("label").alias("label_index"),
         F.format_string("%d#%09d#%s", F.col("part"), F.col("pos"), F.col("key")).alias("sample_key")))
+
+
+def classify_with_saved_models(spark: SparkSession, root: str) -> DataFrame:
+    """One verdict or failure per inference request that names a saved model."""
+    return classify_requests(decode_inference_requests(read_table(spark, root, "outbox")),
+                             read_table(spark, root, "input_objects"), read_table(spark, root, "model_weights"))

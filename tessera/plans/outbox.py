@@ -221,3 +221,29 @@ SELECT coalesce(ia.tenant, aa.tenant) AS tenant, coalesce(n_inputs, 0) AS n_inpu
        coalesce(archive_bytes, 0) AS archive_bytes
 FROM ia FULL OUTER JOIN aa ON ia.tenant IS NOT DISTINCT FROM aa.tenant
 """
+
+
+def resubmit_failed_images(spark: SparkSession, root: str) -> DataFrame:
+    """After an outage: every stored image to queue again, and why."""
+    return Q.resubmit_failed_images(
+        read_table(spark, root, "outbox"), read_table(spark, root, "tasks"), read_table(spark, root, "input_objects"),
+        valid_results(read_table(spark, root, "result_messages")))
+
+
+RESUBMIT_FAILED_IMAGES_SQL = f"""
+WITH {VALID_RESULTS_CTE}, {_REQUESTS_CTE},
+images AS (
+  SELECT task_id, input_key, count(*) AS n_requests FROM req
+  WHERE input_key IN (SELECT object_key FROM input_objects) GROUP BY ALL
+),
+judged AS (
+  SELECT i.task_id, i.input_key, any_value(i.n_requests) AS n_requests, count(v.task_id) AS n,
+         count(*) FILTER (v.status = 'SUCCESS') AS scored,
+         count(*) FILTER (v.status = 'FAILED' AND regexp_matches(lower(v.error_msg), 'memory|oom|allocate')) AS memory
+  FROM images i LEFT JOIN valid v ON v.task_id = i.task_id AND v.filename = regexp_extract(i.input_key, '[^/]*$')
+  GROUP BY i.task_id, i.input_key
+)
+SELECT j.task_id, j.input_key, CASE WHEN n = 0 THEN 'LOST' ELSE 'MEMORY' END AS reason, n_requests, t.model_id, t.num_image
+FROM judged j JOIN tasks t USING (task_id)
+WHERE n = 0 OR (scored = 0 AND memory > 0)
+"""

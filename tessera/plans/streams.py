@@ -18,7 +18,7 @@ from tessera.plans import results as results_plans
 from tessera.session import checkpoint_dir
 from tessera.sources import storage
 from tessera.sources.tables import read_table
-from tessera.streaming import fan_in, job_table, relay
+from tessera.streaming import documents, fan_in, job_table, relay
 from tessera.streaming.sources import read_table_stream
 
 
@@ -61,6 +61,18 @@ def collect_results_stream(spark: SparkSession, root: str, max_files_per_trigger
     return fan_in.task_status(spark, os.path.join(folder, "out"))
 
 
+def result_documents_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Every row of the result documents left once the topic has been consumed as a stream."""
+    folder = run_folder(spark, "documents")
+    stream = read_table_stream(spark, root, "result_messages", max_files_per_trigger)
+    _drain(documents.start_result_documents(spark, stream, read_table(spark, root, "tasks"), os.path.join(folder, "out"),
+                                            os.path.join(folder, "checkpoint"), available_now=True))
+    rows = documents.documents(spark, os.path.join(folder, "out"))
+    return rows.select("task_id", F.col("seq").alias("position"), F.col("document").alias("document_key"), "num_image",
+                       "model_name", "filename", "status", "label", "logits", "probabilities", "error_msg",
+                       F.col("timestamp").alias("produced_epoch"))
+
+
 def current_training_jobs_stream(spark: SparkSession, root: str,
                                  max_files_per_trigger: int | None = None) -> DataFrame:
     """The job table after merging the change log read as a stream."""

@@ -93,6 +93,17 @@ ARCHITECTURES = T.StructType([
     T.StructField("has_model_file", T.BooleanType()),
 ])
 
+# Saved weights, one row per layer: n_out runs of n_in weights.
+MODEL_WEIGHTS = T.StructType([
+    T.StructField("layer_id", T.StringType()),
+    T.StructField("model_name", T.StringType()),
+    T.StructField("layer", T.StringType()),
+    T.StructField("n_in", T.IntegerType()),
+    T.StructField("n_out", T.IntegerType()),
+    T.StructField("weights", T.ArrayType(T.DoubleType())),
+    T.StructField("bias", T.ArrayType(T.DoubleType())),
+])
+
 TABLES: dict[str, T.StructType] = {
     "tasks": TASKS,
     "outbox": OUTBOX,
@@ -103,6 +114,7 @@ TABLES: dict[str, T.StructType] = {
     "job_updates": JOB_UPDATES,
     "face_detections": FACE_DETECTIONS,
     "architectures": ARCHITECTURES,
+    "model_weights": MODEL_WEIGHTS,
 }
 
 # Decoded inference-result message. task_id is read as a variant so that its

@@ -36,8 +36,7 @@ def _process(spark: SparkSession, tasks: DataFrame, out: str):
         state = R.collect_results(tasks, history)
         state.write.mode("overwrite").parquet(os.path.join(out, "status", f"batch={batch_id}"))
         docs = R.assemble_results(tasks, history).withColumn("document", X.result_key("task_id"))
-        (docs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("task_id")
-         .parquet(os.path.join(out, "documents")))
+        docs.write.mode("overwrite").parquet(os.path.join(out, "documents", f"batch={batch_id}"))
     return run
 
 
@@ -58,4 +57,7 @@ def current_status(spark: SparkSession, out: str) -> DataFrame:
 
 
 def documents(spark: SparkSession, out: str) -> DataFrame:
-    return spark.read.parquet(os.path.join(out, "documents"))
+    """Rows of each task's document as the latest batch that touched it left it."""
+    rows = spark.read.parquet(os.path.join(out, "documents"))
+    latest = rows.groupBy("task_id").agg(F.max("batch").alias("batch"))
+    return rows.join(latest, ["task_id", "batch"], "left_semi").drop("batch")
