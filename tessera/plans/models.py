@@ -46,15 +46,17 @@ def training_samples(jobs: DataFrame, archives: DataFrame, size: int, mean: floa
                     F.concat_ws("#", F.col("object_key"), F.col("member_index").cast("string")).alias("sample_key"))
 
 
-def trained_models(spark: SparkSession, root: str) -> DataFrame:
+def trained_models(spark: SparkSession, root: str, only: DataFrame | None = None) -> DataFrame:
     """History and final weights of every job whose architecture has a
-    registered trainer (see ``operators.batches.register_architecture``)."""
+    registered trainer (see ``operators.batches.register_architecture``), or of
+    those in ``only`` (training_job_id)."""
     from functools import reduce
 
     from tessera.operators.batches import architecture, registered_architectures
     size, mean, std = preprocessing_config(spark, root)
     names = registered_architectures()
     jobs = read_table(spark, root, "training_jobs").filter(F.col("architecture").isin(*names))
+    jobs = jobs if only is None else jobs.join(only, "training_job_id", "left_semi")
     samples = training_samples(jobs, read_table(spark, root, "archives"), size, mean, std)
     per_arch = jobs.select("training_job_id", "architecture")
     parts = [architecture(name).trainer(samples.join(per_arch.filter(F.col("architecture") == name)

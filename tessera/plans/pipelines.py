@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,13 @@ def _overwrite(df: DataFrame, path: str, partition_by: str | None = None) -> Non
     writer.parquet(path)
 
 
+def _write_run(df: DataFrame, path: str, run_time, step: int = 1) -> None:
+    """Write what a step of one run produced; repeating the run replaces it and
+    leaves other runs alone. One folder per run, however many jobs it has."""
+    run = re.sub(r"[^0-9A-Za-z]", "", str(run_time))
+    df.write.mode("overwrite").parquet(f"{path}/run_time=t{run}/step={step}")
+
+
 def _ts(value) -> F.Column:
     if isinstance(value, dt.datetime):
         return F.lit(value)
@@ -61,8 +69,7 @@ def run_result_fan_in(spark: SparkSession, tables: str, out: str) -> DataFrame:
     _overwrite(quarantined_results(raw), os.path.join(out, "quarantine"))
     _overwrite(R.orphan_results(tasks, res), os.path.join(out, "orphans"))
     docs = R.assemble_results(tasks, res)
-    # One folder per task, results/{task_id}/..., rows ordered by seq when read.
-    _overwrite(docs.withColumn("document", X.result_key("task_id")), os.path.join(out, "documents"), "task_id")
+    _overwrite(docs.withColumn("document", X.result_key("task_id")), os.path.join(out, "documents"))
     version = int(dt.datetime.now(dt.timezone.utc).timestamp())
     snapshots.write_version(R.current_tasks(tasks, res), os.path.join(out, "tasks"), version)
     return R.collect_results(tasks, res)
@@ -79,11 +86,10 @@ def apply_job_updates(spark: SparkSession, tables: str, out: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _job_events(df: DataFrame, status: F.Column, error: F.Column, at, step: int = 1) -> DataFrame:
-    """Job change-log rows; ``step`` orders the writes of one run."""
+def _job_events(df: DataFrame, status: F.Column, error: F.Column, at) -> DataFrame:
+    """Job change-log rows."""
     return df.select("training_job_id", status.alias("status"), error.alias("error_msg"),
-                     F.lit(None).cast("string").alias("metrics"), _ts(at).alias("changed_at"),
-                     F.lit(step).alias("step"))
+                     F.lit(None).cast("string").alias("metrics"), _ts(at).alias("changed_at"))
 
 
 def run_preparation(spark: SparkSession, tables: str, out: str, run_time, outbox: DataFrame | None = None) -> DataFrame:
@@ -94,14 +100,15 @@ def run_preparation(spark: SparkSession, tables: str, out: str, run_time, outbox
     outbox = outbox if outbox is not None else read_table(spark, tables, "outbox")
     archives = read_table(spark, tables, "archives")
     detections = read_table(spark, tables, "face_detections")
+    queued = D.queued_jobs(jobs, outbox)
+    events = os.path.join(out, "job_events")
+    # Visible before the work starts, so a run that stops midway leaves its jobs RUNNING.
+    _write_run(_job_events(queued, F.lit("RUNNING"), F.lit(None).cast("string"), run_time), events, run_time)
     statuses = D.prepare_datasets(jobs, outbox, archives, detections).persist()
-    started = _job_events(statuses, F.lit("RUNNING"), F.lit(None).cast("string"), run_time)
     failed = _job_events(statuses.filter(F.col("status") == "FAILED"), F.lit("FAILED"),
-                         F.concat(F.lit("dataset preparation failed: "), F.col("reason")), run_time, step=2)
-    _overwrite(started.unionByName(failed).withColumn("run", F.lit("preparation")),
-               os.path.join(out, "job_events"), "training_job_id")
+                         F.concat(F.lit("dataset preparation failed: "), F.col("reason")), run_time)
+    _write_run(failed, events, run_time, 2)
 
-    queued = D.queued_jobs(jobs, outbox)
     items, _ = D.dataset_items(queued, archives, detections)
     prepared = statuses.filter(F.col("status") == "PREPARED").select("training_job_id")
     kept = (items.join(prepared, "training_job_id", "left_semi").filter(~F.col("skipped"))
@@ -114,42 +121,40 @@ def run_preparation(spark: SparkSession, tables: str, out: str, run_time, outbox
     for c in ("left", "top", "right", "bottom"):
         with_bytes = with_bytes.withColumn(c, F.when(F.col("face_based"), F.col(c)))
     encoded = C.crop_and_encode(with_bytes.drop("face_based"))
-    _overwrite(encoded.filter(F.col("crop_error").isNull())
+    _write_run(encoded.filter(F.col("crop_error").isNull())
                .select("key", "training_job_id", "label", "format", F.col("encoded").alias("content")),
-               os.path.join(out, "crops"), "training_job_id")
+               os.path.join(out, "crops"), run_time)
 
     requests = D.training_requests(jobs, outbox, archives, detections)
-    _overwrite(requests, os.path.join(out, "manifest"), "training_job_id")
+    _write_run(requests, os.path.join(out, "manifest"), run_time)
     train_msgs = requests.filter("accepted").select(
         "training_job_id", F.to_json(F.struct("training_job_id", "architecture", "epochs", "batch_size", "lr",
                                               "real_keys", "fake_keys")).alias("value"))
-    _overwrite(train_msgs.withColumn("topic", F.lit("train-topic")), os.path.join(out, "train_requests"),
-               "training_job_id")
+    _overwrite(train_msgs.withColumn("topic", F.lit("train-topic")), os.path.join(out, "train_requests"))
     _overwrite(statuses, os.path.join(out, "statuses"))
     statuses.unpersist()
     return spark.read.parquet(os.path.join(out, "statuses"))
 
 
 def run_training(spark: SparkSession, tables: str, out: str, run_time) -> DataFrame:
-    """Train every trainable job: mark TRAINING, save final weights, and write
+    """Train every job that passes the architecture check: mark TRAINING first, save final weights, and write
     COMPLETED with final metrics or FAILED with the error; one job's failure
     does not stop the others. Returns the per-job final state."""
     jobs = read_table(spark, tables, "training_jobs")
     checks = validate_architectures(jobs, read_table(spark, tables, "architectures"))
-    history = M.trained_models(spark, tables).persist()
-    starting = _job_events(history.select("training_job_id").distinct(), F.lit("TRAINING"),
-                           F.lit(None).cast("string"), run_time)
+    valid = checks.filter("valid").select("training_job_id")
+    events = os.path.join(out, "job_events")
+    _write_run(_job_events(valid, F.lit("TRAINING"), F.lit(None).cast("string"), run_time), events, run_time)
+    history = M.trained_models(spark, tables, valid).persist()
     ok_hist = history.filter(F.col("error").isNull() & F.col("epoch").isNotNull())
     TR.save_models(history.filter(F.col("error").isNull()), jobs, os.path.join(out, "models"))
     final = TR.final_metrics(ok_hist, jobs)
     completed = final.select("training_job_id", F.lit("COMPLETED").alias("status"),
-                             F.lit(None).cast("string").alias("error_msg"), "metrics", _ts(run_time).alias("changed_at"),
-                             F.lit(2).alias("step"))
-    failed = _job_events(history.filter(F.col("error").isNotNull()), F.lit("FAILED"), F.col("error"), run_time, 2)
+                             F.lit(None).cast("string").alias("error_msg"), "metrics", _ts(run_time).alias("changed_at"))
+    failed = _job_events(history.filter(F.col("error").isNotNull()), F.lit("FAILED"), F.col("error"), run_time)
     invalid = _job_events(checks.filter(~F.col("valid")), F.lit("FAILED"),
-                          F.concat(F.lit("architecture check failed: "), F.col("error_kind")), run_time, 2)
-    events = starting.unionByName(completed).unionByName(failed).unionByName(invalid)
-    _overwrite(events.withColumn("run", F.lit("training")), os.path.join(out, "job_events"), "training_job_id")
+                          F.concat(F.lit("architecture check failed: "), F.col("error_kind")), run_time)
+    _write_run(completed.unionByName(failed).unionByName(invalid), events, run_time, 2)
     result = (final.join(checks.select("training_job_id", "error_kind"), "training_job_id", "right")
               .select("training_job_id", "loss", "accuracy", "epochs", "metrics", "error_kind"))
     _overwrite(result, os.path.join(out, "training_summary"))
