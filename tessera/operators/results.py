@@ -180,10 +180,11 @@ def current_tasks(tasks: DataFrame, results: DataFrame) -> DataFrame:
                     url.alias("result_url"), "meta", "created_at", updated.alias("updated_at"))
 
 
-def expired_incomplete_tasks(tasks: DataFrame, results: DataFrame) -> DataFrame:
+def expired_incomplete_tasks(tasks: DataFrame, results: DataFrame, arrivals: DataFrame | None = None) -> DataFrame:
     """Known tasks whose last session is short of num_image and idle past the TTL,
-    measured from the latest arrival over all results."""
-    as_of = results.select(F.max("arrived_at")).scalar()
+    measured from the latest arrival over all results. ``arrivals`` may give the
+    results before copies are removed, which don't change the latest arrival."""
+    as_of = (results if arrivals is None else arrivals).select(F.max("arrived_at")).scalar()
     st = task_session_state(tasks, results)
     idle = F.unix_micros(as_of) - F.unix_micros(F.col("last_arrived_at"))
     j = (st.filter((F.col("n_last_session") < F.col("num_image")) & (idle > F.lit(GAP * 1_000_000)))
@@ -195,13 +196,14 @@ def expired_incomplete_tasks(tasks: DataFrame, results: DataFrame) -> DataFrame:
 def orphan_results(tasks: DataFrame, results: DataFrame) -> DataFrame:
     """Results whose task id matches no task exactly.
 
-    Orphan ids are found among the distinct result ids first; only that
-    small set meets the raw results, so a hot known task never goes through
-    a join keyed on it.
+    Orphans are found among the distinct pairs of task and arrival hour; results
+    meet them on both, so a task with a large share of them is spread over its
+    hours.
     """
-    ids = results.select("task_id").distinct()
-    orphan_ids = ids.join(tasks.select("task_id"), "task_id", "left_anti")
-    return (results.join(orphan_ids, "task_id", "left_semi")
+    hour = F.coalesce(F.floor(F.unix_micros("arrived_at") / F.lit(3_600_000_000)), F.lit(-1))
+    timed = results.withColumn("_hour", hour)
+    orphans = timed.select("task_id", "_hour").distinct().join(tasks.select("task_id"), "task_id", "left_anti")
+    return (timed.join(orphans, ["task_id", "_hour"], "left_semi")
             .select("partition", "offset", "arrived_at", "task_id", "model_name", "filename", "status"))
 
 

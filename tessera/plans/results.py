@@ -193,7 +193,8 @@ FROM tasks t LEFT JOIN state s USING (task_id)
 def expired_incomplete_tasks(spark: SparkSession, root: str) -> DataFrame:
     """Known tasks whose result state expired before their last session completed."""
     tasks, res = _inputs(spark, root)
-    return R.expired_incomplete_tasks(tasks, res)
+    arrivals = valid_results(read_table(spark, root, "result_messages"), dedupe=False)
+    return R.expired_incomplete_tasks(tasks, res, arrivals)
 
 
 EXPIRED_INCOMPLETE_TASKS_SQL = _TASK_STATE_SQL + """
