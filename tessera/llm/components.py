@@ -45,6 +45,14 @@ def connected_components(links: DataFrame) -> DataFrame:
     return links.unionByName(links.select(F.col("root").alias("node"), "root").distinct())
 
 
+def gathered(rows: DataFrame, key: str, *order: str) -> DataFrame:
+    """Rows of equal ``key`` in one partition, side by side. The number of
+    partitions is given outright: what follows takes long for few bytes, so
+    merging small partitions by their size would leave most cores idle."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(partitions, key).sortWithinPartitions(key, *order)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
     """Regroup batches sorted by ``key`` so that no group is cut."""
     held: list[pa.RecordBatch] = []

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import text as tx
-from tessera.llm.components import connected_components, local_roots, whole_groups
+from tessera.llm.components import connected_components, gathered, local_roots, whole_groups
 from tessera.session import checkpoint_dir, ship_package
 from tessera.sources.tables import read_table
 
@@ -226,14 +226,14 @@ def near_duplicate_groups(docs: DataFrame, words: int = 5, threshold: float = 0.
     shared = entries.groupBy("band").agg(F.count("*").alias("_size")).where("_size > 1")
     candidates = _cells(entries.join(shared, "band"), "band", "_size", "node").drop("band", "_size", "_alone")
     candidates = candidates.join(classes.select("node", "signature"), "node")
-    pairs = (candidates.repartition("_cell").sortWithinPartitions("_cell")
+    pairs = (gathered(candidates, "_cell")
              .mapInArrow(_link_candidates(fewest_matches(threshold, tolerance)), "node long, root long"))
     groups = connected_components(pairs)
 
     sizes = groups.groupBy("root").agg(F.count("*").alias("_size"))
     members = _cells(groups.join(sizes, "root"), "root", "_size", "node").drop("root", "_size", "_alone")
     members = members.join(classes.select("node", "weight", F.col("rep").alias("doc_id")), "node")
-    verified = (members.join(docs.drop("text_hash"), "doc_id").drop("doc_id").repartition("_cell").sortWithinPartitions("_cell")
+    verified = (gathered(members.join(docs.drop("text_hash"), "doc_id").drop("doc_id"), "_cell")
                 .mapInArrow(_verify(words, threshold), "node long, links long, root long").checkpoint())
     links = verified.groupBy("node").agg(F.sum("links").alias("links"))
     roots = connected_components(verified.select("node", "root"))

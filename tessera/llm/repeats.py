@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import text as tx
-from tessera.llm.components import whole_groups
+from tessera.llm.components import gathered, whole_groups
 from tessera.session import checkpoint_dir, ship_package
 from tessera.sources.tables import read_table
 
@@ -280,7 +280,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, digest: bool = False) ->
     docs = docs.select("doc_id", F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("doc"), "text")
 
     cut = docs.select("doc", "text").mapInArrow(_cut(length), PIECE)
-    settled = (cut.repartition("anchor").sortWithinPartitions("anchor", "content", "doc", "at")
+    settled = (gathered(cut, "anchor", "content", "doc", "at")
                .mapInArrow(_settle, "anchor long, doc long, at long, n int, part int").checkpoint())
 
     open_pieces = settled.where("part >= 0")
@@ -289,9 +289,9 @@ def remove_repeats(docs: DataFrame, length: int = 100, digest: bool = False) ->
               .groupBy("doc").agg(F.collect_list(F.struct(
                   F.xxhash64("anchor", "part").alias("cell"), F.coalesce("split", F.lit(False)).alias("split"),
                   "at", "n")).alias("wanted")))
-    factors = (docs.join(wanted, "doc").select("doc", "text", "wanted")
-               .mapInArrow(_bytes_of(length), "cell long, split boolean, doc long, at long, bytes binary")
-               .repartition("cell").sortWithinPartitions("cell")
+    strings = (docs.join(wanted, "doc").select("doc", "text", "wanted")
+               .mapInArrow(_bytes_of(length), "cell long, split boolean, doc long, at long, bytes binary"))
+    factors = (gathered(strings, "cell")
                .mapInArrow(_previous_factors(length), "doc long, at long, n int, string long").checkpoint())
     # Strings first in their part are copies when another part has them earlier.
     firsts = factors.where("string IS NOT NULL")
