@@ -1,6 +1,6 @@
 """Cut face crops out of images and encode them for the training store.
 
-Cropping and encoding run in one Arrow pass next to the decode, so only the
+Images are decoded, cut and encoded while their archive is open, so only the
 encoded crop leaves the task. Crops are JPEG when an encoder (Pillow) is
 installed; otherwise they are PNG, and ``format`` says which. The object key
 keeps the image's original base name either way.
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tessera.functions import expressions as X
 from tessera.functions import png
@@ -25,14 +26,11 @@ from tessera.sources import archives as A
 
 JPEG_QUALITY = 95
 
-CROP_FIELDS = [
-    T.StructField("width", T.IntegerType()),
-    T.StructField("height", T.IntegerType()),
-    T.StructField("format", T.StringType()),
-    T.StructField("encoded", T.BinaryType()),
-    T.StructField("digest", T.StringType()),
-    T.StructField("crop_error", T.StringType()),
-]
+_TEXT, _WHOLE = T.StringType(), T.IntegerType()
+CROP = T.StructType([T.StructField(name, kind) for name, kind in (
+    ("object_key", _TEXT), ("training_job_id", _TEXT), ("path", _TEXT), ("filename", _TEXT), ("label", _TEXT),
+    ("left", _WHOLE), ("top", _WHOLE), ("right", _WHOLE), ("bottom", _WHOLE), ("width", _WHOLE), ("height", _WHOLE),
+    ("format", _TEXT), ("encoded", T.BinaryType()), ("digest", _TEXT))])
 
 
 def _encoder():
@@ -48,77 +46,65 @@ def _encoder():
     return "JPEG", jpeg
 
 
+def _crops_of(row: dict, encode) -> Iterator[tuple]:
+    """The encoded images of one archive, as values in the order of CROP up to ``height``, then the bytes."""
+    _, archive, members = A.labelled_members(row["content"])
+    boxes = None if row["boxes"] is None else {b["filename"]: b for b in row["boxes"]}
+    for _, member, name, label in members:
+        box = None if boxes is None else boxes.get(name)
+        if boxes is not None and box is None:
+            continue
+        try:
+            pixels = png.decode(archive.read(member)).pixels
+        except Exception:
+            continue  # an unreadable member is skipped like an undecodable one
+        if pixels is None:
+            continue
+        sides = (None,) * 4 if box is None else (box["left"], box["top"], box["right"], box["bottom"])
+        if box is not None:
+            pixels = pixels[sides[1]:sides[3], sides[0]:sides[2]]
+        if pixels.size:
+            yield (row["object_key"], row["training_job_id"], member.filename, name, label, *sides,
+                   pixels.shape[1], pixels.shape[0]), encode(pixels)
+
+
 def _crop_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     fmt, encode = _encoder()
+    schema = to_arrow_schema(CROP)
+
+    def packed(rows: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], f.type) for i, f in enumerate(schema)],
+                                          schema=schema)
     for batch in batches:
-        cols = {"width": [], "height": [], "format": [], "encoded": [], "digest": [], "crop_error": []}
-        rect = [batch.column(c).to_pylist() for c in ("left", "top", "right", "bottom")]
-        for i, data in enumerate(batch.column("content").to_pylist()):
-            d = png.decode(data)
-            out = None
-            err = None
-            if not d.decodable:
-                err = d.error
-            else:
-                left, top, right, bottom = (r[i] for r in rect)
-                pixels = d.pixels
-                if left is not None:
-                    pixels = pixels[top:bottom, left:right]
-                if pixels.size == 0:
-                    err = "empty crop"
-                else:
-                    out = pixels
-            if out is None:
-                for k, v in (("width", None), ("height", None), ("format", None), ("encoded", None),
-                             ("digest", None), ("crop_error", err)):
-                    cols[k].append(v)
-            else:
-                blob = encode(out)
-                cols["width"].append(out.shape[1])
-                cols["height"].append(out.shape[0])
-                cols["format"].append(fmt)
-                cols["encoded"].append(blob)
-                cols["digest"].append(hashlib.sha256(blob).hexdigest())
-                cols["crop_error"].append(None)
-        arrays = {n: batch.column(n) for n in batch.schema.names if n != "content"}
-        arrays.update({"width": pa.array(cols["width"], pa.int32()), "height": pa.array(cols["height"], pa.int32()),
-                       "format": pa.array(cols["format"], pa.string()),
-                       "encoded": pa.array(cols["encoded"], pa.binary()),
-                       "digest": pa.array(cols["digest"], pa.string()),
-                       "crop_error": pa.array(cols["crop_error"], pa.string())})
-        yield pa.RecordBatch.from_pydict(arrays)
-
-
-def crop_and_encode(items: DataFrame) -> DataFrame:
-    """``items`` carry image ``content`` and a rectangle (left, top, right,
-    bottom; all null for the whole image). Adds the encoded crop."""
-    ship_package(items.sparkSession)
-    base = [f for f in items.schema.fields if f.name != "content"]
-    return spread(items).mapInArrow(_crop_batches, T.StructType(base + CROP_FIELDS))
+        for i in range(batch.num_rows):
+            rows, held = [], 0
+            for facts, data in _crops_of(batch.slice(i, 1).to_pylist()[0], encode):
+                rows.append((*facts, fmt, data, hashlib.sha256(data).hexdigest()))
+                held += len(data)
+                if held > A.FLUSH_BYTES:
+                    yield packed(rows)
+                    rows, held = [], 0
+            if rows:
+                yield packed(rows)
+
+
+def cut_crops(archives: DataFrame, faces: DataFrame) -> DataFrame:
+    """Encoded training images of ``archives`` (object_key, training_job_id, content).
+
+    Images are labelled image members of archives with a valid root label file.
+    For a job in ``faces`` (rows of ``crop_rectangles``) the rectangle is cut
+    out, and images without one are left out; other jobs keep the whole image.
+    Rectangles go to the archives, so images leave their task only when encoded.
+    """
+    ship_package(archives.sparkSession)
+    # A job's rectangles are bounded by its archive's images.
+    boxes = faces.groupBy("training_job_id").agg(F.collect_list(F.when(
+        F.col("outcome") == "CROP", F.struct("filename", "left", "top", "right", "bottom"))).alias("boxes"))
+    return archives.join(boxes, "training_job_id", "left").mapInArrow(_crop_batches, CROP)
 
 
 def encode_crops(archives: DataFrame, detections: DataFrame) -> DataFrame:
-    """Kept training images of every archive, encoded under their crop keys.
-
-    Images are labelled image members of archives with a valid root label
-    file. For a job with face detections the largest face is cut out (images
-    without a usable face are not kept); other jobs keep the whole image.
-    """
-    labels = A.archive_labels(archives).select("object_key", "training_job_id", "filename", "label")
-    members = (A.expand_archives(archives, want_content=A.image_member).filter(F.col("error").isNull())
-               .withColumn("filename", X.basename("path")).filter(X.is_image_name("filename"))
-               .select("object_key", "member_index", "path", "filename", "content"))
-    items = members.join(labels, ["object_key", "filename"], "inner")
-    rects = crop_rectangles(detections)
-    face_jobs = detections.select("training_job_id").distinct().withColumn("_faces", F.lit(True))
-    items = (items.join(face_jobs, "training_job_id", "left")
-             .join(rects, ["training_job_id", "filename"], "left"))
-    face = F.coalesce(F.col("_faces"), F.lit(False))
-    items = items.filter(~face | (F.col("outcome") == "CROP"))
-    for c in ("left", "top", "right", "bottom"):
-        items = items.withColumn(c, F.when(face, F.col(c)))
-    tenant = X.tenant_of_key("object_key")
-    items = items.withColumn("key", X.crop_key(tenant, F.col("training_job_id"), F.col("label"), F.col("filename")))
-    out = crop_and_encode(items.select("key", "training_job_id", "object_key", "path", "label", "left", "top",
-                                       "right", "bottom", "content"))
-    return out.filter(F.col("crop_error").isNull()).drop("crop_error")
+    """Training images or face crops of every archive, encoded under their crop keys."""
+    owned = spread(archives.select("object_key", "content")).withColumn("training_job_id", X.job_of_key("object_key"))
+    return cut_crops(owned, crop_rectangles(detections)).withColumn(
+        "key", X.crop_key(X.tenant_of_key("object_key"), "training_job_id", "label", "filename"))

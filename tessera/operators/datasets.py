@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions import expressions as X
 from tessera.operators.faces import crop_rectangles
+from tessera.operators.narrowing import narrow
 from tessera.operators.requests import preprocess_requests
 from tessera.session import spread
 from tessera.sources import archives as A
@@ -28,15 +29,6 @@ def skip_gate(total, skipped, threshold: float = SKIP_THRESHOLD):
     return (total > 0) & (skipped.cast("double") / F.greatest(total, F.lit(1)).cast("double") >= F.lit(threshold))
 
 
-def image_members(archives: DataFrame, with_content: bool = False) -> DataFrame:
-    """Members whose base name is an image name, with ``filename`` (base name)."""
-    want = A.image_member if with_content else None
-    m = A.expand_archives(archives, want_content=want).filter(F.col("error").isNull())
-    m = m.withColumn("filename", X.basename("path")).filter(X.is_image_name("filename"))
-    cols = ["object_key", "member_index", "path", "filename", "size"] + (["content"] if with_content else [])
-    return m.select(*cols)
-
-
 def labelled_images(archives: DataFrame) -> DataFrame:
     """Image members matched to their root label by base name, listed in
     one pass per archive without reading member bytes."""
@@ -87,61 +79,49 @@ def queued_jobs(jobs: DataFrame, outbox: DataFrame) -> DataFrame:
                     F.coalesce(F.col("_r.face_based"), F.lit(False)).alias("face_based"))
 
 
-def dataset_items(queued: DataFrame, archives: DataFrame, detections: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(items, archive_state) for queued jobs.
+def dataset_rows(queued: DataFrame, archives: DataFrame, detections: DataFrame) -> DataFrame:
+    """For every queued job a row with its archive's ``state`` (null: no such
+    archive), and a row per labelled image member with its label, its crop key
+    and whether it is ``skipped``.
 
-    ``items``: one row per labelled image member of a job's archive with
-    ``skipped``, the crop rectangle and the label. ``archive_state``: per job
-    whether its archive was found and whether it has a valid label file.
-    Archives are narrowed to those a queued job names before they are opened,
-    and each is opened once.
+    Archives no job names are passed over and the others opened once, where
+    they are read; only these facts are joined.
     """
-    wanted = queued.select(F.col("zip_path").alias("object_key")).distinct()
-    arch = spread(archives.select("object_key", "content")).join(wanted, "object_key", "left_semi")
-    facts = A.archive_items(arch)
-    state = facts.filter(F.col("member_index").isNull()).select("object_key", "state")
-    archive_state = (queued.join(state, queued["zip_path"] == state["object_key"], "left")
-                     .select("training_job_id",
-                             (F.col("state").isNotNull() & (F.col("state") != "not a readable zip archive"))
-                             .alias("archive_ok"),
-                             F.coalesce(F.col("state") == A.ARCHIVE_OK, F.lit(False)).alias("labels_ok")))
-    items = facts.filter(F.col("member_index").isNotNull()).drop("state", "features")
-    items = items.join(queued.select(F.col("zip_path").alias("object_key"), "training_job_id", "tenant_id",
-                                     "face_based"), "object_key", "inner")
-    crops = crop_rectangles(detections).select("training_job_id", "filename", "outcome", "left", "top", "right",
-                                               "bottom")
-    items = items.join(crops, ["training_job_id", "filename"], "left")
+    facts = A.archive_items(narrow(spread(archives.select("object_key", "content")), "object_key", queued, "zip_path"))
+    rows = (queued.withColumnRenamed("zip_path", "object_key")
+            .join(facts.select("object_key", "state", "member_index", "filename", "label", "decodable"), "object_key", "left"))
+    rows = rows.join(crop_rectangles(detections).select("training_job_id", "filename", "outcome"),
+                     ["training_job_id", "filename"], "left")
     bad_face = F.col("face_based") & ~F.coalesce(F.col("outcome") == "CROP", F.lit(False))
-    items = items.withColumn("skipped", ~F.col("decodable") | bad_face)
-    return items, archive_state
+    return (rows.withColumn("skipped", ~F.col("decodable") | bad_face)
+            .withColumn("key", X.crop_key("tenant_id", "training_job_id", "label", "filename")))
+
+
+def dataset_outcomes(rows: DataFrame, threshold: float, *more) -> DataFrame:
+    """Per job of ``dataset_rows``: PREPARED, or FAILED with the reason, item
+    counts, and the aggregates ``more``."""
+    item = F.col("member_index").isNotNull()
+    kept = item & ~F.col("skipped")
+    j = rows.groupBy("training_job_id").agg(
+        F.max("state").alias("_state"), F.count("member_index").alias("total"),
+        F.count_if(kept & (F.col("label") == "real")).alias("real"),
+        F.count_if(kept & (F.col("label") == "fake")).alias("fake"),
+        F.count_if(kept & ~F.coalesce(F.col("label").isin("real", "fake"), F.lit(False))).alias("other"),
+        F.count_if(item & F.col("skipped")).alias("skipped"), *more)
+    labels_ok = F.coalesce(F.col("_state") == A.ARCHIVE_OK, F.lit(False))
+    reason = (F.when(F.col("_state").isNull() | (F.col("_state") == A.UNREADABLE), F.lit("NO_ARCHIVE"))
+              .when(~labels_ok, F.lit("NO_LABELS"))
+              .when(skip_gate(F.col("total"), F.col("skipped"), threshold), F.lit("TOO_MANY_SKIPPED")))
+    j = j.withColumns({"reason": reason, "status": F.when(reason.isNull(), F.lit("PREPARED")).otherwise(F.lit("FAILED"))})
+    return j.withColumns({c: F.when(labels_ok, F.col(c)) for c in ("total", "real", "fake", "other", "skipped")})
 
 
 def prepare_datasets(jobs: DataFrame, outbox: DataFrame, archives: DataFrame, detections: DataFrame,
                      threshold: float = SKIP_THRESHOLD) -> DataFrame:
     """Per queued job: PREPARED, or FAILED with the reason, and item counts."""
-    queued = queued_jobs(jobs, outbox)
-    items, archive_state = dataset_items(queued, archives, detections)
-    kept = ~F.col("skipped")
-    counts = (items.groupBy("training_job_id")
-              .agg(F.count(F.lit(1)).alias("total"),
-                   F.count_if(kept & (F.col("label") == "real")).alias("real"),
-                   F.count_if(kept & (F.col("label") == "fake")).alias("fake"),
-                   F.count_if(kept & ~F.coalesce(F.col("label").isin("real", "fake"), F.lit(False))).alias("other"),
-                   F.count_if(F.col("skipped")).alias("skipped")))
-    j = archive_state.join(counts, "training_job_id", "left")
-    total = F.coalesce(F.col("total"), F.lit(0))
-    skipped = F.coalesce(F.col("skipped"), F.lit(0))
-    too_many = skip_gate(total, skipped, threshold)
-    reason = (F.when(~F.col("archive_ok"), F.lit("NO_ARCHIVE"))
-              .when(~F.col("labels_ok"), F.lit("NO_LABELS"))
-              .when(too_many, F.lit("TOO_MANY_SKIPPED")))
-    counted = F.col("archive_ok") & F.col("labels_ok")
-
-    def cnt(c):
-        return F.when(counted, F.coalesce(F.col(c), F.lit(0))).cast("long").alias(c)
-    return j.select("training_job_id",
-                    F.when(reason.isNull(), F.lit("PREPARED")).otherwise(F.lit("FAILED")).alias("status"),
-                    reason.alias("reason"), cnt("total"), cnt("real"), cnt("fake"), cnt("other"), cnt("skipped"))
+    rows = dataset_rows(queued_jobs(jobs, outbox), archives, detections)
+    return dataset_outcomes(rows, threshold).select("training_job_id", "status", "reason", "total", "real", "fake",
+                                                    "other", "skipped")
 
 
 def training_requests(jobs: DataFrame, outbox: DataFrame, archives: DataFrame, detections: DataFrame,
@@ -151,24 +131,18 @@ def training_requests(jobs: DataFrame, outbox: DataFrame, archives: DataFrame, d
     Keys are listed in archive order; a job whose lists are both empty is
     rejected. Lists are bounded by the archive's member count.
     """
-    queued = queued_jobs(jobs, outbox)
-    items, _ = dataset_items(queued, archives, detections)
-    status = prepare_datasets(jobs, outbox, archives, detections, threshold).select("training_job_id", "status")
-    kept = (items.filter(~F.col("skipped") & F.col("label").isin("real", "fake"))
-            .withColumn("key", X.crop_key("tenant_id", "training_job_id", "label", "filename")))
-    lists = (kept.groupBy("training_job_id")
-             .agg(F.sort_array(F.collect_list(F.when(F.col("label") == "real",
-                                                     F.struct("member_index", "key")))).alias("_real"),
-                  F.sort_array(F.collect_list(F.when(F.col("label") == "fake",
-                                                     F.struct("member_index", "key")))).alias("_fake")))
-    j = (queued.join(status.filter(F.col("status") == "PREPARED"), "training_job_id", "inner")
-         .join(lists, "training_job_id", "left"))
-    real = F.coalesce(F.transform("_real", lambda s: s["key"]), F.array().cast("array<string>"))
-    fake = F.coalesce(F.transform("_fake", lambda s: s["key"]), F.array().cast("array<string>"))
-    accepted = (F.size(real) + F.size(fake)) > 0
-    return j.select("training_job_id", "tenant_id", "architecture", "epochs", "batch_size", "lr",
-                    real.alias("real_keys"), fake.alias("fake_keys"), accepted.alias("accepted"),
-                    F.when(~accepted, F.lit("no real or fake images")).alias("reject_reason"))
+    settings = ["tenant_id", "architecture", "epochs", "batch_size", "lr"]
+
+    def keys(label: str):
+        kept = F.col("member_index").isNotNull() & ~F.col("skipped") & (F.col("label") == label)
+        return F.sort_array(F.collect_list(F.when(kept, F.struct("member_index", "key")))).alias(f"_{label}")
+    rows = dataset_rows(queued_jobs(jobs, outbox), archives, detections)
+    j = dataset_outcomes(rows, threshold, F.first(F.struct(*settings)).alias("_job"), keys("real"), keys("fake"))
+    accepted = (F.size("_real") + F.size("_fake")) > 0
+    return j.filter(F.col("status") == "PREPARED").select(
+        "training_job_id", *(F.col(f"_job.{c}").alias(c) for c in settings),
+        F.col("_real.key").alias("real_keys"), F.col("_fake.key").alias("fake_keys"), accepted.alias("accepted"),
+        F.when(~accepted, F.lit("no real or fake images")).alias("reject_reason"))
 
 
 def labelled_samples(requests: DataFrame) -> DataFrame:

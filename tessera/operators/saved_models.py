@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from tessera.functions import expressions as X
 from tessera.functions import png
 from tessera.functions.resize import resize_planes
+from tessera.operators.narrowing import narrow
 from tessera.session import ship_package, spread
 
 SIZE, GRID = 256, 8
@@ -54,10 +55,10 @@ def classify_requests(requests: DataFrame, objects: DataFrame, weights: DataFram
     that names a saved model. A missing or broken image fails its own request only."""
     ship_package(objects.sparkSession)
     models = load_models(weights)
-    grids = spread(objects.select("object_key", "content")).mapInArrow(
-        _grids, "object_key string, grid array<double>, decode_error string")
     asked = (requests.where(F.col("input_key").isNotNull() & F.col("model_id").isin(*models))
              .select("outbox_id", "task_id", F.col("model_id").alias("model_name"), F.col("input_key").alias("object_key")))
+    named = narrow(spread(objects.select("object_key", "content")), "object_key", asked, "object_key")
+    grids = named.mapInArrow(_grids, "object_key string, grid array<double>, decode_error string")
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -9,6 +9,7 @@ from tessera.functions import expressions as X
 from tessera.operators import inference as I
 from tessera.operators import training as TR
 from tessera.operators.batches import ModelSpec
+from tessera.operators.narrowing import narrow
 from tessera.operators.outbox import decode_inference_requests
 from tessera.operators.registry import parse_registry
 from tessera.operators.saved_models import classify_requests
@@ -35,8 +36,7 @@ def training_samples(jobs: DataFrame, archives: DataFrame, size: int, mean: floa
     """Per job: labelled (exactly 'real' or 'fake'), decodable image members of
     the archive at the job's zip_path, reduced to pooled features in the pass
     that opens the archive."""
-    wanted = jobs.select(F.col("zip_path").alias("object_key")).distinct()
-    arch = spread(archives.select("object_key", "content")).join(wanted, "object_key", "left_semi")
+    arch = narrow(spread(archives.select("object_key", "content")), "object_key", jobs, "zip_path")
     items = (A.archive_items(arch, features=(size, mean, std))
              .filter(F.col("member_index").isNotNull() & F.col("decodable") & F.col("label").isin("real", "fake")))
     j = items.join(jobs.select(F.col("zip_path").alias("object_key"), "training_job_id", "epochs", "batch_size",
@@ -87,9 +87,11 @@ def served_models(spark: SparkSession, root: str) -> dict[str, bytes]:
 
 
 def request_features(requests: DataFrame, objects: DataFrame, size: int, mean: float, std: float) -> DataFrame:
-    """Requests with their image's pooled features and the first failure reason."""
-    feats = image_features(objects.select(F.col("object_key").alias("input_key"), "content"),
-                           "content", size=size, mean=mean, std=std)
+    """Requests with their image's pooled features and the first failure reason.
+    Only images that a request names are decoded."""
+    asked = narrow(spread(objects.select(F.col("object_key").alias("input_key"), "content")), "input_key",
+                   requests, "input_key")
+    feats = image_features(asked, "content", size=size, mean=mean, std=std)
     j = requests.join(feats, "input_key", "left")
     error = (F.when(F.col("input_key").isNull(), F.lit("request has no input key"))
              .when(F.col("decodable").isNull(), F.concat(F.lit("object not found: "), F.col("input_key")))

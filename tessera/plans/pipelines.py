@@ -23,8 +23,11 @@ from tessera.operators import datasets as D
 from tessera.operators import jobs as J
 from tessera.operators import results as R
 from tessera.operators import training as TR
+from tessera.operators.faces import crop_rectangles
+from tessera.operators.narrowing import narrow
 from tessera.operators.registry import validate_architectures
 from tessera.plans import models as M
+from tessera.session import spread
 from tessera.sources.messages import quarantined_results, valid_results
 from tessera.sources.tables import read_table
 from tessera.streaming import snapshots
@@ -109,20 +112,16 @@ def run_preparation(spark: SparkSession, tables: str, out: str, run_time, outbox
                          F.concat(F.lit("dataset preparation failed: "), F.col("reason")), run_time)
     _write_run(failed, events, run_time, 2)
 
-    items, _ = D.dataset_items(queued, archives, detections)
-    prepared = statuses.filter(F.col("status") == "PREPARED").select("training_job_id")
-    kept = (items.join(prepared, "training_job_id", "left_semi").filter(~F.col("skipped"))
-            .withColumn("key", X.crop_key("tenant_id", "training_job_id", "label", "filename")))
-    wanted = kept.select("object_key", "path", "key", "training_job_id", "label", "face_based",
-                         "left", "top", "right", "bottom")
-    members = D.image_members(archives.join(queued.select(F.col("zip_path").alias("object_key")),
-                                            "object_key", "left_semi"), with_content=True)
-    with_bytes = wanted.join(members.select("object_key", "path", "content"), ["object_key", "path"], "inner")
-    for c in ("left", "top", "right", "bottom"):
-        with_bytes = with_bytes.withColumn(c, F.when(F.col("face_based"), F.col(c)))
-    encoded = C.crop_and_encode(with_bytes.drop("face_based"))
-    _write_run(encoded.filter(F.col("crop_error").isNull())
-               .select("key", "training_job_id", "label", "format", F.col("encoded").alias("content")),
+    prepared = queued.join(statuses.filter(F.col("status") == "PREPARED"), "training_job_id", "left_semi")
+    owners = prepared.select("training_job_id", "tenant_id", F.col("zip_path").alias("object_key"))
+    bytes_of = narrow(spread(archives.select("object_key", "content")), "object_key", owners, "object_key")
+    faces = crop_rectangles(detections).join(prepared.filter("face_based"), "training_job_id", "left_semi")
+    # A face-based job without any detection still must not keep whole images.
+    faces = faces.unionByName(prepared.filter("face_based").select("training_job_id"), allowMissingColumns=True)
+    crops = (C.cut_crops(bytes_of.join(owners.drop("tenant_id"), "object_key"), faces)
+             .join(owners.drop("object_key"), "training_job_id")
+             .withColumn("key", X.crop_key("tenant_id", "training_job_id", "label", "filename")))
+    _write_run(crops.select("key", "training_job_id", "label", "format", F.col("encoded").alias("content")),
                os.path.join(out, "crops"), run_time)
 
     requests = D.training_requests(jobs, outbox, archives, detections)

@@ -220,6 +220,29 @@ _ITEM_ARROW = pa.schema([("object_key", pa.string()), ("state", pa.string()), ("
                          ("features", pa.list_(pa.float64()))])
 
 ARCHIVE_OK = "ok"
+UNREADABLE = "not a readable zip archive"
+
+
+def labelled_members(content: bytes | None) -> tuple[str, zipfile.ZipFile | None, list[tuple]]:
+    """An archive's state ('ok' or why it cannot be used), the open archive, and
+    its labelled image members as (index, member, base name, label)."""
+    zf = _open(content)
+    if zf is None:
+        return UNREADABLE, None, []
+    try:
+        doc = json.loads(zf.read(LABEL_FILE))
+    except KeyError:
+        return "labels.json not found", zf, []
+    except Exception:
+        doc = None
+    if not isinstance(doc, dict):
+        return "labels.json invalid", zf, []
+    found = []
+    for idx, info in enumerate(zf.infolist()):
+        name = info.filename.rsplit("/", 1)[-1]
+        if name.endswith(X.IMAGE_SUFFIXES) and name in doc:
+            found.append((idx, info, name, doc[name] if isinstance(doc[name], str) else None))
+    return ARCHIVE_OK, zf, found
 
 
 def _item_batches(features: tuple | None, decode: bool = True):
@@ -234,27 +257,9 @@ def _item_batches(features: tuple | None, decode: bool = True):
                     rows[col].append(v)
 
             for key, content in zip(batch.column("object_key").to_pylist(), batch.column("content").to_pylist()):
-                zf = _open(content)
-                if zf is None:
-                    emit(key, "not a readable zip archive")
-                    continue
-                infos = zf.infolist()
-                try:
-                    doc = json.loads(zf.read(LABEL_FILE))
-                except KeyError:
-                    emit(key, "labels.json not found")
-                    continue
-                except Exception:
-                    doc = None
-                if not isinstance(doc, dict):
-                    emit(key, "labels.json invalid")
-                    continue
-                emit(key, ARCHIVE_OK)
-                for idx, info in enumerate(infos):
-                    name = info.filename.rsplit("/", 1)[-1]
-                    if info.filename.endswith("/") or not name.endswith(X.IMAGE_SUFFIXES) or name not in doc:
-                        continue
-                    label = doc[name] if isinstance(doc[name], str) else None
+                state, zf, members = labelled_members(content)
+                emit(key, state)
+                for idx, info, name, label in members:
                     if not decode:
                         emit(key, ARCHIVE_OK, idx, info.filename, name, label)
                         continue
