@@ -26,6 +26,8 @@ from tessera.sources.tables import read_table
 WALKS, STEPS, SAMPLED = 8, 16, 6
 #: Documents are entered at every fourth word; items at every word, so an unedited passage always meets itself.
 STRIDE = 4
+#: Table cells worked on at once when edit distances are verified.
+CELLS = 1 << 17
 #: Benchmark text sent to the tasks at a time; a larger benchmark is searched in several passes.
 BLOCK_BYTES = 16 << 20
 
@@ -116,8 +118,13 @@ def matches(texts: tx.Texts, bench: Benchmark, tolerance: float) -> tuple[np.nda
                                np.repeat(text[starts[hit]], count)], 1))
     pairs = np.unique(np.concatenate(pairs), axis=0)
     result = []
-    for at in range(0, len(pairs), 2000):
-        item, begin, where = pairs[at:at + 2000].T
+    # Items of like length go together, so that one long item doesn't widen the table of many short ones.
+    sizes = np.diff(bench.first)[pairs[:, 0]]
+    order = np.argsort(sizes, kind="stable")
+    pairs, sizes = pairs[order], sizes[order]
+    cuts = np.flatnonzero(np.diff(np.log2(np.maximum(sizes, 1)).astype(np.int64)) | np.diff(np.cumsum(2 * sizes) // CELLS)) + 1
+    for some in np.split(pairs, cuts) if len(pairs) else []:
+        item, begin, where = some.T
         size = np.diff(bench.first)[item]
         slack = (tolerance * size).astype(np.int64) + 1
         low = np.maximum(begin - slack, found.first[where])

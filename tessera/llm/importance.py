@@ -82,8 +82,8 @@ def importance(docs: DataFrame, target: DataFrame, share: float = 0.9, sharpness
     ``log_weight`` is the mean log-ratio per n-gram; ``share`` of the rows is
     drawn without replacement with odds exp(sharpness * log_weight). A text
     under three bytes has weight 0, as has every text when ``target`` is empty.
-    Rows equal in id and weight are ranked in any order, so the number selected
-    is exact. ``text`` isn't returned.
+    Each row has its own draw, repeated ones too, which depends on its place in
+    the table as well, so the number selected is exact. ``text`` isn't returned.
     """
     spark = docs.sparkSession
     ship_package(spark)
@@ -101,7 +101,7 @@ def importance(docs: DataFrame, target: DataFrame, share: float = 0.9, sharpness
                                              names=["doc_id", "log_weight"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
-    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", "log_weight"), F.lit(2**52)) + 0.5) / 2.0**52
+    uniform = (F.pmod(F.xxhash64(F.lit(seed), "doc_id", F.monotonically_increasing_id()), F.lit(2**52)) + 0.5) / 2.0**52
     weighed = (docs.select("doc_id", "text").mapInArrow(weigh, f"doc_id {kind}, log_weight double")
                .withColumn("_key", sharpness * F.col("log_weight") - F.log(-F.log(uniform))).checkpoint())
 

@@ -8,11 +8,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tessera.llm import (decontamination, importance, licenses, near_duplicates, packing, personal_data, repeats,
                          repetition, sharding, toxicity)
+from tessera.llm import text as tx
 from tests.llm.conftest import prose
 
 WORD = re.compile(r"[0-9a-z\x80-\U0010ffff]+")
@@ -177,6 +179,16 @@ def test_edited_benchmark_passages_are_found(spark, sf001):
     assert all(not r.leaks for r in found if r.item is None)
 
 
+def test_long_and_short_items_are_verified_alike():
+    short, long = prose(3, 12), prose(4, 2000)
+    bench = decontamination.Benchmark(pa.table({"item_id": [1, 2], "text": [short, long]}))
+    docs = pa.RecordBatch.from_pydict({"text": [f"{prose(5, 50)} {short}", long.replace("elm", "yew"), prose(6, 900)]})
+    (texts,) = tx.chunks([docs])
+    text, item, edits = decontamination.matches(texts, bench, 0.2)
+    assert (text.tolist(), item.tolist()) == ([0, 1], [0, 1])
+    assert edits.tolist() == [0, sum("elm" in w for w in long.split())]
+
+
 def test_shards_are_exact_and_gapless(spark, sf001, texts):
     rows = sharding.shard_documents(spark, sf001, 7).collect()
     slots = collections.defaultdict(list)
@@ -196,6 +208,12 @@ def test_quality_selection_prefers_good_texts(spark, sf001):
     assert share[1] > 0.97 and share[0] < 0.5
 
 
+def test_equal_rows_are_drawn_one_by_one(spark):
+    rows = spark.range(3000).selectExpr("CAST(NULL AS LONG) AS doc_id", "'' AS text")
+    weighed = importance.importance(rows, rows.limit(0), share=0.5)
+    assert weighed.where("selected").count() == 1500
+
+
 def test_packed_pieces_round_trip(spark, sf001, texts):
     from tokenizers import Tokenizer
 
