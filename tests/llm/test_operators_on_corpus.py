@@ -78,6 +78,16 @@ def test_toxic_words_are_learned(spark):
     assert len(wrong) <= 6
 
 
+def test_every_word_has_its_own_exact_counts(spark):
+    """One word after 3,000 different ones, among more words than any fixed table would keep apart."""
+    rows = [(" ".join(f"w{i} common" for i in range(k, k + 100)), int(k % 200 == 0)) for k in range(0, 3000, 100)]
+    rows.append(("common w7", 0))
+    counted = toxicity.count_words(spark.createDataFrame(rows, "text string, toxic long").repartition(4)).collect()
+    assert len(counted) == 3001
+    assert max((r.contexts, r.ordinary, r.toxic) for r in counted) == (3000, 1501, 1500)
+    assert sum(r.ordinary + r.toxic for r in counted) == 6002
+
+
 def test_personal_data_matches_patterns(spark, sf001, texts):
     def spans(text: str) -> str:
         found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
