@@ -1,11 +1,9 @@
 """Benchmark passages in training text, found despite edits.
 
-The CGK embedding walks over a run of words and, after emitting each, moves on
-or stays by a random bit that depends on step and word. Two runs a few edits
-apart soon walk in step again, so their edit distance turns into a small Hamming
-distance. Some steps of several independent walks are sampled as keys; windows
-of a document that share a key with a benchmark item are verified by their exact
-edit distance, counted in words.
+An item that may differ in e words is cut into e + 1 runs. An edit touches one run
+at most, so a passage within the tolerance holds at least one of them unchanged.
+Every run of words of a document is looked up among them, and the item's whole
+window around each hit is verified by its exact edit distance, counted in words.
 """
 
 from __future__ import annotations
@@ -22,58 +20,52 @@ from tessera.llm import text as tx
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
-#: Independent walks, steps of each, and steps sampled from each as one key.
-WALKS, STEPS, SAMPLED = 8, 16, 6
-#: Documents are entered at every fourth word; items at every word, so an unedited passage always meets itself.
-STRIDE = 4
+#: Items of fewer words must occur unchanged: with an edit they can't be told from ordinary text.
+EDITED_WORDS = 8
+#: Of a longer run, so many words are looked up.
+RUN_WORDS = 8
 #: Table cells worked on at once when edit distances are verified.
 CELLS = 1 << 17
 #: Benchmark text sent to the tasks at a time; a larger benchmark is searched in several passes.
 BLOCK_BYTES = 16 << 20
 
-_DRAW = np.random.default_rng(4099)
-_SEEDS = _DRAW.integers(1, 2**63, WALKS, dtype=np.uint64)
-_SAMPLES = [set(_DRAW.choice(STEPS, SAMPLED, replace=False).tolist()) for _ in range(WALKS)]
 
+def split_words(texts: tx.Texts) -> tx.Words:
+    """Words regardless of case and ASCII punctuation; in scripts without spaces, each character is one."""
+    return tx.words(texts, cuts=tx.unspaced(texts.data))
 
-def walk_keys(symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each walk: the keys of the runs of words that begin at ``starts``, and
-    which of them kept inside their text (up to ``ends``)."""
-    for seed, sampled in zip(_SEEDS, _SAMPLES):
-        bits = (tx.mix(symbols ^ seed) >> np.uint64(40)).astype(np.int64)
-        at, last, key = starts.copy(), ends - 1, np.full(len(starts), seed)
-        inside = np.ones(len(starts), bool)
-        for step in range(max(sampled) + 1):
-            if step in sampled:
-                key = key * np.uint64(tx.BASES[0]) + symbols[at]
-            at += (bits[at] >> step) & 1
-            inside &= at <= last
-            np.minimum(at, last, out=at)
-        yield tx.mix(key), inside
+
+def allowed_edits(size: np.ndarray, tolerance: float) -> np.ndarray:
+    """The most edits with which items of ``size`` words still count as found."""
+    return np.where(size < EDITED_WORDS, 0, np.floor(tolerance * size + 1e-9)).astype(np.int64)
 
 
 class Benchmark:
-    """Items as word hashes, and the keys of all their walks."""
+    """Items as word hashes, and the runs of which a passage within ``tolerance`` holds one unchanged."""
 
-    def __init__(self, rows: pa.Table):
+    def __init__(self, rows: pa.Table, tolerance: float = 0.2):
         texts = list(tx.chunks(rows.to_batches(), limit=1 << 40))
         self.ids = rows.column("item_id").combine_chunks() if len(rows) else pa.array([], pa.int64())
-        found = [tx.words(t) for t in texts]
+        found = [split_words(t) for t in texts]
         self.words = np.concatenate([np.zeros(0, np.uint64), *(f.hashes for f in found)])
         sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(f.first) for f in found)])
         self.first = np.concatenate([[0], np.cumsum(sizes)])
-        item = np.repeat(np.arange(len(sizes)), sizes)
-        keys, places = [], []
-        if len(self.words):
-            for key, inside in walk_keys(self.words, np.arange(len(self.words)), self.first[1:][item]):
-                keys.append(key[inside])
-                places.append(np.flatnonzero(inside))
-        keys = np.concatenate([np.zeros(0, np.uint64), *keys])
-        order = np.argsort(keys, kind="stable")
-        self.keys, self.places = keys[order], np.concatenate([np.zeros(0, np.int64), *places])[order]
-        self.item = item
-        self.screen = np.zeros(1 << 22, bool)  # most windows stop here
-        self.screen[keys & np.uint64(len(self.screen) - 1)] = True
+        self.item = np.repeat(np.arange(len(sizes)), sizes)
+        runs = np.where(sizes > 0, np.minimum(allowed_edits(sizes, tolerance) + 1, sizes), 0)
+        item = np.repeat(np.arange(len(sizes)), runs)
+        number = np.arange(len(item)) - np.repeat(np.cumsum(runs) - runs, runs)
+        start, end = (self.first[item] + n * sizes[item] // runs[item] for n in (number, number + 1))
+        length = np.minimum(end - start, RUN_WORDS)
+        #: For each length: the runs' hashes in order, their places among the words, and a screen most others stop at.
+        self.runs = {}
+        everything = tx.Words(self.first[:0], self.first[:0], self.words, np.array([0, len(self.words)]))
+        for n in np.unique(length).tolist():
+            places = start[length == n]
+            keys = tx.grams(everything, n)[0][places]
+            order = np.argsort(keys, kind="stable")
+            screen = np.zeros(1 << 22, bool)
+            screen[keys & np.uint64(len(screen) - 1)] = True
+            self.runs[n] = keys[order], places[order], screen
 
 
 def edit_distances(doc: np.ndarray, low: np.ndarray, high: np.ndarray, bench: Benchmark, item: np.ndarray,
@@ -100,22 +92,20 @@ def edit_distances(doc: np.ndarray, low: np.ndarray, high: np.ndarray, bench: Be
 def matches(texts: tx.Texts, bench: Benchmark, tolerance: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, item, edits) of every item found in a text with at most ``tolerance`` edits per word."""
     none = (np.zeros(0, np.int64),) * 3
-    found = tx.words(texts)
-    if not len(found.hashes) or not len(bench.keys):
+    found = split_words(texts)
+    if not len(found.hashes) or not bench.runs:
         return none
     text = found.text_of()
-    starts = np.flatnonzero((np.arange(len(text)) - found.first[text]) % STRIDE == 0)
-    ends = found.first[1:][text[starts]]
     pairs = []
-    for key, inside in walk_keys(found.hashes, starts, ends):
-        hit = np.flatnonzero(bench.screen[key & np.uint64(len(bench.screen) - 1)] & inside)
-        left, right = (np.searchsorted(bench.keys, key[hit], side) for side in ("left", "right"))
+    for n, (keys, places, screen) in bench.runs.items():
+        key, at = tx.grams(found, n)
+        hit = np.flatnonzero(screen[key & np.uint64(len(screen) - 1)])
+        left, right = (np.searchsorted(keys, key[hit], side) for side in ("left", "right"))
         count = right - left
-        place = bench.places[np.repeat(left - np.cumsum(count) + count, count) + np.arange(count.sum())]
-        item = bench.item[place]
+        place = places[np.repeat(left - np.cumsum(count) + count, count) + np.arange(count.sum())]
+        item, start = bench.item[place], np.repeat(at[hit], count)
         # Where the item's first word would stand in the text.
-        pairs.append(np.stack([item, np.repeat(starts[hit], count) - (place - bench.first[item]),
-                               np.repeat(text[starts[hit]], count)], 1))
+        pairs.append(np.stack([item, start - (place - bench.first[item]), text[start]], 1))
     pairs = np.unique(np.concatenate(pairs), axis=0)
     result = []
     # Items of like length go together, so that one long item doesn't widen the table of many short ones.
@@ -126,11 +116,12 @@ def matches(texts: tx.Texts, bench: Benchmark, tolerance: float) -> tuple[np.nda
     for some in np.split(pairs, cuts) if len(pairs) else []:
         item, begin, where = some.T
         size = np.diff(bench.first)[item]
-        slack = (tolerance * size).astype(np.int64) + 1
+        allowed = allowed_edits(size, tolerance)
+        slack = allowed + 1
         low = np.maximum(begin - slack, found.first[where])
         high = np.minimum(begin + size + slack, found.first[where + 1])
         edits = edit_distances(found.hashes, low, high, bench, item, int((size + 2 * slack).max()))
-        near = edits <= tolerance * size
+        near = edits <= allowed
         result.append(np.stack([where[near], item[near], edits[near]], 1))
     if not result:
         return none
@@ -145,14 +136,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", tolera
     """Add ``leaks`` to every row of ``docs``: the benchmark items its text holds,
     as (item_id, edits), with at most ``tolerance`` word edits per item word.
 
-    ``benchmark`` has item_id and text. Words ignore case and punctuation. Items
-    of under 8 words are too short to tell from ordinary text and are left out,
-    as are null ones. A null text has no leaks.
+    ``benchmark`` has item_id and text. Words ignore case and punctuation; in
+    scripts without spaces each character counts as one. Every such passage is
+    found. Items of under 8 words must occur unchanged. Null items and items
+    without words are in no text, and a null text has no leaks.
     """
     spark = docs.sparkSession
     ship_package(spark)
-    items = benchmark.select("item_id", "text").where(
-        F.size(F.split(F.trim(F.regexp_replace("text", r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+", " ")), " ")) >= 8)
+    items = benchmark.select("item_id", "text").where("text IS NOT NULL")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + int(size) // BLOCK_BYTES
     item_kind = benchmark.schema["item_id"].dataType.simpleString()
@@ -162,7 +153,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", tolera
     names = [f"_leaks_{b}" for b in range(blocks)]
     for b, name in enumerate(names):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
-        docs = docs.mapInArrow(_search(spark.sparkContext.broadcast(Benchmark(part.toArrow())), text, tolerance, name),
+        docs = docs.mapInArrow(_search(spark.sparkContext.broadcast(Benchmark(part.toArrow(), tolerance)), text, tolerance, name),
                                f"{fields}, {name} {kind}")
         fields += f", {name} {kind}"
     return docs.withColumn("leaks", reduce(F.concat, map(F.col, names))).drop(*names)

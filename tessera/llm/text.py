@@ -118,9 +118,22 @@ class Words:
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def words(texts: Texts, kept: np.ndarray = ALNUM, fold: bool = True, kinds: np.ndarray | None = None) -> Words:
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """Where characters of scripts written without spaces between words (Chinese,
+    Japanese, Thai, Lao, Tibetan, Burmese, Khmer) begin and end."""
+    at = np.flatnonzero(data >= 0xE0)
+    lead, second = data[at], data[np.minimum(at + 1, len(data) - 1)]
+    found = (lead >= 0xE3) & (lead <= 0xE9) | (lead == 0xE0) & (second >= 0xB8) | (lead == 0xF0) & (second >= 0xA0)
+    found |= (lead == 0xE1) & ((second <= 0x82) | (second == 0x9E) | (second == 0x9F))
+    at, lead = at[found], lead[found]
+    return np.concatenate([at, at + 3 + (lead == 0xF0)])
+
+
+def words(texts: Texts, kept: np.ndarray = ALNUM, fold: bool = True, kinds: np.ndarray | None = None,
+          cuts: np.ndarray | None = None) -> Words:
     """Maximal runs of ``kept`` bytes within each text; ``fold`` ignores the case of
-    ASCII and Latin-1 letters. Runs are also cut where bytes of kinds 1 and 2 meet."""
+    ASCII and Latin-1 letters. Runs are also cut where bytes of kinds 1 and 2 meet,
+    and at the byte positions ``cuts``."""
     n = len(texts.data)
     inside = np.zeros(n + 1, bool)
     inside[:n] = kept[texts.data]
@@ -136,6 +149,9 @@ def words(texts: Texts, kept: np.ndarray = ALNUM, fold: bool = True, kinds: np.n
         kind = kinds[texts.data]
         cut = np.flatnonzero(kind[1:] + kind[:-1] == 3) + 1
         starts[cut] = ends[cut] = True
+    if cuts is not None:
+        cut = cuts[(cuts > 0) & inside[cuts] & inside[cuts - 1]]
+        starts[cut] = ends[cut] = True
     starts, ends = np.flatnonzero(starts), np.flatnonzero(ends)
     hashes = SubstringHashes(lower(texts.data) if fold else texts.data)(starts, ends)
     return Words(starts, ends, hashes, np.searchsorted(starts, borders))

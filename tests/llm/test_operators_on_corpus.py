@@ -199,6 +199,33 @@ def test_long_and_short_items_are_verified_alike():
     assert edits.tolist() == [0, sum("elm" in w for w in long.split())]
 
 
+@pytest.mark.parametrize("size", [1, 3, 7, 8, 9, 10, 12, 15, 20, 40])
+def test_every_passage_within_the_tolerance_is_found(size):
+    """Unedited and with as many edits as allowed, at every place in the text."""
+    rng = random.Random(size)
+    items = [[f"q{size}x{k}y{i}" for i in range(size)] for k in range(60)]
+    bench = decontamination.Benchmark(pa.table({"item_id": range(60), "text": [" ".join(w) for w in items]}))
+    allowed, texts = size // 5 if size >= 8 else 0, []
+    for k, words in enumerate(items + items):
+        words = list(words)
+        for at in sorted(rng.sample(range(size), allowed if k < 60 else 0), reverse=True):
+            words[at:at + 1] = rng.choice([[], ["new"], [words[at], "new"]])
+        texts.append(f"{prose(k, k % 9)} {' '.join(words)} {prose(k + 1, 20)}")
+    (chunk,) = tx.chunks([pa.RecordBatch.from_pydict({"text": texts})])
+    text, item, edits = decontamination.matches(chunk, bench, 0.2)
+    assert list(zip(text, item)) == [(k, k % 60) for k in range(120)]
+    assert edits.max() <= allowed and not edits[60:].any()
+
+
+def test_passages_without_spaces_are_found():
+    item = "春の海ひねもすのたりのたりかな"
+    bench = decontamination.Benchmark(pa.table({"item_id": [1], "text": [item]}))
+    texts = [f"昔の人は{item}と詠んだ", f"昔の人は{item.replace('海', '川')}と詠んだ", "昔の人は川を見た"]
+    (chunk,) = tx.chunks([pa.RecordBatch.from_pydict({"text": texts})])
+    text, _, edits = decontamination.matches(chunk, bench, 0.2)
+    assert (text.tolist(), edits.tolist()) == ([0, 1], [0, 1])
+
+
 def test_shards_are_exact_and_gapless(spark, sf001, texts):
     rows = sharding.shard_documents(spark, sf001, 7).collect()
     slots = collections.defaultdict(list)
