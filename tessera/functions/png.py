@@ -1,14 +1,16 @@
-"""Decode PNG bytes to 8-bit samples with NumPy and zlib.
+"""Decode PNG and JPEG bytes to 8-bit samples.
 
-Runs inside Spark tasks, one image at a time. An image is decodable only when
-it is complete: signature, a valid IHDR, every chunk with a matching CRC, a
-zlib stream that inflates to exactly the expected size, valid row filters,
-and a final IEND chunk. JPEG bytes are recognised by their markers; their
-size and channel count are read from the frame header.
+Runs inside Spark tasks, one image at a time. Pixels are decoded by Pillow where
+it is installed; otherwise PNG by NumPy and zlib, and of a JPEG only the size and
+channel count are read, from the frame header. A PNG is decodable only when it is
+complete: signature, a valid IHDR, every chunk with a matching CRC, all image
+data, and a final IEND chunk.
 """
 
 from __future__ import annotations
 
+import functools
+import io
 import struct
 import zlib
 from dataclasses import dataclass
@@ -97,7 +99,8 @@ def decode_png(data: bytes) -> Decoded:
         return Decoded("PNG", error=f"{type(exc).__name__}: {exc}")
 
 
-def _decode_png(data: bytes) -> Decoded:
+def _chunks(data: bytes) -> tuple[tuple, list[bytes], np.ndarray | None, bytes | None]:
+    """Header fields, image data, palette and transparency of a complete PNG."""
     pos = len(PNG_SIGNATURE)
     ihdr = None
     idat = []
@@ -130,6 +133,11 @@ def _decode_png(data: bytes) -> Decoded:
         raise ValueError("missing IHDR")
     if not ended:
         raise ValueError("missing IEND")
+    return ihdr, idat, palette, trns
+
+
+def _decode_png(data: bytes) -> Decoded:
+    ihdr, idat, palette, trns = _chunks(data)
     width, height, depth, ctype, comp, filt, interlace = ihdr
     if width == 0 or height == 0 or ctype not in _PNG_CHANNELS or comp != 0 or filt != 0:
         raise ValueError("bad IHDR")
@@ -200,7 +208,7 @@ _SOF_MARKERS = {0xC0, 0xC1, 0xC2, 0xC3, 0xC5, 0xC6, 0xC7, 0xC9, 0xCA, 0xCB, 0xCD
 def probe_jpeg(data: bytes) -> Decoded:
     """Frame size and components of a JPEG, when its marker structure is complete.
 
-    Pixels are not decoded here.
+    Pixels are not decoded here; that takes an installed codec.
     """
     try:
         pos = 2
@@ -231,9 +239,42 @@ def probe_jpeg(data: bytes) -> Decoded:
         return Decoded("JPEG", error=f"{type(exc).__name__}: {exc}")
 
 
+@functools.cache
+def installed_codec():
+    """Pillow's Image module, or None."""
+    try:
+        from PIL import Image
+    except ImportError:
+        return None
+    return Image
+
+
+def _decode_installed(data: bytes, fmt: str, codec) -> Decoded:
+    try:
+        if fmt == "PNG":
+            _chunks(data)  # the codec itself lets some damaged files pass
+        with codec.open(io.BytesIO(data)) as image:
+            if image.mode.startswith("I"):  # 16-bit grey
+                pixels = (np.asarray(image) >> 8).astype(np.uint8)
+            elif image.mode in ("L", "LA", "RGB", "RGBA"):
+                pixels = np.array(image, np.uint8)
+            elif image.mode == "1":
+                pixels = np.array(image.convert("L"), np.uint8)
+            else:
+                clear = image.mode == "P" and "transparency" in image.info
+                pixels = np.array(image.convert("RGBA" if clear else "RGB"), np.uint8)
+        pixels = pixels.reshape(*pixels.shape[:2], -1)
+        return Decoded(fmt, *pixels.shape, pixels)
+    except Exception as exc:
+        return Decoded(fmt, error=f"{type(exc).__name__}: {exc}")
+
+
 def decode(data: bytes | None) -> Decoded:
     """Decode image bytes, detecting the format from the content."""
     fmt = sniff_format(data)
+    codec = installed_codec()
+    if fmt and codec:
+        return _decode_installed(data, fmt, codec)
     if fmt == "PNG":
         return decode_png(data)
     if fmt == "JPEG":

@@ -68,3 +68,42 @@ def test_incomplete_and_foreign_bytes_are_not_decodable():
 def test_encoder_round_trip():
     img = np.arange(5 * 7 * 3, dtype=np.uint8).reshape(5, 7, 3)
     assert (png.decode(png.encode_png(img)).pixels == img).all()
+
+
+class StandInImage:
+    """Takes the place of an installed codec: every file is a 2 x 3 image in the mode its last byte names."""
+
+    modes = {b"L": (2, 3), b"R": (2, 3, 3), b"C": (2, 3, 4)}
+
+    def __init__(self, file):
+        self.kind, self.info = file.read()[-1:], {}
+        if self.kind not in self.modes:
+            raise OSError("image file is truncated")
+        self.mode = {b"L": "L", b"R": "RGB", b"C": "CMYK"}[self.kind]
+
+    open = classmethod(lambda cls, file: cls(file))
+
+    def __enter__(self):
+        return self
+
+    def __exit__(self, *_):
+        pass
+
+    def convert(self, mode):
+        assert mode == "RGB"
+        return np.full((2, 3, 3), 9, np.uint8)
+
+    def __array__(self, dtype=None, copy=None):
+        return np.full(self.modes[self.kind], 7, np.uint8)
+
+
+def test_an_installed_codec_decodes_first(monkeypatch):
+    monkeypatch.setattr(png, "installed_codec", lambda: StandInImage)
+    jpeg = b"\xff\xd8\xff made up "  # not a real image
+    found = [png.decode(jpeg + kind) for kind in (b"L", b"R", b"C")]
+    assert all(d.decodable and d.format == "JPEG" for d in found)
+    assert [(d.pixels.shape, d.channels, int(d.pixels.max())) for d in found] == [
+        ((2, 3, 1), 1, 7), ((2, 3, 3), 3, 7), ((2, 3, 3), 3, 9)]
+    assert not png.decode(jpeg).decodable
+    whole = _png(np.zeros((4, 4, 3), np.uint8), 2)
+    assert png.decode(whole + b"R").decodable and not png.decode(whole[:-20] + b"R").decodable
