@@ -43,13 +43,16 @@ class WordTokenizer:
     join characters across white space or letters with punctuation; each text's
     ids then are those of its words in a row. Words of Latin letters alone skip
     the tokenizer's normalisation, which leaves them as they are but for case.
+    The tokenizer's markers, such as <|endoftext|>, are words of their own wherever
+    they stand.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.encoder = Tokenizer.from_file(path)
-        self.encoder.encode_special_tokens = True
+        markers = sorted((t.content for t in self.encoder.get_added_tokens_decoder().values()), key=len, reverse=True)
+        self.markers = re.compile("|".join(map(re.escape, markers)).encode() or b"(?!)")
         letters = [c for c in map(chr, range(0x100)) if LETTERS.fullmatch(c)]
         self.bytes_of = {ord(c): self.encoder.pre_tokenizer.pre_tokenize_str(c)[0][0] for c in letters}
         self._forget()
@@ -83,9 +86,24 @@ class WordTokenizer:
         self.starts[n + 1:n + len(words) + 1] = used + np.cumsum([len(ids) for ids in encoded])
         self.known.update(zip(hashes, range(n, n + len(words))))
 
+    def _words(self, texts: tx.Texts) -> tx.Words:
+        spans = np.array([m.span() for m in self.markers.finditer(texts.data.tobytes())], np.int64).reshape(-1, 2)
+        spans = spans[tx.crossing(texts, spans[:, 0]) == tx.crossing(texts, spans[:, 1] - 1)]
+        found = tx.words(texts, ~tx.SPACE, kinds=KINDS, cuts=spans.ravel())
+        if not len(spans):
+            return found
+        # The parts of a marker become one word.
+        head = np.searchsorted(found.starts, spans[:, 0])
+        found.ends[head] = spans[:, 1]
+        found.hashes[head] = tx.SubstringHashes(tx.lower(texts.data))(*spans.T)
+        marker = np.searchsorted(spans[:, 0], found.starts, "right") - 1
+        part = (marker >= 0) & (found.starts > spans[marker, 0]) & (found.starts < spans[marker, 1])
+        gone = np.concatenate([[0], np.cumsum(part)])
+        return tx.Words(found.starts[~part], found.ends[~part], found.hashes[~part], found.first - gone[found.first])
+
     def __call__(self, texts: tx.Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, each text closed by END_OF_DOCUMENT, and each text's first (and the end)."""
-        found = tx.words(texts, ~tx.SPACE, kinds=KINDS)
+        found = self._words(texts)
         hashes, first, which = np.unique(found.hashes, return_index=True, return_inverse=True)
         if len(self.known) + len(hashes) > REMEMBERED_WORDS:
             self._forget()

@@ -271,3 +271,17 @@ def test_packed_pieces_round_trip(spark, sf001, texts):
             end += length
         assert end <= 4096
     assert len(by_sequence) <= 1.01 * sum(r.length for r in rows) / 4096 + 1
+
+
+def test_markers_in_texts_round_trip():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made-up texts with the tokenizer's markers between, beside and inside words, and cut off at a text's end.
+    texts = ["one <|endoftext|> two", "a<|endoftext|>b don<|startoftext|>'t", "<<|endoftext|>>!! é<|endoftext|><|endoftext|>é",
+             "<|ENDOFTEXT|> <|endof text|>", "cut <|endof", "text|> off", "", "<|startoftext|>", "plain words, don't"]
+    (chunk,) = tx.chunks([pa.RecordBatch.from_pydict({"text": texts})])
+    ids, first = packing.WordTokenizer(path)(chunk)
+    encoder = Tokenizer.from_file(path)
+    want = [[*encoder.encode(t, add_special_tokens=False).ids, 1] for t in texts]
+    assert [ids[a:b].tolist() for a, b in zip(first, first[1:])] == want
