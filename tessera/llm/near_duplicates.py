@@ -38,13 +38,14 @@ _TIMES = _DRAW.integers(0, 2**31, HASHES, dtype=np.uint32) * np.uint32(2) + np.u
 
 def shingles(texts: tx.Texts, words: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct n-gram hashes of each text, sorted, and each text's first (and the
-    end). A text with fewer words has one n-gram, all its words."""
+    end). A text with fewer words has one n-gram, all its words in order."""
     found = tx.words(texts)
     hashes, at = tx.grams(found, words)
     text = found.text_of()[at]
     count = np.diff(found.first)
     for i in np.flatnonzero((count > 0) & (count < words)):
-        hashes = np.append(hashes, tx.mix(np.cumsum(found.hashes[found.first[i]:found.first[i + 1]] * np.uint64(3))[-1:]))
+        weighted = found.hashes[found.first[i]:found.first[i + 1]] * tx.powers(tx.BASES[1], int(count[i]))
+        hashes = np.append(hashes, tx.mix(weighted.sum(keepdims=True)))
         text = np.append(text, i)
     order = np.lexsort((hashes, text))
     hashes, text = hashes[order], text[order]

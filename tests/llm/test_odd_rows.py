@@ -53,6 +53,13 @@ def test_one_row_of_each_class_stays_with_all_columns(odd_documents):
     assert ids == [1, 3, 4, 5, 6, 7, 7, 8, 10, 11]
 
 
+def test_short_texts_differ_by_word_order(spark):
+    rows = [(1, "dog bites man"), (2, "man bites dog"), (3, "Dog bites man!")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(docs).collect()
+    assert sorted((r.doc_id, r.class_id, r.n_links) for r in found) == [(1, 1, 1), (2, 2, 0), (3, 1, 1)]
+
+
 def test_packing_odd_rows(odd_documents):
     rows = packing.pack_documents(odd_documents).collect()
     assert {r.length for r in rows if r.doc_id in (3, 4, 10)} == {1}
