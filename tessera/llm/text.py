@@ -170,6 +170,22 @@ def grams(found: Words, n: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(total[at]), at
 
 
+def ragged(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers start ... start + length - 1 of every range, one range after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def joined(texts: Texts, found: Words, kept: np.ndarray = ALNUM) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The words found (runs of ``kept`` bytes) with one space after each: bytes, and each word's start and end."""
+    lengths = found.ends - found.starts
+    ends = np.cumsum(lengths + 1) - 1
+    letters = np.ones(lengths.sum() + len(lengths), bool)
+    letters[ends] = False
+    data = np.full(len(letters), 0x20, np.uint8)
+    data[letters] = texts.data[kept[texts.data]]
+    return data, ends - lengths, ends
+
+
 def crossing(texts: Texts, starts: np.ndarray) -> np.ndarray:
     """The index of the text that holds each byte position."""
     return np.searchsorted(texts.offsets, starts, "right") - 1
