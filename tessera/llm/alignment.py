@@ -16,6 +16,7 @@ import hashlib
 import os
 import uuid
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,8 @@ from tessera.sources.tables import read_table
 
 #: Distinct words, and bytes of them, that a Python worker remembers; beyond either the memory starts afresh.
 REMEMBERED_WORDS, REMEMBERED_BYTES = 200_000, 1 << 24
+#: New words encoded at a time.
+NEW_WORDS = 1 << 13
 #: Pairs that make up more than one in this many links are looked up in memory. There are fewer than this many of them.
 FREQUENT = 1 << 17
 
@@ -45,6 +48,8 @@ class Vocabularies:
     """Both tokenizers, the bytes of their ids, and B's id with the same bytes for each A id (else -1)."""
 
     def __init__(self, path_a: str, path_b: str):
+        # A Spark task has one core; the tokenizer would otherwise start a thread for each core of the machine.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
@@ -60,26 +65,28 @@ class Vocabularies:
                         for i, p in pieces]
         spelled = {self.bytes_b[i]: i for i, _ in pieces
                    if not (self.b.is_byte(i) or self.b.is_control(i) or self.b.is_unknown(i))}
+        self.spelling_a, self.spelling_b = Spelling(self.bytes_a), Spelling(self.bytes_b)
+        #: Every id as text, followed by a comma, by the end of a group's A tokens, or by the end of the group.
+        self.written = [b"%d%s" % (i, sign) for i in range(max(len(self.bytes_a), len(pieces))) for sign in (b",", b"|", b";")]
         self.same = np.array([spelled.get(found, -1) for found in self.bytes_a], np.int64)
 
 
-def cut_groups(a: list[int], b: list[int], known: Vocabularies, text: bytes) -> tuple[str, list[int], list[int]] | None:
-    """The groups of one word, written out, the A ids of one-to-one links, and the
-    other links as pair numbers; None if the tokens don't spell ``text``."""
-    parts_a, parts_b = [known.bytes_a[i] for i in a], [known.bytes_b[i] for i in b]
-    if b"".join(parts_a) != text or b"".join(parts_b) != text:
-        return None
-    ends_a, ends_b = np.cumsum([len(p) for p in parts_a]), np.cumsum([len(p) for p in parts_b])
-    _, last_a, last_b = np.intersect1d(ends_a, ends_b, assume_unique=True, return_indices=True)
-    groups, same, other, i, j = [], [], [], 0, 0
-    for m, n in zip((last_a + 1).tolist(), (last_b + 1).tolist()):
-        groups.append(",".join(map(str, a[i:m])) + "|" + ",".join(map(str, b[j:n])))
-        if known.same[a[m - 1]] == b[n - 1]:
-            same.append(a[m - 1])
-        else:
-            other.append(a[m - 1] * len(known.bytes_b) + b[n - 1])
-        i, j = m, n
-    return ";".join(groups), same, other
+class Spelling:
+    """Bytes of token ids, laid end to end for lookups of many ids at once."""
+
+    def __init__(self, table: list[bytes]):
+        self.sizes = np.array([len(x) for x in table])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        self.data = np.frombuffer(b"".join(table), np.uint8)
+
+    def matches(self, ids: np.ndarray, word: np.ndarray, data: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """Whether the ids of each word (``word`` tells whose each is) have the bytes of that word;
+        ``data`` holds all words end to end, ``sizes`` their lengths."""
+        right = np.bincount(word, self.sizes[ids], len(sizes)) == sizes
+        ids, data = ids[right[word]], data[np.repeat(right, sizes)]
+        wrong = np.flatnonzero(self.data[tx.ragged(self.starts[ids], self.sizes[ids])] != data)
+        right[np.flatnonzero(right)[np.searchsorted(np.cumsum(sizes[right]), wrong, "right")]] = False
+        return right
 
 
 class Aligner:
@@ -99,20 +106,51 @@ class Aligner:
         self.size = 0
 
     def _learn(self, words: list[bytes]) -> None:
-        texts = [w.decode() for w in words]
-        found_a = self.vocabularies.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)
-        found_b = self.vocabularies.b.encode(texts, num_threads=1)
-        while len(self.groups) + len(words) > len(self.facts):
+        """Encode words and cut them into groups, all at once: laid end to end, both token
+        sequences have the same length, and a group ends wherever a token of each does."""
+        known, texts = self.vocabularies, [w.decode() for w in words]
+        found_a = [e.ids for e in known.a.encode_batch_fast([" " + t for t in texts], add_special_tokens=False)]
+        found_b = known.b.encode(texts, num_threads=1)
+        n_a, n_b = (np.fromiter(map(len, found), np.int64, len(words)) for found in (found_a, found_b))
+        a, b = (np.fromiter(chain.from_iterable(found), np.int64) for found in (found_a, found_b))
+        word_a, word_b = np.repeat(np.arange(len(words)), n_a), np.repeat(np.arange(len(words)), n_b)
+        data = np.frombuffer(b" " + b" ".join(words), np.uint8)
+        lengths = np.fromiter(map(len, words), np.int64, len(words)) + 1
+        right = known.spelling_a.matches(a, word_a, data, lengths) & known.spelling_b.matches(b, word_b, data, lengths)
+        a, b, kept = a[right[word_a]], b[right[word_b]], np.flatnonzero(right)
+        ends, last_a, last_b = np.intersect1d(np.cumsum(known.spelling_a.sizes[a]), np.cumsum(known.spelling_b.sizes[b]),
+                                              assume_unique=True, return_indices=True)
+
+        # Written out, each group has its A tokens and then its B tokens, the last of either with a sign of its own.
+        written = np.zeros(len(a) + len(b), np.int64)
+        group_a, group_b = np.searchsorted(last_a, np.arange(len(a))), np.searchsorted(last_b, np.arange(len(b)))
+        sign_a, sign_b = np.zeros(len(a), np.int64), np.zeros(len(b), np.int64)
+        sign_a[last_a], sign_b[last_b] = 1, 2
+        written[np.arange(len(a)) + np.append(0, last_b + 1)[group_a]] = 3 * a + sign_a
+        written[np.arange(len(b)) + (last_a + 1)[group_b]] = 3 * b + sign_b
+        parts = list(map(known.written.__getitem__, written.tolist()))
+
+        same = known.same[a[last_a]] == b[last_b]
+        pairs = (a[last_a] * len(known.bytes_b) + b[last_b])[~same].tobytes()
+        ids = a[last_a][same].astype(np.int32).tobytes()
+        sizes = np.zeros((len(words), 5), np.int64)
+        sizes[:, 0] = right
+        sizes[kept, 1], sizes[kept, 2] = n_a[kept], n_b[kept]
+        owner = np.searchsorted(np.cumsum(lengths[kept]), ends)
+        sizes[kept, 3] = np.bincount(owner[same], minlength=len(kept))
+        sizes[kept, 4] = np.bincount(owner[~same], minlength=len(kept))
+
+        cuts = np.concatenate([np.zeros((1, 5), np.int64), np.cumsum(sizes, 0)])
+        tokens, ones, others = (cuts[:, 1] + cuts[:, 2]).tolist(), (4 * cuts[:, 3]).tolist(), (8 * cuts[:, 4]).tolist()
+        n = len(self.groups)
+        while n + len(words) > len(self.facts):
             self.facts = np.concatenate([self.facts, np.zeros_like(self.facts)])
-        for word, a, b in zip(words, found_a, found_b):
-            cut = cut_groups(a.ids, b, self.vocabularies, b" " + word)
-            groups, same, other = cut or ("", [], [])
-            slot = self.slots[word] = len(self.groups)
-            self.facts[slot] = [cut is not None, len(a.ids), len(b), len(same), len(other)]
-            self.groups.append(groups.encode())
-            self.same.append(np.array(same, np.int32).tobytes())
-            self.other.append(np.array(other, np.int64).tobytes())
-            self.size += len(word)
+        self.facts[n:n + len(words)] = sizes
+        self.slots.update(zip(words, range(n, n + len(words))))
+        self.groups += [b"".join(parts[i:j]) for i, j in zip(tokens[:-1], tokens[1:])]
+        self.same += [ids[i:j] for i, j in zip(ones[:-1], ones[1:])]
+        self.other += [pairs[i:j] for i, j in zip(others[:-1], others[1:])]
+        self.size += sum(map(len, words))
 
     def __call__(self, texts: tx.Texts) -> dict[str, pa.Array]:
         """For each text: tokens of A and B, the digest of its groups, its one-to-one links and the others."""
@@ -123,7 +161,9 @@ class Aligner:
         if len(self.slots) + len(new) > REMEMBERED_WORDS or self.size > REMEMBERED_BYTES:
             self._forget()
             new = set(words)
-        self._learn(list(new))
+        words_to_learn = list(new)
+        for low in range(0, len(words_to_learn), NEW_WORDS):
+            self._learn(words_to_learn[low:low + NEW_WORDS])
         slots = np.fromiter(map(self.slots.__getitem__, words), np.int64, len(words))
 
         # A text with a word that its tokens don't spell has no tokens at all.
@@ -133,15 +173,14 @@ class Aligner:
         first = np.concatenate([[0], np.cumsum(np.where(whole, np.diff(first), 0))])
         totals = np.concatenate([np.zeros((1, 5), np.int64), np.cumsum(self.facts[slots], 0)])[first]
         chosen, borders = slots.tolist(), first.tolist()
-        digests = [hashlib.sha256(b";".join(map(self.groups.__getitem__, chosen[a:b]))).hexdigest() if b > a else ""
+        digests = [hashlib.sha256(b"".join(map(self.groups.__getitem__, chosen[a:b]))[:-1]).hexdigest() if b > a else ""
                    for a, b in zip(borders[:-1], borders[1:])]
-        same = np.frombuffer(b"".join(map(self.same.__getitem__, chosen)), np.int32)
-        other = np.frombuffer(b"".join(map(self.other.__getitem__, chosen)), np.int64)
+        same = [b"".join(map(self.same.__getitem__, chosen[a:b])) for a, b in zip(borders[:-1], borders[1:])]
+        other = [b"".join(map(self.other.__getitem__, chosen[a:b])) for a, b in zip(borders[:-1], borders[1:])]
         n = np.diff(totals, axis=0)
         return {"n_a": pa.array(n[:, 1]), "n_b": pa.array(n[:, 2]), "n_groups": pa.array(n[:, 3] + n[:, 4]),
                 "groups_sha256": pa.array(digests, pa.string()),
-                "same": pa.ListArray.from_arrays(totals[:, 3].astype(np.int32), same),
-                "other": pa.ListArray.from_arrays(totals[:, 4].astype(np.int32), other)}
+                "same": pa.array(same, pa.binary()), "other": pa.array(other, pa.binary())}
 
 
 def cut_words(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -168,9 +207,17 @@ def cut_words(texts: tx.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 _ALIGNERS: dict[tuple[str, str], Aligner] = {}
 
 
-def _lists(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The values of a list column end to end, and the row of each."""
-    return column.flatten().to_numpy(), np.repeat(np.arange(len(column)), column.value_lengths().to_numpy())
+def _numbers(column: pa.Array, kind: type) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers in a column of packed arrays end to end, and the row of each."""
+    packed = column.to_pylist()
+    sizes = np.fromiter(map(len, packed), np.int64, len(packed)) // np.dtype(kind).itemsize
+    return np.frombuffer(b"".join(packed), kind), np.repeat(np.arange(len(packed)), sizes)
+
+
+def _count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        pairs, counts = np.unique(_numbers(batch.column("other"), np.int64)[0], return_counts=True)
+        yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], names=["pair", "count"])
 
 
 def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
@@ -198,15 +245,16 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
     counts = "n_a long, n_b long, n_groups long"
     path = scratch_path(spark, f"alignment-{uuid.uuid4().hex}")
     (docs.select("doc_id", "text")
-     .mapInArrow(align, f"doc_id {kind}, {counts}, groups_sha256 string, same array<int>, other array<long>")
+     .mapInArrow(align, f"doc_id {kind}, {counts}, groups_sha256 string, same binary, other binary")
      .withColumn("_row", F.monotonically_increasing_id()).write.parquet(path))
     aligned = spark.read.parquet(path)
 
     vocabularies = Vocabularies(path_a, path_b)
     same, size_b = vocabularies.same, len(vocabularies.bytes_b)
-    same_counts = tally(aligned.select("same"), lambda batches: (b.column("same").flatten().to_numpy() for b in batches),
+    same_counts = tally(aligned.select("same"), lambda batches: (_numbers(b.column("same"), np.int32)[0] for b in batches),
                         len(same))
-    pairs = aligned.select(F.explode("other").alias("pair")).groupBy("pair").count().checkpoint()
+    pairs = (aligned.select("other").mapInArrow(_count_pairs, "pair long, count long")
+             .groupBy("pair").agg(F.sum("count").alias("count")).checkpoint())
 
     # The highest count of each B id: one number for each id of the vocabulary.
     best = np.zeros(size_b, np.int64)
@@ -221,8 +269,8 @@ def align_tokens(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
         same, same_counts, best, keys, key_counts = shared.value
         keys, key_counts = np.append(keys, np.iinfo(np.int64).max), np.append(key_counts, 0)
         for batch in batches:
-            ids, row = _lists(batch.column("same"))
-            pair, pair_row = _lists(batch.column("other"))
+            ids, row = _numbers(batch.column("same"), np.int32)
+            pair, pair_row = _numbers(batch.column("other"), np.int64)
             at = np.searchsorted(keys, pair)
             known = keys[at] == pair
             count = np.concatenate([same_counts[ids], key_counts[at[known]]])
