@@ -149,7 +149,9 @@ def fingerprint_components(docs: DataFrame, words: int = 4) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     signed = docs.select("doc_id", "text").mapInArrow(sign, f"doc_id {kind}, fingerprint long").checkpoint()
     distinct = signed.groupBy("fingerprint").agg(F.min("doc_id").alias("first")).checkpoint()
-    dealt = distinct.select("fingerprint").mapInArrow(_deal, "key long, turned long")
+    # A fingerprint becomes 130 rows, so small partitions are not merged here.
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = distinct.select("fingerprint").repartition(partitions, "fingerprint").mapInArrow(_deal, "key long, turned long")
     roots = connected_components(gathered(dealt, "key").mapInArrow(_meet, "node long, root long"))
     distinct = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
                 .withColumn("root", F.coalesce("root", "fingerprint")))
