@@ -1,4 +1,4 @@
-"""Scoring inference requests and shaping result envelopes.
+"""Shaping result envelopes from scored inference requests.
 
 Every request yields exactly one envelope. Missing objects, undecodable bytes,
 unserved models and non-finite outputs become FAILED envelopes with an error
@@ -9,54 +9,10 @@ reduced to features in the scan's stage and are never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions import expressions as X
-from tessera.session import ship_package, spread
-
-SCORE_FIELDS = [T.StructField("logits", T.ArrayType(T.DoubleType())),
-                T.StructField("score_error", T.StringType())]
-
-
-def _score_batches(models: dict[str, bytes]):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tessera.operators.training import Model
-        loaded = {name: Model.from_bytes(blob) for name, blob in models.items()}
-        for batch in batches:
-            names = batch.column("model_name").to_pylist()
-            feats = batch.column("features").to_pylist()
-            logits, errors = [], []
-            for name, f in zip(names, feats):
-                model = loaded.get(name)
-                if f is None:
-                    logits.append(None)
-                    errors.append(None)
-                elif model is None:
-                    logits.append(None)
-                    errors.append(f"model {name} is not served")
-                else:
-                    out = model.logits(np.asarray(f, dtype=np.float64)[None, :])[0]
-                    logits.append([float(v) for v in out])
-                    errors.append(None)
-            arrays = {n: batch.column(n) for n in batch.schema.names}
-            arrays["logits"] = pa.array(logits, pa.list_(pa.float64()))
-            arrays["score_error"] = pa.array(errors, pa.string())
-            yield pa.RecordBatch.from_pydict(arrays)
-    return run
-
-
-def score(features: DataFrame, models: dict[str, bytes]) -> DataFrame:
-    """Add ``logits`` from the model named in ``model_name``; ``models`` maps
-    served names to saved weights."""
-    ship_package(features.sparkSession)
-    schema = T.StructType(list(features.schema.fields) + SCORE_FIELDS)
-    return spread(features).mapInArrow(_score_batches(dict(models)), schema)
 
 
 def result_envelopes(scored: DataFrame) -> DataFrame:
@@ -80,9 +36,3 @@ def result_envelopes(scored: DataFrame) -> DataFrame:
         F.when(~ok, error).alias("error_msg"),
         F.col("produced_epoch").alias("timestamp"),
     )
-
-
-def envelope_json(envelopes: DataFrame) -> DataFrame:
-    """Envelopes as topic messages: UTF-8 JSON with explicit nulls."""
-    value = F.to_json(F.struct(*envelopes.columns), {"ignoreNullFields": "false"})
-    return envelopes.select(F.lit(None).cast("string").alias("key"), value.alias("value"))

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import hashlib
 import io
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
@@ -22,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.schemas import MODEL_WEIGHTS
 from tessera.session import ship_package
 
 HIDDEN_UNITS = 64
@@ -180,10 +182,6 @@ def train_jobs(samples: DataFrame) -> DataFrame:
     return s.groupBy("training_job_id").applyInPandas(_train_group, HISTORY)
 
 
-def model_outputs(model: Model, features: np.ndarray) -> np.ndarray:
-    return model.logits(features)
-
-
 def assign_batches(samples: DataFrame, batch_size: int | str, order: list[str], key: str = "training_job_id") -> DataFrame:
     """Consecutive mini-batches per job in ``order``; the last may be short.
 
@@ -220,24 +218,25 @@ def final_metrics(history: DataFrame, jobs: DataFrame) -> DataFrame:
                     "epochs", metrics.alias("metrics"))
 
 
-def save_models(history: DataFrame, jobs: DataFrame, root: str) -> None:
-    """Write each job's final weights as an object table (key, weights) under
-    ``root``, keyed tenants/{tenant}/training-jobs/{job}/model/model.npz."""
-    from tessera.functions import expressions as X
-    w = history.filter(F.col("weights").isNotNull()).join(jobs.select("training_job_id", "tenant_id"),
-                                                          "training_job_id", "inner")
-    (w.select(X.model_key("tenant_id", "training_job_id").alias("key"), "training_job_id",
-              F.col("weights").alias("content"))
-     .write.mode("overwrite").partitionBy("training_job_id").parquet(root))
-
-
-def load_model(spark, root: str, training_job_id: str) -> Model:
-    """The saved model of one job."""
-    row = (spark.read.parquet(root).filter(F.col("training_job_id") == training_job_id)
-           .select("content").first())
-    if row is None:
-        raise KeyError(f"no saved model for {training_job_id}")
-    return Model.from_bytes(bytes(row["content"]))
+def _layer_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for frame in frames:
+        rows = []
+        for job, blob in zip(frame["training_job_id"], frame["weights"]):
+            model = Model.from_bytes(bytes(blob))
+            # The standardisation of the inputs becomes part of the first layer.
+            hidden = (model.w1 / model.sigma[:, None]).T
+            for layer, weights, bias in (("hidden", hidden, model.b1 - hidden @ model.mu), ("output", model.w2.T, model.b2)):
+                rows.append((f"{job}/{layer}", job, layer, weights.shape[1], weights.shape[0], weights.ravel().tolist(),
+                             bias.tolist()))
+        yield pd.DataFrame(rows, columns=MODEL_WEIGHTS.names)
+
+
+def model_layers(history: DataFrame) -> DataFrame:
+    """The final weights of every trained job as saved layers, which
+    ``operators.saved_models`` loads and serves under the job's id."""
+    ship_package(history.sparkSession)
+    trained = history.where("weights IS NOT NULL AND error IS NULL").select("training_job_id", "weights")
+    return trained.mapInPandas(_layer_rows, MODEL_WEIGHTS)
 
 
 def _register() -> None:

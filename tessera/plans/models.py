@@ -6,13 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import expressions as X
-from tessera.operators import inference as I
 from tessera.operators import training as TR
-from tessera.operators.batches import ModelSpec
 from tessera.operators.narrowing import narrow
 from tessera.operators.outbox import decode_inference_requests
 from tessera.operators.registry import parse_registry
-from tessera.operators.saved_models import classify_requests
+from tessera.operators.saved_models import classify_requests, evaluate_models, saved_model_spec, score_crops
 from tessera.sources import archives as A
 from tessera.sources.images import DEFAULT_MEAN, DEFAULT_STD, image_features
 from tessera.session import spread
@@ -72,33 +70,6 @@ def train_classifiers(spark: SparkSession, root: str) -> DataFrame:
         "training_job_id", "epoch", "n_samples", "loss", "accuracy")
 
 
-def served_models(spark: SparkSession, root: str) -> dict[str, bytes]:
-    """Weights served per model name: for each trainable architecture, the
-    job model with the best last-epoch accuracy, drawn towards one half as if
-    two more samples had been seen, one right and one wrong: a perfect score on
-    a handful of images counts for little."""
-    h = trained_models(spark, root).filter(F.col("weights").isNotNull() & F.col("error").isNull())
-    h = h.join(read_table(spark, root, "training_jobs").select("training_job_id", "architecture"),
-               "training_job_id", "inner")
-    merit = (F.coalesce("accuracy", F.lit(0.0)) * F.col("n_samples") + 1) / (F.col("n_samples") + 2)
-    best = (h.groupBy("architecture")
-            .agg(F.max_by(F.col("weights"), F.struct(merit, F.col("training_job_id"))).alias("weights")))
-    return {r["architecture"]: bytes(r["weights"]) for r in best.collect()}
-
-
-def request_features(requests: DataFrame, objects: DataFrame, size: int, mean: float, std: float) -> DataFrame:
-    """Requests with their image's pooled features and the first failure reason.
-    Only images that a request names are decoded."""
-    asked = narrow(spread(objects.select(F.col("object_key").alias("input_key"), "content")), "input_key",
-                   requests, "input_key")
-    feats = image_features(asked, "content", size=size, mean=mean, std=std)
-    j = requests.join(feats, "input_key", "left")
-    error = (F.when(F.col("input_key").isNull(), F.lit("request has no input key"))
-             .when(F.col("decodable").isNull(), F.concat(F.lit("object not found: "), F.col("input_key")))
-             .when(~F.col("decodable"), F.concat(F.lit("cannot decode image: "), F.col("decode_error"))))
-    return j.withColumn("error", error)
-
-
 def scoring_requests(outbox: DataFrame) -> DataFrame:
     """Inference requests shaped for scoring: ids, model, input key, file name
     and the produce time (the request's creation time)."""
@@ -109,24 +80,10 @@ def scoring_requests(outbox: DataFrame) -> DataFrame:
     return req.withColumn("filename", F.when(F.col("input_key").isNotNull(), X.basename("input_key")))
 
 
-def pooled_statistics_spec(models: dict[str, bytes], objects: DataFrame, size: int, mean: float,
-                           std: float) -> ModelSpec:
-    """The served classifier as hooks: fetch and reduce each request's image to
-    pooled features, apply the named model's weights, shape envelopes."""
-    def predict(f: DataFrame) -> DataFrame:
-        scored = I.score(f, models)
-        return scored.withColumn("error", F.coalesce(F.col("error"), F.col("score_error")))
-    return ModelSpec(name="pooled-statistics",
-                     preprocess=lambda req: request_features(req, objects, size, mean, std),
-                     predict=predict, postprocess=I.result_envelopes)
-
-
 def score_requests(spark: SparkSession, root: str) -> DataFrame:
     """One result envelope per inference request: fetch, decode, resize,
-    normalise, score with the named model."""
-    size, mean, std = preprocessing_config(spark, root)
-    spec = pooled_statistics_spec(served_models(spark, root), read_table(spark, root, "input_objects"),
-                                  size, mean, std)
+    normalise, score with the saved weights of the named model."""
+    spec = saved_model_spec(read_table(spark, root, "model_weights"), read_table(spark, root, "input_objects"))
     return spec.apply(scoring_requests(read_table(spark, root, "outbox")))
 
 
@@ -149,3 +106,8 @@ def classify_with_saved_models(spark: SparkSession, root: str) -> DataFrame:
     """One verdict or failure per inference request that names a saved model."""
     return classify_requests(decode_inference_requests(read_table(spark, root, "outbox")),
                              read_table(spark, root, "input_objects"), read_table(spark, root, "model_weights"))
+
+
+def evaluate_saved_models(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy and loss of every saved model on the labelled crops of every past job."""
+    return evaluate_models(score_crops(read_table(spark, root, "stored_crops"), read_table(spark, root, "model_weights")))

@@ -96,14 +96,11 @@ CURRENT_TRAINING_JOBS_STREAM_SQL = (
 
 def infer_stream(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Inference requests scored as a stream: one result message per request."""
-    from tessera.plans.models import preprocessing_config, served_models
     from tessera.streaming.consumers import start_infer_stream
     folder = run_folder(spark, "infer")
-    size, mean, std = preprocessing_config(spark, root)
-    models = served_models(spark, root)
     stream = read_table_stream(spark, root, "outbox", max_files_per_trigger)
-    _drain(start_infer_stream(spark, stream, root, models, os.path.join(folder, "out"),
-                              os.path.join(folder, "checkpoint"), size, mean, std, available_now=True))
+    _drain(start_infer_stream(stream, read_table(spark, root, "model_weights"), read_table(spark, root, "input_objects"),
+                              os.path.join(folder, "out"), os.path.join(folder, "checkpoint"), available_now=True))
     msgs = spark.read.parquet(os.path.join(folder, "out")).drop("batch").dropDuplicates(["outbox_id"])
     env = F.from_json("value", "task_id string, model_name string, filename string, status string, "
                                "result struct<label: string, logits: array<double>, probabilities: array<double>>, "

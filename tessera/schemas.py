@@ -115,6 +115,7 @@ TABLES: dict[str, T.StructType] = {
     "face_detections": FACE_DETECTIONS,
     "architectures": ARCHITECTURES,
     "model_weights": MODEL_WEIGHTS,
+    "stored_crops": INPUT_OBJECTS,
 }
 
 # Decoded inference-result message. task_id is read as a variant so that its

@@ -1,28 +1,86 @@
-"""Objects as tables: fetching bytes by key and writing bytes under keys.
+"""Single objects of a store, each a file named by its key under one root.
 
-An object store is modelled as a table of (key, content). Fetching is a join
-from the wanted keys, so a missing object is a row with null content rather
-than a failed job; writing appends or replaces rows partitioned by a column,
-so a rerun overwrites the same partitions instead of adding copies.
+The root can be a path that all machines share or an address that Arrow's file
+systems read and write (``file://``, ``hdfs://``, ``s3://``, ``gs://``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+import posixpath
+import uuid
+from collections.abc import Iterable, Iterator
 
+import pyarrow as pa
+from pyarrow import fs
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import types as T
 
-def read_objects(refs: DataFrame, objects: DataFrame, key_col: str = "key") -> DataFrame:
-    """``refs`` with the object's ``content`` and ``found``; objects have object_key and content."""
-    o = objects.select(F.col("object_key").alias(key_col), "content", F.lit(True).alias("_found"))
-    j = refs.join(o, key_col, "left")
-    return j.withColumn("found", F.coalesce(F.col("_found"), F.lit(False))).drop("_found")
+from tessera.session import ship_package
 
 
-def write_objects(objs: DataFrame, root: str, partition_by: str | None = None) -> None:
-    """Write (key, content) rows; partitions named by ``partition_by`` are
-    replaced on rerun (dynamic partition overwrite)."""
-    writer = objs.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(root)
+def _store(root: str) -> tuple[fs.FileSystem, str]:
+    if "://" in root:
+        return fs.FileSystem.from_uri(root)
+    return fs.LocalFileSystem(), root.removeprefix("file:")
+
+
+def _place(base: str, key: str | None) -> str:
+    """The path of a key; keys that would leave the store are refused."""
+    if not key or key.startswith("/") or not {"", ".", ".."}.isdisjoint(key.split("/")):
+        raise ValueError(f"not an object key: {key!r}")
+    return posixpath.join(base, key)
+
+
+def write_objects(objects: DataFrame, root: str) -> None:
+    """Write each row of ``objects`` (object_key, content) as the object of that key.
+
+    An object is written under a hidden name and then renamed, so a reader
+    never sees half of it, and a task that runs twice leaves it once. Of rows
+    with one key, any can be the last. Null content gives an empty object.
+    """
+    ship_package(objects.sparkSession)
+
+    def put(rows: Iterable[Row]) -> None:
+        store, base = _store(root)
+        for row in rows:
+            path = _place(base, row["object_key"])
+            folder = posixpath.dirname(path)
+            staged = posixpath.join(folder, f".{uuid.uuid4().hex}")
+            store.create_dir(folder, recursive=True)
+            with store.open_output_stream(staged) as out:
+                out.write(bytes(row["content"] or b""))
+            store.move(staged, path)
+
+    objects.select("object_key", "content").foreachPartition(put)
+
+
+def fetch_objects(named: DataFrame, root: str, key: str = "object_key") -> DataFrame:
+    """Add ``content`` and ``fetch_error`` to ``named``: tasks open just the objects it names.
+
+    A key without an object, or one that is null or no valid key, gives a row
+    with null content and the reason.
+    """
+    ship_package(named.sparkSession)
+    kept = [f for f in named.schema.fields if f.name not in ("content", "fetch_error")]
+
+    def get(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, base = _store(root)
+        for batch in batches:
+            # A few rows at a time: images can be large.
+            for part in (batch.slice(i, 64) for i in range(0, batch.num_rows, 64)):
+                found: list[tuple[bytes | None, str | None]] = []
+                for name in part.column(key).to_pylist():
+                    try:
+                        with store.open_input_stream(_place(base, name)) as source:
+                            found.append((source.read(), None))
+                    except FileNotFoundError:
+                        found.append((None, f"object not found: {name}"))
+                    except (OSError, ValueError) as error:
+                        found.append((None, str(error)))
+                content, errors = zip(*found)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(f.name) for f in kept), pa.array(content, pa.binary()), pa.array(errors, pa.string())],
+                    names=[*(f.name for f in kept), "content", "fetch_error"])
+
+    return named.mapInArrow(get, T.StructType([*kept, T.StructField("content", T.BinaryType()),
+                                               T.StructField("fetch_error", T.StringType())]))

@@ -24,13 +24,16 @@ def _start(df: DataFrame, fn, checkpoint: str, available_now: bool, processing_t
     return writer.start()
 
 
-def start_infer_stream(spark: SparkSession, outbox_stream: DataFrame, tables: str, models: dict[str, bytes],
-                       target: str, checkpoint: str, size: int, mean: float, std: float,
-                       available_now: bool = False, processing_time: str = "5 seconds"):
-    """Score each micro-batch of inference requests and publish one result
-    message per request (stateless; output order is not defined)."""
-    from tessera.plans.models import pooled_statistics_spec, scoring_requests
-    spec = pooled_statistics_spec(models, read_table(spark, tables, "input_objects"), size, mean, std)
+def start_infer_stream(outbox_stream: DataFrame, weights: DataFrame, objects: DataFrame | str, target: str,
+                       checkpoint: str, available_now: bool = False, processing_time: str = "5 seconds"):
+    """Score each micro-batch of inference requests with saved weights and publish one
+    result message per request (stateless; output order is not defined).
+
+    With the root of an object store as ``objects``, a batch opens just the images
+    it names; with a table of images, it scans their keys."""
+    from tessera.operators.saved_models import saved_model_spec
+    from tessera.plans.models import scoring_requests
+    spec = saved_model_spec(weights, objects)
 
     def run(batch: DataFrame, batch_id: int) -> None:
         env = spec.apply(scoring_requests(batch.filter(F.col("type") == INFERENCE)))
@@ -74,7 +77,7 @@ def start_train_stream(spark: SparkSession, requests_stream: DataFrame, tables:
         valid = req.join(checks.filter("valid").select("training_job_id"), "training_job_id", "left_semi")
         history = train_from_requests(valid, spark.read.parquet(crops_root), size, mean, std).persist()
         folder = os.path.join(out, f"batch={batch_id}")
-        TR.save_models(history.filter(F.col("error").isNull()), jobs, os.path.join(folder, "models"))
+        TR.model_layers(history).write.mode("overwrite").parquet(os.path.join(folder, "models"))
         ok = history.filter(F.col("error").isNull() & F.col("epoch").isNotNull())
         ok.drop("weights").write.mode("overwrite").parquet(os.path.join(folder, "history"))
         final = TR.final_metrics(ok, req.select("training_job_id", "epochs"))

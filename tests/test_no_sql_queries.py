@@ -62,7 +62,7 @@ def test_score_requests_envelopes(spark, sf001, objects):
     env = {r.outbox_id: r for r in models.score_requests(spark, sf001).collect()}
     reqs = _requests(spark, sf001)
     assert set(env) == {r.outbox_id for r, _ in reqs}
-    served = set(models.served_models(spark, sf001))
+    served = {r.model_name for r in read_table(spark, sf001, "model_weights").where("layer = 'hidden'").collect()}
     for r, key in reqs:
         e = env[r.outbox_id]
         ok_input = key is not None and key in objects and png.decode(objects[key]).decodable
