@@ -220,16 +220,25 @@ def is_json_object(text: Column | str) -> Column:
     return parse_json_object(text, "map<string,string>").isNotNull()
 
 
+#: The key of an object put after a text to see that the text ends where its object does.
+TEXT_END = "_end_of_text"
+
+
 def parse_json_object(text: Column | str, kind: str) -> Column:
-    """The text as ``kind`` when all of it is one JSON object, else null.
+    """The text as ``kind`` (a struct or a map) when all of it is one JSON object, else null.
 
-    The parser stops after the first value it reads; as the only element of an
-    array, an object followed by anything else is malformed."""
+    The parser stops after the first value it reads. The text is therefore read
+    as the first of an array's two elements, the second being a marker: text
+    after the object adds elements, closes the array early or is malformed. A text
+    that holds the marker's key itself is refused.
+    """
     t = col_or(text)
-    items = F.from_json(F.concat(F.lit("["), t, F.lit("]")), f"array<{kind}>",
+    is_struct = kind.startswith("struct<")
+    element = f"{kind[:-1]}, {TEXT_END}: string>" if is_struct else kind
+    items = F.from_json(F.concat(F.lit("["), t, F.lit(f',{{"{TEXT_END}":"1"}}]')), f"array<{element}>",
                         {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"})
-    return F.when((F.size(items) == 1) & t.rlike(r"\}\s*$"),
-                  items[0])
+    whole = (F.size(items) == 2) & items[1][TEXT_END].isNotNull() & ~t.contains(TEXT_END)
+    return F.when(whole & t.rlike(r"\}\s*$"), items[0].dropFields(TEXT_END) if is_struct else items[0])
 
 
 # Message kinds and the schema each decodes with.

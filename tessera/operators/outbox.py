@@ -31,8 +31,8 @@ def decode_outbox(outbox: DataFrame) -> DataFrame:
             .when(F.col("type") == PREPROCESS, F.lit("preprocess"))
             .otherwise(F.lit("unknown")))
     d = outbox.withColumn("kind", kind).withColumn("_obj", _json_object()) \
-        .withColumn("_inf", F.when(F.col("kind") == "inference", inf)) \
-        .withColumn("_pre", F.when(F.col("kind") == "preprocess", pre))
+        .withColumn("_inf", F.when(F.col("_obj") & (F.col("kind") == "inference"), inf)) \
+        .withColumn("_pre", F.when(F.col("_obj") & (F.col("kind") == "preprocess"), pre))
     is_str = X.json_type_is
     inf_ok = is_str(F.col("_inf.task_id"), "STRING") & is_str(F.col("_inf.input_key"), "STRING")
     pre_ok = is_str(F.col("_pre.training_job_id"), "STRING") & is_str(F.col("_pre.zip_path"), "STRING")

@@ -9,6 +9,9 @@ from __future__ import annotations
 import posixpath
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyarrow import fs
@@ -31,29 +34,57 @@ def _place(base: str, key: str | None) -> str:
     return posixpath.join(base, key)
 
 
+@contextmanager
+def _written(store: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A new object, written under a hidden name and renamed when it is complete."""
+    folder = posixpath.dirname(path)
+    staged = posixpath.join(folder, f".{uuid.uuid4().hex}")
+    store.create_dir(folder, recursive=True)
+    with store.open_output_stream(staged) as out:
+        yield out
+    store.move(staged, path)
+
+
 def write_objects(objects: DataFrame, root: str) -> None:
     """Write each row of ``objects`` (object_key, content) as the object of that key.
 
-    An object is written under a hidden name and then renamed, so a reader
-    never sees half of it, and a task that runs twice leaves it once. Of rows
-    with one key, any can be the last. Null content gives an empty object.
+    A reader never sees half an object, and a task that runs twice leaves it
+    once. Of rows with one key, any can be the last. Null content gives an empty
+    object.
     """
     ship_package(objects.sparkSession)
 
     def put(rows: Iterable[Row]) -> None:
         store, base = _store(root)
         for row in rows:
-            path = _place(base, row["object_key"])
-            folder = posixpath.dirname(path)
-            staged = posixpath.join(folder, f".{uuid.uuid4().hex}")
-            store.create_dir(folder, recursive=True)
-            with store.open_output_stream(staged) as out:
+            with _written(store, _place(base, row["object_key"])) as out:
                 out.write(bytes(row["content"] or b""))
-            store.move(staged, path)
 
     objects.select("object_key", "content").foreachPartition(put)
 
 
+def write_texts(parts: DataFrame, root: str) -> None:
+    """Write one text object per key: its ``head``, the ``item`` of every row by
+    ``position`` with commas between, and its ``tail``.
+
+    Rows pass through one by one, so an object may be larger than a task's memory.
+    """
+    ship_package(parts.sparkSession)
+
+    def put(rows: Iterable[Row]) -> None:
+        store, base = _store(root)
+        for key, items in groupby(rows, itemgetter("object_key")):
+            with _written(store, _place(base, key)) as out:
+                row = next(items)
+                out.write((row["head"] + row["item"]).encode())
+                for row in items:
+                    out.write(("," + row["item"]).encode())
+                out.write(row["tail"].encode())
+
+    (parts.select("object_key", "position", "head", "item", "tail").repartition("object_key")
+     .sortWithinPartitions("object_key", "position").foreachPartition(put))
+
+
 def fetch_objects(named: DataFrame, root: str, key: str = "object_key") -> DataFrame:
     """Add ``content`` and ``fetch_error`` to ``named``: tasks open just the objects it names.
 

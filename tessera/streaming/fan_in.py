@@ -1,10 +1,10 @@
 """The result fan-in as a stream.
 
-Each micro-batch adds its results to a summary with one row per task and hour
-(count, failures, first and last arrival). Sessions follow from the summary, so
-they are the same whatever order results arrive in and however they are cut
-into batches; a result may be any time late. A task with millions of results
-costs a row per hour, and no task's results meet in one group.
+Each micro-batch is counted by task and hour and then added to the sessions kept
+in ``session_state``. They are the same whatever order results arrive in and
+however they are cut into batches; a result may be any time late. A batch reads
+the sessions of its tasks, not their earlier results, and no task's results meet
+in one group.
 """
 
 from __future__ import annotations
@@ -13,18 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import expressions as X
-from tessera.operators.sessions import bucket_totals, sessions_of_buckets
 from tessera.sources.messages import decode_results
-from tessera.streaming.landing import earlier_batches, take_over
+from tessera.streaming.landing import take_over
+from tessera.streaming.session_state import add_results
 
 
-def task_states(hours: DataFrame, tasks: DataFrame) -> DataFrame:
+def task_states(sessions: DataFrame, tasks: DataFrame) -> DataFrame:
     """Each known task's last session and number of completed ones."""
-    sessions = (sessions_of_buckets(hours, ["task_id"], X.RESULT_STATE_TTL_SECONDS, ["n_failed"])
-                .join(tasks.select("task_id", "num_image"), "task_id"))
+    sessions = sessions.join(tasks.select("task_id", "num_image"), "task_id").withColumns(
+        {"first_arrived_at": F.timestamp_micros("first_t"), "last_arrived_at": F.timestamp_micros("last_t")})
     done = F.col("n_results") >= F.col("num_image")
     last = F.max_by(F.struct(F.when(done, "COMPLETED").otherwise("RUNNING").alias("status"), "n_results", "n_failed",
-                             "first_arrived_at", "last_arrived_at"), F.col("session"))
+                             "first_arrived_at", "last_arrived_at"), F.col("first_t"))
     return (sessions.groupBy("task_id").agg(last.alias("s"), F.count_if(done).alias("completed_sessions"))
             .select("task_id", "s.*", "completed_sessions"))
 
@@ -55,17 +55,11 @@ def _apply(tasks: DataFrame, target: str):
          .parquet(f"{target}_quarantine/{part}"))
         fresh = take_over(decoded.where("is_valid").select("topic", "partition", "offset", "arrived_at", "task_id", "status"),
                           f"{target}_state/landed", batch_id)
-        hours = bucket_totals(fresh, ["task_id"], "arrived_at", X.RESULT_STATE_TTL_SECONDS,
-                              {"n_failed": F.col("status") == "FAILED"})
-        hours.write.mode("overwrite").parquet(f"{target}_state/hours/{part}")
-        hours = spark.read.schema(hours.schema).parquet(f"{target}_state/hours/{part}")
-
-        earlier = earlier_batches(spark, f"{target}_state/hours", batch_id)
-        earlier = earlier.drop("batch").join(hours.select("task_id").distinct(), "task_id", "left_semi")
-        now = task_states(hours.unionByName(earlier), tasks)
+        before, after = add_results(spark, fresh, f"{target}_state/sessions", batch_id)
+        now = task_states(after, tasks)
         now.write.mode("overwrite").parquet(f"{target}/{part}")
         now = spark.read.schema(now.schema).parquet(f"{target}/{part}")
-        _changes(now, task_states(earlier, tasks)).write.mode("overwrite").parquet(f"{target}_changes/{part}")
+        _changes(now, task_states(before, tasks)).write.mode("overwrite").parquet(f"{target}_changes/{part}")
     return run
 
 

@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.functions import expressions as X
 from tessera.sources import storage
 from tessera.sources.messages import LANDED_KEY
 
 
-def earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> DataFrame | None:
-    """What batches before this one wrote under ``folder``."""
-    if not storage.exists(spark, folder):
-        return None
-    return spark.read.parquet(folder).where(F.col("batch") < batch_id)
+def landed_on(spark: SparkSession, folder: str, days: Iterable[dt.date], schema: T.StructType) -> DataFrame:
+    """What has been taken over under ``folder`` of the records that arrived on ``days``.
+    Only the folders of these days are listed and read."""
+    schema = T.StructType([*schema.fields, T.StructField("arrival_day", T.DateType()), T.StructField("batch", T.LongType())])
+    paths = [path for path in (f"{folder}/arrival_day={day}" for day in sorted(days)) if storage.exists(spark, path)]
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths)
 
 
 def take_over(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
@@ -24,13 +31,11 @@ def take_over(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
     days of the batch are searched. There is no limit to how late a record may
     be. A replayed batch replaces its own log.
     """
-    spark = rows.sparkSession
-    rows = rows.dropDuplicates(LANDED_KEY).withColumn("arrival_day", X.utc_day("arrived_at"))
-    seen = earlier_batches(spark, folder, batch_id)
-    if seen is not None:
-        low, high = rows.agg(F.min("arrival_day"), F.max("arrival_day")).first()
-        seen = seen.where(F.col("arrival_day").between(F.lit(low), F.lit(high)))
-        rows = rows.join(seen.select(*LANDED_KEY), LANDED_KEY, "left_anti")
-    path = f"{folder}/batch={batch_id}"
-    rows.write.mode("overwrite").partitionBy("arrival_day").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path).drop("arrival_day")
+    spark, schema = rows.sparkSession, rows.schema
+    rows = rows.dropDuplicates(LANDED_KEY).withColumn("arrival_day", X.utc_day("arrived_at").cast("date"))
+    days = [r[0] for r in rows.select("arrival_day").distinct().collect()]
+    seen = landed_on(spark, folder, days, schema).where(F.col("batch") < batch_id)
+    fresh = rows.join(seen.select(*LANDED_KEY), LANDED_KEY, "left_anti").withColumn("batch", F.lit(batch_id).cast("long"))
+    (fresh.select(*schema.names, "arrival_day", "batch").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("arrival_day", "batch").parquet(folder))
+    return landed_on(spark, folder, days, schema).where(F.col("batch") == batch_id).select(*schema.names)

@@ -1,6 +1,8 @@
 """Streaming jobs equal their batch forms, whatever the micro-batches and restarts."""
 
+import json
 import os
+import random
 import shutil
 import tempfile
 
@@ -13,7 +15,7 @@ from tessera.operators import outbox as O
 from tessera.plans import jobs as job_plans
 from tessera.plans import results
 from tessera.sources.tables import read_table
-from tessera.streaming import fan_in, job_table, relay
+from tessera.streaming import fan_in, job_table, relay, session_state
 from tessera.streaming.sources import read_table_stream
 from tests.compare import compare, duck
 
@@ -152,8 +154,49 @@ def test_result_documents_stream_equals_batch(spark, sf001, stage):
                                     available_now=True)
     q.awaitTermination(900)
     assert q.exception() is None
-    ok, msg = compare(docs.current_status(spark, out), duck(sf001), results.COLLECT_RESULTS_SQL)
+    ok, msg = compare(fan_in.task_status(spark, os.path.join(out, "status")), duck(sf001), results.COLLECT_RESULTS_SQL)
     assert ok, msg
     got = docs.documents(spark, out).select("task_id", "seq", "filename", "status")
     want = result_plans.result_documents(spark, sf001).select("task_id", "seq", "filename", "status")
     assert sorted(str(tuple(r)) for r in got.collect()) == sorted(str(tuple(r)) for r in want.collect())
+
+    # Each document is one JSON object under its key, with the same rows in order.
+    rows = {}
+    for r in docs.documents(spark, out).orderBy("task_id", "seq").collect():
+        rows.setdefault(r.task_id, []).append((r.filename, r.status, r.error_msg))
+    store = os.path.join(out, "objects", "results")
+    assert sorted(os.listdir(store)) == sorted(rows)
+    for task_id, want_rows in rows.items():
+        with open(os.path.join(store, task_id, "result.json"), encoding="utf-8") as file:
+            found = json.load(file)
+        assert list(found) == ["task_id", "num_image", "results"] and found["task_id"] == task_id
+        assert [(r["filename"], r["status"], r["error_msg"]) for r in found["results"]] == want_rows
+
+
+def test_sessions_merge_in_any_order(spark):
+    """Results at most ten seconds apart belong together, also when what joins them comes last."""
+    rng = random.Random(6)
+    times = [0, 8, 16, 30, 37, 60, 71]
+    want = [(0, 16, 3), (30, 37, 2), (60, 60, 1), (71, 71, 1)]
+    for _ in range(3):
+        rng.shuffle(times)
+        state = spark.createDataFrame([], session_state.SESSIONS)
+        for t in times:
+            new = spark.createDataFrame([("a", t * 1_000_000, t * 1_000_000, 1, 0)], session_state.SESSIONS)
+            state = session_state.merge_sessions(state.unionByName(new), 10)
+            state = spark.createDataFrame(state.collect(), session_state.SESSIONS)
+        assert sorted((r.first_t // 1_000_000, r.last_t // 1_000_000, r.n_results) for r in state.collect()) == want
+
+
+def test_a_repeated_batch_leaves_the_same_state(spark, tmp_path):
+    folder = str(tmp_path / "sessions")
+    at = lambda *rows: spark.createDataFrame(rows, "task_id string, arrived_at string, status string").withColumn(
+        "arrived_at", F.to_timestamp("arrived_at"))
+    batches = [at(("a", "2026-02-02 00:00:00", "SUCCESS"), ("b", "2026-02-02 00:00:00", "FAILED")),
+               at(("a", "2026-02-09 00:00:00", "SUCCESS")), at(("a", "2026-02-05 00:00:00", "FAILED"))]
+    for batch_id in (0, 1, 1, 2, 2):
+        before, after = session_state.add_results(spark, batches[batch_id], folder, batch_id)
+        got = sorted((r.task_id, r.n_results, r.n_failed) for r in after.collect())
+        assert got == [[("a", 1, 0), ("b", 1, 1)], [("a", 1, 0), ("a", 1, 0)], [("a", 1, 0), ("a", 2, 1)]][batch_id]
+    # The last batch read the parts of its own task alone.
+    assert {r.task_id for r in before.collect()} == {"a"}

@@ -13,6 +13,7 @@ from tessera.functions import expressions as X
 from tessera.functions import png
 from tessera.operators.requests import resubmit_failed_images
 from tessera.operators.results import verdict_consistency
+from tessera.operators.outbox import decode_outbox
 from tessera.operators.saved_models import classify_requests
 from tessera.sources.messages import decode_results
 from tessera.sources.tables import read_table
@@ -24,6 +25,8 @@ def test_only_whole_json_objects_count(spark):
     # Made-up and deliberately malformed messages.
     cases = {'{"task_id":"a"}': True, ' {"task_id":"a"} \n': True, '{"task_id":"a","timestamp":NaN}': True,
              '{"task_id":"a"} xyz': False, "{'task_id':'a'}": False, '{"task_id":"a"},{"task_id":"b"}': False,
+             '{"task_id":"a"}]{"b":1}': False, '{"task_id":"a"},{"task_id":"b"}]': False, '{"task_id":"a"}, }': False,
+             '{"task_id":"a"},{"_end_of_text":"1"}]}': False, '{"task_id":"a","result":{"logits":[NaN,1]}}': True,
              '{"task_id":5}': False, "null": False, "": False, '{"task_id":"a"': False, '[{"task_id":"a"}]': False}
     rows = spark.createDataFrame([(v, "t", 0, i) for i, v in enumerate(cases)], "value string, topic string, partition int, offset long")
     assert {r.value: r.is_valid for r in decode_results(rows).collect()} == cases
@@ -31,6 +34,15 @@ def test_only_whole_json_objects_count(spark):
     assert objects == {**cases, '{"task_id":5}': True}
 
 
+def test_events_with_text_after_the_object_give_no_fields(spark):
+    payload = '{"task_id":"t","input_key":"a/b.png","num_image":2}'
+    rows = spark.createDataFrame([(0, payload), (1, payload + " x"), (2, payload + "]{}")], "outbox_id long, payload string")
+    rows = rows.withColumns({"task_id": F.lit("t"), "model_id": F.lit("m"), "type": F.lit("inference-request"),
+                             "created_at": F.current_timestamp()})
+    got = {r.outbox_id: (r.payload_ok, r.input_key, r.num_image) for r in decode_outbox(rows).collect()}
+    assert got == {0: (True, "a/b.png", 2), 1: (False, None, None), 2: (False, None, None)}
+
+
 def test_short_logits_are_not_finite(spark):
     rows = spark.createDataFrame([(0, [1.0]), (1, []), (2, None), (3, [0.0, 2.0])], "offset long, logits array<double>")
     rows = rows.select("offset", "logits", F.lit(0).alias("partition"), F.lit("t").alias("task_id"), F.lit("FAKE").alias("label"),
