@@ -30,17 +30,33 @@ def communication_matrix(block_rows: list[int], n_shards: int, seed: int) -> np.
     return matrix
 
 
+def hypergeometric(draw: np.random.Generator, good: int, bad: int, taken: int) -> int:
+    """How many of ``taken`` rows, drawn without replacement, come from the ``good`` ones.
+
+    Holds for any number of rows. The law is inverted over all counts within
+    twelve standard deviations of the likeliest; what lies beyond is rarer than
+    a random number can tell.
+    """
+    total = good + bad
+    likeliest = (taken + 1) * (good + 1) // (total + 2)
+    deviation = (taken * (good / total) * (bad / total) * ((total - taken) / max(total - 1, 1))) ** 0.5
+    reach = int(12 * deviation) + 40
+    low, high = max(0, taken - bad, likeliest - reach), min(good, taken, likeliest + reach)
+    counts = np.arange(low, high + 1)
+    # The log-ratio of each count's probability to that of the count before it.
+    before, after = counts[:-1], counts[1:]
+    ratios = np.log(good - before) + np.log(taken - before) - np.log(after) - np.log(bad - taken + after)
+    logs = np.concatenate([[0.0], np.cumsum(ratios)])
+    sums = np.cumsum(np.exp(logs - logs.max()))
+    return int(counts[min(np.searchsorted(sums, draw.random() * sums[-1], "right"), len(counts) - 1)])
+
+
 def _draw(draw: np.random.Generator, left: np.ndarray, rows: int) -> np.ndarray:
-    if left.sum() < 10**9:
-        return draw.multivariate_hypergeometric(left, rows, method="marginals")
-    # Beyond the generator's range, binomial draws by remaining share stand in;
-    # the clip keeps every count feasible, so sizes stay exact.
+    """Rows that go to each shard, which has room for ``left``, out of ``rows``."""
     out, rest = np.zeros_like(left), int(left.sum())
-    for j, have in enumerate(left):
-        rest -= int(have)
-        low, high = max(0, rows - rest), min(int(have), rows)
-        share = have / (have + rest) if have + rest else 0.0
-        out[j] = min(max(int(draw.binomial(rows, share)), low), high)
+    for j, have in enumerate(left.tolist()):
+        rest -= have
+        out[j] = hypergeometric(draw, have, rest, rows) if have + rest else 0
         rows -= int(out[j])
     return out
 
