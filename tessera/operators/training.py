@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.functions import expressions as X
 from tessera.schemas import MODEL_WEIGHTS
 from tessera.session import ship_package
 
@@ -231,12 +232,15 @@ def _layer_rows(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame(rows, columns=MODEL_WEIGHTS.names)
 
 
-def model_layers(history: DataFrame) -> DataFrame:
+def model_layers(history: DataFrame, jobs: DataFrame) -> DataFrame:
     """The final weights of every trained job as saved layers, which
-    ``operators.saved_models`` loads and serves under the job's id."""
+    ``operators.saved_models`` loads and serves under the job's id. ``key`` is
+    the model's key among the job's objects."""
     ship_package(history.sparkSession)
     trained = history.where("weights IS NOT NULL AND error IS NULL").select("training_job_id", "weights")
-    return trained.mapInPandas(_layer_rows, MODEL_WEIGHTS)
+    layers = trained.mapInPandas(_layer_rows, MODEL_WEIGHTS).withColumn("training_job_id", F.col("model_name"))
+    owners = jobs.select("training_job_id", X.model_key("tenant_id", "training_job_id").alias("key"))
+    return layers.join(owners, "training_job_id")
 
 
 def _register() -> None:

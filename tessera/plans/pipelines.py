@@ -146,7 +146,7 @@ def run_training(spark: SparkSession, tables: str, out: str, run_time) -> DataFr
     _write_run(_job_events(valid, F.lit("TRAINING"), F.lit(None).cast("string"), run_time), events, run_time)
     history = M.trained_models(spark, tables, valid).persist()
     ok_hist = history.filter(F.col("error").isNull() & F.col("epoch").isNotNull())
-    _write_run(TR.model_layers(history), os.path.join(out, "models"), run_time)
+    _write_run(TR.model_layers(history, jobs), os.path.join(out, "models"), run_time)
     final = TR.final_metrics(ok_hist, jobs)
     completed = final.select("training_job_id", F.lit("COMPLETED").alias("status"),
                              F.lit(None).cast("string").alias("error_msg"), "metrics", _ts(run_time).alias("changed_at"))

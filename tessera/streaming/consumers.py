@@ -77,7 +77,7 @@ def start_train_stream(spark: SparkSession, requests_stream: DataFrame, tables:
         valid = req.join(checks.filter("valid").select("training_job_id"), "training_job_id", "left_semi")
         history = train_from_requests(valid, spark.read.parquet(crops_root), size, mean, std).persist()
         folder = os.path.join(out, f"batch={batch_id}")
-        TR.model_layers(history).write.mode("overwrite").parquet(os.path.join(folder, "models"))
+        TR.model_layers(history, jobs).write.mode("overwrite").parquet(os.path.join(folder, "models"))
         ok = history.filter(F.col("error").isNull() & F.col("epoch").isNotNull())
         ok.drop("weights").write.mode("overwrite").parquet(os.path.join(folder, "history"))
         final = TR.final_metrics(ok, req.select("training_job_id", "epochs"))

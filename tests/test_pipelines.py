@@ -5,6 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from tessera.operators.saved_models import load_models
 from tessera.plans import pipelines as P
 from tessera.plans import results
 from tessera.streaming import snapshots
@@ -56,6 +57,7 @@ def test_preparation_and_training_jobs(spark, sf001):
     models = spark.read.parquet(os.path.join(tout, "models"))
     assert {r.training_job_id for r in models.select("training_job_id").collect()} == done
     assert models.filter(~F.col("key").rlike(r"^tenants/[^/]+/training-jobs/[^/]+/model/model\.npz$")).count() == 0
+    assert set(load_models(models).names) == done
 
 
 def test_enqueue_jobs_emit_nothing_on_rerun(spark, sf001):

@@ -91,7 +91,8 @@ def test_trained_models_are_served_with_the_same_outputs(spark):
     history = TR.train_jobs(spark.createDataFrame(
         samples, "training_job_id string, epochs int, batch_size int, lr double, features array<double>, "
                  "label_index long, sample_key string")).persist()
-    served = S.load_models(TR.model_layers(history))
+    jobs = spark.createDataFrame([("job-0", "t"), ("job-1", "t")], "training_job_id string, tenant_id string")
+    served = S.load_models(TR.model_layers(history, jobs))
     assert served.names == ["job-0", "job-1"]
     got = served.logits(np.stack([S.image_inputs(p) for p in images]))
     for r in history.where("weights IS NOT NULL").collect():
