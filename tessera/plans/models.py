@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions import expressions as X
 from tessera.operators import training as TR
+from tessera.operators.batches import architecture, registered_architectures
 from tessera.operators.narrowing import narrow
 from tessera.operators.outbox import decode_inference_requests
 from tessera.operators.registry import parse_registry
 from tessera.operators.saved_models import classify_requests, evaluate_models, saved_model_spec, score_crops
 from tessera.sources import archives as A
 from tessera.sources.images import DEFAULT_MEAN, DEFAULT_STD, image_features
-from tessera.session import spread
+from tessera.session import scratch_path, spread
 from tessera.sources.tables import read_table
 
 DEFAULT_INPUT_SIZE = 256
@@ -48,19 +53,19 @@ def trained_models(spark: SparkSession, root: str, only: DataFrame | None = None
     """History and final weights of every job whose architecture has a
     registered trainer (see ``operators.batches.register_architecture``), or of
     those in ``only`` (training_job_id)."""
-    from functools import reduce
-
-    from tessera.operators.batches import architecture, registered_architectures
     size, mean, std = preprocessing_config(spark, root)
-    names = registered_architectures()
-    jobs = read_table(spark, root, "training_jobs").filter(F.col("architecture").isin(*names))
+    jobs = read_table(spark, root, "training_jobs").filter(F.col("architecture").isin(*registered_architectures()))
     jobs = jobs if only is None else jobs.join(only, "training_job_id", "left_semi")
-    samples = training_samples(jobs, read_table(spark, root, "archives"), size, mean, std)
+    return train_by_architecture(training_samples(jobs, read_table(spark, root, "archives"), size, mean, std), jobs)
+
+
+def train_by_architecture(samples: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Train every job's samples with the trainer registered for its architecture."""
     per_arch = jobs.select("training_job_id", "architecture")
     parts = [architecture(name).trainer(samples.join(per_arch.filter(F.col("architecture") == name)
                                                      .select("training_job_id"), "training_job_id", "left_semi"))
-             for name in names]
-    return reduce(lambda a, b: a.unionByName(b), parts)
+             for name in registered_architectures()]
+    return reduce(DataFrame.unionByName, parts)
 
 
 def train_classifiers(spark: SparkSession, root: str) -> DataFrame:
@@ -111,3 +116,10 @@ def classify_with_saved_models(spark: SparkSession, root: str) -> DataFrame:
 def evaluate_saved_models(spark: SparkSession, root: str) -> DataFrame:
     """Accuracy and loss of every saved model on the labelled crops of every past job."""
     return evaluate_models(score_crops(read_table(spark, root, "stored_crops"), read_table(spark, root, "model_weights")))
+
+
+def run_training_jobs(spark: SparkSession, root: str) -> DataFrame:
+    """Every requested training job taken from its archive to a saved model, and how it ended."""
+    from tessera.plans import pipelines
+    out = scratch_path(spark, f"runs/training-jobs-{uuid.uuid4().hex}")
+    return pipelines.run_training_jobs(spark, root, out, dt.datetime.now(dt.timezone.utc))

@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from tessera.functions import expressions as X
 from tessera.operators import crops as C
 from tessera.operators import datasets as D
+from tessera.operators import job_log
+from tessera.operators import job_runs as JR
 from tessera.operators import jobs as J
 from tessera.operators import results as R
 from tessera.operators import training as TR
@@ -89,10 +91,16 @@ def apply_job_updates(spark: SparkSession, tables: str, out: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _job_events(df: DataFrame, status: F.Column, error: F.Column, at) -> DataFrame:
-    """Job change-log rows."""
-    return df.select("training_job_id", status.alias("status"), error.alias("error_msg"),
-                     F.lit(None).cast("string").alias("metrics"), _ts(at).alias("changed_at"))
+def _change(jobs: DataFrame, status: str, error: F.Column | None = None) -> DataFrame:
+    """A status for every job of ``jobs``, as a change of its row."""
+    error = F.lit(None).cast("string") if error is None else error
+    return jobs.select("training_job_id", F.lit(status).alias("status"), error.alias("error_msg"))
+
+
+def job_rows(spark: SparkSession, tables: str, out: str) -> DataFrame:
+    """Every job's current row, with what runs that write to ``out`` have made of it."""
+    return job_log.job_rows(read_table(spark, tables, "training_jobs"), read_table(spark, tables, "job_updates"),
+                            os.path.join(out, "job_events"))
 
 
 def run_preparation(spark: SparkSession, tables: str, out: str, run_time, outbox: DataFrame | None = None) -> DataFrame:
@@ -104,13 +112,13 @@ def run_preparation(spark: SparkSession, tables: str, out: str, run_time, outbox
     archives = read_table(spark, tables, "archives")
     detections = read_table(spark, tables, "face_detections")
     queued = D.queued_jobs(jobs, outbox)
-    events = os.path.join(out, "job_events")
+    events, service_log = os.path.join(out, "job_events"), read_table(spark, tables, "job_updates")
     # Visible before the work starts, so a run that stops midway leaves its jobs RUNNING.
-    _write_run(_job_events(queued, F.lit("RUNNING"), F.lit(None).cast("string"), run_time), events, run_time)
+    job_log.append_changes(_change(queued, "RUNNING"), events, service_log, run_time)
     statuses = D.prepare_datasets(jobs, outbox, archives, detections).persist()
-    failed = _job_events(statuses.filter(F.col("status") == "FAILED"), F.lit("FAILED"),
-                         F.concat(F.lit("dataset preparation failed: "), F.col("reason")), run_time)
-    _write_run(failed, events, run_time, 2)
+    failed = _change(statuses.filter(F.col("status") == "FAILED"), "FAILED",
+                     F.concat(F.lit("dataset preparation failed: "), F.col("reason")))
+    job_log.append_changes(failed, events, service_log, run_time)
 
     prepared = queued.join(statuses.filter(F.col("status") == "PREPARED"), "training_job_id", "left_semi")
     owners = prepared.select("training_job_id", "tenant_id", F.col("zip_path").alias("object_key"))
@@ -142,18 +150,20 @@ def run_training(spark: SparkSession, tables: str, out: str, run_time) -> DataFr
     jobs = read_table(spark, tables, "training_jobs")
     checks = validate_architectures(jobs, read_table(spark, tables, "architectures"))
     valid = checks.filter("valid").select("training_job_id")
-    events = os.path.join(out, "job_events")
-    _write_run(_job_events(valid, F.lit("TRAINING"), F.lit(None).cast("string"), run_time), events, run_time)
+    events, service_log = os.path.join(out, "job_events"), read_table(spark, tables, "job_updates")
+    job_log.append_changes(_change(valid, "TRAINING"), events, service_log, run_time)
     history = M.trained_models(spark, tables, valid).persist()
     ok_hist = history.filter(F.col("error").isNull() & F.col("epoch").isNotNull())
     _write_run(TR.model_layers(history, jobs), os.path.join(out, "models"), run_time)
     final = TR.final_metrics(ok_hist, jobs)
-    completed = final.select("training_job_id", F.lit("COMPLETED").alias("status"),
-                             F.lit(None).cast("string").alias("error_msg"), "metrics", _ts(run_time).alias("changed_at"))
-    failed = _job_events(history.filter(F.col("error").isNotNull()), F.lit("FAILED"), F.col("error"), run_time)
-    invalid = _job_events(checks.filter(~F.col("valid")), F.lit("FAILED"),
-                          F.concat(F.lit("architecture check failed: "), F.col("error_kind")), run_time)
-    _write_run(completed.unionByName(failed).unionByName(invalid), events, run_time, 2)
+    completed = final.select("training_job_id", F.lit("COMPLETED").alias("status"), "metrics")
+    failed = _change(history.filter(F.col("error").isNotNull()), "FAILED", F.col("error"))
+    without_samples = _change(valid.join(history, "training_job_id", "left_anti"), "FAILED",
+                              F.lit("no usable image is labelled real or fake"))
+    invalid = _change(checks.filter(~F.col("valid")), "FAILED",
+                      F.concat(F.lit("architecture check failed: "), F.col("error_kind")))
+    job_log.append_changes(completed.unionByName(failed.unionByName(without_samples).unionByName(invalid), True),
+                           events, service_log, run_time)
     result = (final.join(checks.select("training_job_id", "error_kind"), "training_job_id", "right")
               .select("training_job_id", "loss", "accuracy", "epochs", "metrics", "error_kind"))
     _overwrite(result, os.path.join(out, "training_summary"))
@@ -161,6 +171,56 @@ def run_training(spark: SparkSession, tables: str, out: str, run_time) -> DataFr
     return spark.read.parquet(os.path.join(out, "training_summary"))
 
 
+def run_training_jobs(spark: SparkSession, tables: str, out: str, run_time, jobs_per_wave: int = 20_000) -> DataFrame:
+    """Take every requested job from its archive to a saved model.
+
+    Job rows (see ``job_rows``) go to RUNNING, TRAINING and COMPLETED with
+    metrics, or to FAILED with a message. Models are saved under ``out`` (see
+    ``read_job_models``). Jobs run in waves of about ``jobs_per_wave``; a run
+    after a stop takes up only the jobs that aren't finished. Returns the
+    outcome of every requested job.
+    """
+    events, service_log = os.path.join(out, "job_events"), read_table(spark, tables, "job_updates")
+    requested = D.queued_jobs(read_table(spark, tables, "training_jobs"), read_table(spark, tables, "outbox"))
+    finished = job_log.read_log(spark, events).where("outcome IS NOT NULL")
+    todo = _written(requested.join(finished, "training_job_id", "left_anti"), _run_output(out, "jobs"))
+    waves = -(-todo.count() // jobs_per_wave)
+    for wave in range(waves):
+        jobs = todo.where(F.pmod(F.xxhash64("training_job_id"), F.lit(waves)) == wave)
+        _run_wave(spark, tables, out, jobs, lambda changes: job_log.append_changes(changes, events, service_log, run_time))
+    return (job_log.read_log(spark, events).where("outcome IS NOT NULL")
+            .select("training_job_id", "status", "outcome.*"))
+
+
+def _written(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written as a table and read again, so that no later step computes it anew."""
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def _run_wave(spark: SparkSession, tables: str, out: str, jobs: DataFrame, record) -> None:
+    """Train ``jobs``; ``record`` appends changes of their rows."""
+    record(_change(jobs, "RUNNING"))
+    folder = _run_output(out, "wave")
+    items = _written(JR.job_items(jobs, read_table(spark, tables, "archives"), read_table(spark, tables, "face_detections"),
+                                  *M.preprocessing_config(spark, tables)), f"{folder}/items")
+    checks = _written(JR.check_jobs(jobs, items), f"{folder}/checks")
+    good = jobs.join(checks.where("error_kind IS NULL"), "training_job_id", "left_semi")
+    record(_change(good, "TRAINING"))
+    history = _written(M.train_by_architecture(JR.job_samples(good, items), good), f"{folder}/history")
+    JR.save_job_models(history, jobs, out)
+
+    metrics = TR.final_metrics(history.where("error IS NULL"), jobs)
+    errors = history.where("error IS NOT NULL").select("training_job_id", "error")
+    ended = checks.join(metrics, "training_job_id", "left").join(errors, "training_job_id", "left")
+    kind = F.coalesce("error_kind", F.when(F.col("error").isNotNull(), "TRAINING_FAILED"))
+    messages = F.create_map(*(F.lit(text) for pair in JR.MESSAGES.items() for text in pair))
+    record(ended.select(
+        "training_job_id", F.when(kind.isNull(), "COMPLETED").otherwise("FAILED").alias("status"), "metrics",
+        F.coalesce(F.try_element_at(messages, F.col("error_kind")), F.col("error"), F.lit("")).alias("error_msg"),
+        F.struct(kind.alias("error_kind"), "n_real", "n_fake", "loss", "accuracy").alias("outcome")))
+
+
 def _run_output(out: str, name: str) -> str:
     """A fresh folder for one run's report of what it did."""
     import uuid
