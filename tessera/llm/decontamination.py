@@ -20,7 +20,7 @@ from tessera.llm import text as tx
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
-#: Items of fewer words must occur unchanged: with an edit they can't be told from ordinary text.
+#: By default, items of fewer words must occur unchanged: with an edit they can't be told from ordinary text.
 EDITED_WORDS = 8
 #: Of a longer run, so many words are looked up.
 RUN_WORDS = 8
@@ -35,15 +35,15 @@ def split_words(texts: tx.Texts) -> tx.Words:
     return tx.words(texts, cuts=tx.unspaced(texts.data))
 
 
-def allowed_edits(size: np.ndarray, tolerance: float) -> np.ndarray:
+def allowed_edits(size: np.ndarray, tolerance: float, edited_words: int = EDITED_WORDS) -> np.ndarray:
     """The most edits with which items of ``size`` words still count as found."""
-    return np.where(size < EDITED_WORDS, 0, np.floor(tolerance * size + 1e-9)).astype(np.int64)
+    return np.where(size < edited_words, 0, np.floor(tolerance * size + 1e-9)).astype(np.int64)
 
 
 class Benchmark:
     """Items as word hashes, and the runs of which a passage within ``tolerance`` holds one unchanged."""
 
-    def __init__(self, rows: pa.Table, tolerance: float = 0.2):
+    def __init__(self, rows: pa.Table, tolerance: float = 0.2, edited_words: int = EDITED_WORDS):
         texts = list(tx.chunks(rows.to_batches(), limit=1 << 40))
         self.ids = rows.column("item_id").combine_chunks() if len(rows) else pa.array([], pa.int64())
         found = [split_words(t) for t in texts]
@@ -51,7 +51,9 @@ class Benchmark:
         sizes = np.concatenate([np.zeros(0, np.int64), *(np.diff(f.first) for f in found)])
         self.first = np.concatenate([[0], np.cumsum(sizes)])
         self.item = np.repeat(np.arange(len(sizes)), sizes)
-        runs = np.where(sizes > 0, np.minimum(allowed_edits(sizes, tolerance) + 1, sizes), 0)
+        #: The most edits allowed in each item.
+        self.allowed = allowed_edits(sizes, tolerance, edited_words)
+        runs = np.where(sizes > 0, np.minimum(self.allowed + 1, sizes), 0)
         item = np.repeat(np.arange(len(sizes)), runs)
         number = np.arange(len(item)) - np.repeat(np.cumsum(runs) - runs, runs)
         start, end = (self.first[item] + n * sizes[item] // runs[item] for n in (number, number + 1))
@@ -89,8 +91,8 @@ def edit_distances(doc: np.ndarray, low: np.ndarray, high: np.ndarray, bench: Be
     return best
 
 
-def matches(texts: tx.Texts, bench: Benchmark, tolerance: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(text, item, edits) of every item found in a text with at most ``tolerance`` edits per word."""
+def matches(texts: tx.Texts, bench: Benchmark) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(text, item, edits) of every item found in a text with no more edits than it may have."""
     none = (np.zeros(0, np.int64),) * 3
     found = split_words(texts)
     if not len(found.hashes) or not bench.runs:
@@ -116,7 +118,7 @@ def matches(texts: tx.Texts, bench: Benchmark, tolerance: float) -> tuple[np.nda
     for some in np.split(pairs, cuts) if len(pairs) else []:
         item, begin, where = some.T
         size = np.diff(bench.first)[item]
-        allowed = allowed_edits(size, tolerance)
+        allowed = bench.allowed[item]
         slack = allowed + 1
         low = np.maximum(begin - slack, found.first[where])
         high = np.minimum(begin + size + slack, found.first[where + 1])
@@ -132,13 +134,14 @@ def matches(texts: tx.Texts, bench: Benchmark, tolerance: float) -> tuple[np.nda
     return tuple(best[fresh].T)
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", tolerance: float = 0.2) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", tolerance: float = 0.2,
+               edited_words: int = EDITED_WORDS) -> DataFrame:
     """Add ``leaks`` to every row of ``docs``: the benchmark items its text holds,
     as (item_id, edits), with at most ``tolerance`` word edits per item word.
 
     ``benchmark`` has item_id and text. Words ignore case and punctuation; in
     scripts without spaces each character counts as one. Every such passage is
-    found. Items of under 8 words must occur unchanged. Null items and items
+    found. Items of under ``edited_words`` words must occur unchanged. Null items and items
     without words are in no text, and a null text has no leaks.
     """
     spark = docs.sparkSession
@@ -153,16 +156,16 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, text: str = "text", tolera
     names = [f"_leaks_{b}" for b in range(blocks)]
     for b, name in enumerate(names):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
-        docs = docs.mapInArrow(_search(spark.sparkContext.broadcast(Benchmark(part.toArrow(), tolerance)), text, tolerance, name),
+        docs = docs.mapInArrow(_search(spark.sparkContext.broadcast(Benchmark(part.toArrow(), tolerance, edited_words)), text, name),
                                f"{fields}, {name} {kind}")
         fields += f", {name} {kind}"
     return docs.withColumn("leaks", reduce(F.concat, map(F.col, names))).drop(*names)
 
 
-def _search(bench, text: str, tolerance: float, name: str):
+def _search(bench, text: str, name: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in tx.chunks(batches, text):
-            where, item, edits = matches(texts, bench.value, tolerance)
+            where, item, edits = matches(texts, bench.value)
             values = pa.StructArray.from_arrays([bench.value.ids.take(pa.array(item)), pa.array(edits.astype(np.int32))],
                                                 names=["item_id", "edits"])
             offsets = np.searchsorted(where, np.arange(len(texts) + 1)).astype(np.int32)

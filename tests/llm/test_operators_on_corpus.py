@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import math
 import os
 import random
 import re
@@ -147,6 +148,46 @@ def test_edited_notice_is_found_on_neighbouring_diagonals(spark):
     assert (row.base_labels, row.labels) == ("", "notice-mit") and 0.75 <= row.score < 1
 
 
+def ordered_pairs(words: list[str], notice: list[str], drift: int) -> int:
+    """The most word pairs of a notice that a text has in order, near one diagonal: the plain table of a common subsequence."""
+    text, wanted = list(zip(words, words[1:])), list(zip(notice, notice[1:]))
+    best = 0
+    for middle in {i - j for i, a in enumerate(text) for j, b in enumerate(wanted) if a == b}:
+        row = [0] * (len(wanted) + 1)
+        for i, a in enumerate(text):
+            new = [0]
+            for j, b in enumerate(wanted):
+                match = row[j] + 1 if a == b and abs(i - j - middle) <= drift else 0
+                new.append(max(match, row[j + 1], new[j]))
+            row = new
+        best = max(best, row[-1])
+    return best
+
+
+def test_licence_notices_match_plain_alignment(spark):
+    """Made-up edits of notices: words dropped, added, repeated, moved or scattered."""
+    rng, texts = random.Random(3), []
+    for label, notice in licenses.NOTICES:
+        words = notice.split()
+        scattered = [w for a, b in zip(words, words[1:]) for w in (a, b, "filler")]
+        swapped = words[len(words) // 2:] + words[:len(words) // 2]
+        texts += [words, scattered, swapped, words + prose(2, 30).split() + words[::-1]]
+        for share in (0.05, 0.1, 0.2):
+            edited = [v for w in words for v in rng.choice([[], ["new"], [w, "new"], [w, w]] if rng.random() < share else [[w]])]
+            texts.append(prose(1, 9).split() + edited + prose(2, 9).split())
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.labels.split(",") for r in licenses.scan_licenses(docs).collect()}
+    named = 0
+    for i, text in enumerate(texts):
+        for label, notice in licenses.NOTICES:
+            pairs = len(notice.split()) - 1
+            chain = ordered_pairs(text, notice.split(), math.ceil(0.15 * pairs))
+            assert (label in found[i]) == (chain >= math.ceil(0.75 * pairs)), (label, i, chain, pairs)
+            named += label in found[i]
+    assert named > len(licenses.NOTICES)
+    assert all(label not in found[7 * n + 1] for n, (label, _) in enumerate(licenses.NOTICES))
+
+
 def test_repetition_metrics_match_brute_force(spark, sf001, texts):
     for r in repetition.repetition_rules(spark, sf001).collect():
         text = texts[r.doc_id]
@@ -194,25 +235,27 @@ def test_long_and_short_items_are_verified_alike():
     bench = decontamination.Benchmark(pa.table({"item_id": [1, 2], "text": [short, long]}))
     docs = pa.RecordBatch.from_pydict({"text": [f"{prose(5, 50)} {short}", long.replace("elm", "yew"), prose(6, 900)]})
     (texts,) = tx.chunks([docs])
-    text, item, edits = decontamination.matches(texts, bench, 0.2)
+    text, item, edits = decontamination.matches(texts, bench)
     assert (text.tolist(), item.tolist()) == ([0, 1], [0, 1])
     assert edits.tolist() == [0, sum("elm" in w for w in long.split())]
 
 
-@pytest.mark.parametrize("size", [1, 3, 7, 8, 9, 10, 12, 15, 20, 40])
-def test_every_passage_within_the_tolerance_is_found(size):
+@pytest.mark.parametrize("size, edited_words", [(1, 8), (3, 8), (7, 8), (8, 8), (9, 8), (10, 8), (12, 8), (15, 8), (20, 8),
+                                                (40, 8), (4, 5), (5, 5), (7, 5)])
+def test_every_passage_within_the_tolerance_is_found(size, edited_words):
     """Unedited and with as many edits as allowed, at every place in the text."""
     rng = random.Random(size)
     items = [[f"q{size}x{k}y{i}" for i in range(size)] for k in range(60)]
-    bench = decontamination.Benchmark(pa.table({"item_id": range(60), "text": [" ".join(w) for w in items]}))
-    allowed, texts = size // 5 if size >= 8 else 0, []
+    bench = decontamination.Benchmark(pa.table({"item_id": range(60), "text": [" ".join(w) for w in items]}),
+                                      edited_words=edited_words)
+    allowed, texts = size // 5 if size >= edited_words else 0, []
     for k, words in enumerate(items + items):
         words = list(words)
         for at in sorted(rng.sample(range(size), allowed if k < 60 else 0), reverse=True):
             words[at:at + 1] = rng.choice([[], ["new"], [words[at], "new"]])
         texts.append(f"{prose(k, k % 9)} {' '.join(words)} {prose(k + 1, 20)}")
     (chunk,) = tx.chunks([pa.RecordBatch.from_pydict({"text": texts})])
-    text, item, edits = decontamination.matches(chunk, bench, 0.2)
+    text, item, edits = decontamination.matches(chunk, bench)
     assert list(zip(text, item)) == [(k, k % 60) for k in range(120)]
     assert edits.max() <= allowed and not edits[60:].any()
 
@@ -222,7 +265,7 @@ def test_passages_without_spaces_are_found():
     bench = decontamination.Benchmark(pa.table({"item_id": [1], "text": [item]}))
     texts = [f"昔の人は{item}と詠んだ", f"昔の人は{item.replace('海', '川')}と詠んだ", "昔の人は川を見た"]
     (chunk,) = tx.chunks([pa.RecordBatch.from_pydict({"text": texts})])
-    text, _, edits = decontamination.matches(chunk, bench, 0.2)
+    text, _, edits = decontamination.matches(chunk, bench)
     assert (text.tolist(), edits.tolist()) == ([0, 1], [0, 1])
 
 
