@@ -79,21 +79,24 @@ def longest_chain(matches: Column) -> Column:
     return F.size(F.aggregate(ordered, F.expr("CAST(array() AS array<int>)"), extend))
 
 
-def _verified(votes: DataFrame, n_words: int) -> DataFrame:
-    """Add ``chain`` to the votes for notices: the word pairs that stand in order around
-    each diagonal, at most ``drift`` diagonals away; 0 where these are too few for the notice."""
+def _verified(votes: DataFrame, n_columns: int) -> DataFrame:
+    """Add ``chain`` to votes: for exact phrases the word pairs on the diagonal; for notices those
+    that stand in order around it, at most ``drift`` diagonals away. Diagonals with too few pairs
+    around them for a notice go."""
     # Between whole numbers, so that rounding doesn't move a diagonal out of reach.
-    along = Window.partitionBy("_row", "phrase").orderBy(F.col("diagonal") / (F.col("drift") + 0.5))
-    near = along.rangeBetween(-1, 1)
-    hopeful = (votes.withColumn("_likely", F.sum("n_votes").over(near) >= F.col("needed"))
-               .withColumn("_used", F.max("_likely").over(near)))
-    bits = F.array(*(f"covered_{n}" for n in range(n_words)))
-    around = hopeful.where("_used").withColumn("_around", F.collect_list(F.struct("diagonal", bits.alias("bits"))).over(near))
+    near = (Window.partitionBy("_row", "phrase").orderBy(F.col("diagonal") / (F.col("drift") + 0.5))
+            .rangeBetween(-1, 1))
+    alone = F.col("exact") | F.col("phrase").isNull()
+    likely = votes.withColumn("_likely", ~alone & (F.sum("n_votes").over(near) >= F.col("needed")))
+    used = likely.withColumn("_used", F.max("_likely").over(near)).where(alone | F.col("_used"))
+    bits = F.array(*(f"covered_{n}" for n in range(n_columns)))
+    around = used.withColumn("_around", F.collect_list(F.when(~alone, F.struct("diagonal", bits.alias("bits")))).over(near))
     places = F.sequence(F.lit(0), F.col("n_pairs") - 1)
     matches = F.flatten(F.transform("_around", lambda d: F.transform(
         F.filter(places, lambda at: F.getbit(F.get(d["bits"], (at / 64).cast("int")), at % 64) == 1),
         lambda at: F.struct((d["diagonal"] + at).alias("word"), at.alias("at")))))
-    return around.where("_likely").withColumn("chain", longest_chain(matches)).drop("_likely", "_used", "_around")
+    return (around.where(alone | F.col("_likely")).drop("_likely", "_used")
+            .withColumn("chain", F.when(alone, F.col("n_votes").cast("int")).otherwise(longest_chain(matches))))
 
 
 def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text",
@@ -127,11 +130,8 @@ def scan_licenses(docs: DataFrame, key: str = "doc_id", text: str = "text",
     votes = found.groupBy("_row", "_key", "n_words", "phrase", "label", "exact", "n_pairs",
                           (F.col("word") - F.col("at")).alias("diagonal")).agg(F.count("at").alias("n_votes"), *covered)
 
-    # Each text keeps a row without a phrase, from its last word.
     votes = votes.withColumns({"drift": F.ceil(F.col("n_pairs") * drift), "needed": F.ceil(F.col("n_pairs") * min_covered)})
-    notes = _verified(votes.where("NOT exact"), n_columns)
-    merged = (votes.where("exact OR phrase IS NULL").withColumn("chain", F.col("n_votes").cast("int"))
-              .unionByName(notes).withColumn("share", F.col("chain") / F.col("n_pairs")))
+    merged = _verified(votes, n_columns).withColumn("share", F.col("chain") / F.col("n_pairs"))
 
     place = F.col("exact") & (F.col("share") == 1)
     named = place | (~F.col("exact") & (F.col("chain") >= F.col("needed")))
