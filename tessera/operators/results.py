@@ -414,10 +414,9 @@ def serving_coverage(tasks: DataFrame, outbox: DataFrame, results: DataFrame, ar
                     F.coalesce(F.col("has_model_file"), F.lit(False)).alias("has_model_file"))
 
 
-def request_turnaround(requests: DataFrame, results: DataFrame) -> DataFrame:
-    """Per model: requests, requests answered, and mean and longest seconds
-    from a request to the first result for the same task, file and model
-    landing at or after it.
+def first_answers(requests: DataFrame, results: DataFrame) -> DataFrame:
+    """Per request: model_id, asked_at and answered_at, when the first result for the same
+    task, file and model landed at or after it (null: none).
 
     ``requests``: model_id, task_id, file, created_at. The first later result
     is found with a window over (task, file, model) on the union of requests
@@ -432,9 +431,51 @@ def request_turnaround(requests: DataFrame, results: DataFrame) -> DataFrame:
     w = (Window.partitionBy("task_id", "file", "model_id").orderBy(F.col("_t").asc_nulls_last(), "_kind")
          .rowsBetween(Window.currentRow, Window.unboundedFollowing))
     nxt = F.min(F.when(F.col("_kind") == 1, F.col("_t"))).over(w)
-    asked = (events.withColumn("_answer", nxt).filter(F.col("_kind") == 0)
-             .withColumn("_answer", F.when(F.col("_t").isNotNull(), F.col("_answer"))))
-    secs = (F.unix_micros("_answer") - F.unix_micros("_t")) / F.lit(1_000_000.0)
+    return (events.withColumn("_answer", nxt).filter(F.col("_kind") == 0)
+            .select("model_id", F.col("_t").alias("asked_at"), F.when(F.col("_t").isNotNull(), F.col("_answer")).alias("answered_at")))
+
+
+def request_turnaround(requests: DataFrame, results: DataFrame) -> DataFrame:
+    """Per model: requests, requests answered, and mean and longest seconds
+    from a request to its first answer (see ``first_answers``)."""
+    asked = first_answers(requests, results)
+    secs = (F.unix_micros("answered_at") - F.unix_micros("asked_at")) / F.lit(1_000_000.0)
     return (asked.groupBy("model_id")
-            .agg(F.count(F.lit(1)).alias("n_requests"), F.count("_answer").alias("n_answered"),
+            .agg(F.count(F.lit(1)).alias("n_requests"), F.count("answered_at").alias("n_answered"),
                  F.avg(secs).alias("avg_seconds"), F.max(secs).alias("max_seconds")))
+
+
+def peak_in_flight(answers: DataFrame, per_consumer: int = 100) -> DataFrame:
+    """Per model and UTC day: the most requests in flight at one moment, the first such
+    moment, and how many consumers that takes at ``per_consumer`` requests each.
+
+    ``answers`` are rows of ``first_answers``. A request is in flight from when it
+    is asked until just before its answer; unanswered ones don't count. Requests
+    are first added up by moment and hour. Running totals within an hour start
+    from the sum of earlier hours, so a busy model is spread over many groups.
+    """
+    done = answers.where("answered_at > asked_at")
+    change = lambda at, by: done.select("model_id", F.col(at).alias("t"), F.lit(by).alias("n"))
+    changes = change("asked_at", 1).unionByName(change("answered_at", -1))
+    # What is in flight as a day starts counts for that day.
+    starts = changes.select("model_id", F.date_trunc("day", "t").alias("t"), F.lit(0).alias("n")).distinct()
+    moments = (changes.unionByName(starts).groupBy("model_id", "t").agg(F.sum("n").alias("n"))
+               .withColumn("hour", F.date_trunc("hour", "t")))
+
+    hours = moments.groupBy("model_id", "hour").agg(F.sum("n").alias("n"))
+    by_hour = Window.partitionBy("model_id").orderBy("hour")
+    before = hours.select("model_id", "hour", (F.sum("n").over(by_hour) - F.col("n")).alias("before"))
+    within = Window.partitionBy("model_id", "hour").orderBy("t")
+    running = moments.withColumn("n", F.sum("n").over(within)).join(before, ["model_id", "hour"])
+    level = F.col("before") + F.col("n")
+    days = running.groupBy("model_id", F.to_date("t").alias("day")).agg(
+        F.max(F.struct(level.alias("peak"), (-F.unix_micros("t")).alias("at"))).alias("top"), F.max_by(level, "t").alias("left"))
+
+    # On days without any change, what the last day left is in flight throughout.
+    following = F.lead("day").over(Window.partitionBy("model_id").orderBy("day"))
+    quiet = (days.withColumn("next", following).where("left > 0 AND next > date_add(day, 1)")
+             .select("model_id", F.explode(F.sequence(F.date_add("day", 1), F.date_sub("next", 1))).alias("day"),
+                     F.col("left").alias("peak")).withColumn("peak_at", F.col("day").cast("timestamp")))
+    busy = days.select("model_id", "day", "top.peak", F.timestamp_micros(-F.col("top.at")).alias("peak_at"))
+    return busy.where("peak > 0").unionByName(quiet).withColumn(
+        "consumers", F.ceil(F.col("peak") / per_consumer).cast("long"))

@@ -458,16 +458,23 @@ LEFT JOIN architectures a ON a.architecture = t.model_id
 """
 
 
-def request_turnaround(spark: SparkSession, root: str) -> DataFrame:
-    """Per model: how long inference requests waited for their first result."""
-    res = valid_results(read_table(spark, root, "result_messages"), dedupe=False)
+def _requests_and_results(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     req = decode_inference_requests(read_table(spark, root, "outbox")).filter(F.col("input_key").isNotNull()).select(
         "model_id", "task_id", X.basename("input_key").alias("file"), "created_at")
-    return R.request_turnaround(req, res)
+    return req, valid_results(read_table(spark, root, "result_messages"), dedupe=False)
 
 
-REQUEST_TURNAROUND_SQL = f"""
-WITH {VALID_RESULTS_CTE},
+def request_turnaround(spark: SparkSession, root: str) -> DataFrame:
+    """Per model: how long inference requests waited for their first result."""
+    return R.request_turnaround(*_requests_and_results(spark, root))
+
+
+def peak_requests_in_flight(spark: SparkSession, root: str) -> DataFrame:
+    """Per model and day: the most requests in flight at one moment, to size the serving fleet."""
+    return R.peak_in_flight(R.first_answers(*_requests_and_results(spark, root)))
+
+
+ANSWERS_CTE = f"""{VALID_RESULTS_CTE},
 req AS (
   SELECT outbox_id, model_id, task_id, created_at,
          regexp_extract(json_extract_string(payload, '$.input_key'), '[^/]*$') AS file
@@ -481,9 +488,31 @@ ans AS (
           WHERE v.task_id = r.task_id AND v.filename = r.file AND v.model_name = r.model_id
             AND v.arrived_at >= r.created_at) AS answered_at
   FROM req r
-)
+)"""
+
+REQUEST_TURNAROUND_SQL = f"""
+WITH {ANSWERS_CTE}
 SELECT model_id, count(*) AS n_requests, count(answered_at) AS n_answered,
        avg((epoch_us(answered_at) - epoch_us(created_at)) / 1000000.0) AS avg_seconds,
        max((epoch_us(answered_at) - epoch_us(created_at)) / 1000000.0) AS max_seconds
 FROM ans GROUP BY model_id
 """
+
+
+# Counts the requests in flight at every moment one begins, and at every midnight.
+PEAK_REQUESTS_IN_FLIGHT_SQL = f"""
+WITH {ANSWERS_CTE},
+live AS (SELECT model_id, created_at AS s, answered_at AS e FROM ans WHERE answered_at > created_at),
+moments AS (
+  SELECT model_id, s AS t FROM live
+  UNION
+  SELECT model_id, unnest(generate_series(date_trunc('day', s), e, INTERVAL 1 DAY)) AS t FROM live
+),
+counted AS (
+  SELECT m.model_id, CAST(m.t AS DATE) AS day, m.t, count(*) AS n
+  FROM moments m JOIN live l ON l.model_id = m.model_id AND l.s <= m.t AND m.t < l.e
+  GROUP BY ALL
+)
+SELECT model_id, day, n AS peak, t AS peak_at, CAST(ceil(n / 100.0) AS BIGINT) AS consumers
+FROM counted QUALIFY row_number() OVER (PARTITION BY model_id, day ORDER BY n DESC, t) = 1
+"""
