@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions import expressions as X
+from tessera.operators.ids import with_ids
 
 # Fields a job update may carry; a null means "not set by this write".
 UPDATABLE = ["status", "zip_path", "metrics", "error_msg", "ray_job_id"]
@@ -152,24 +153,25 @@ def attach_archive_paths(jobs: DataFrame, archives: DataFrame) -> DataFrame:
                     (F.col("own_key").isNull() & F.col("other_key").isNotNull()).alias("tenant_mismatch"))
 
 
-def register_training_jobs(requests: DataFrame, now) -> DataFrame:
-    """New job rows with deterministic ids, PENDING status and empty defaults.
+def register_training_jobs(requests: DataFrame, now, taken: DataFrame | None = None) -> DataFrame:
+    """New job rows with repeatable ids, PENDING status and empty defaults.
 
     ``requests`` carries request_key, tenant_id, architecture, epochs,
-    batch_size, lr and face_based; ``now`` is the registration time.
+    batch_size, lr and face_based; ``now`` is the registration time. No id is
+    one of another request or of the rows in ``taken``.
     """
     ts = F.to_timestamp(F.lit(now)) if isinstance(now, str) else F.lit(now)
-    return requests.select(
-        "request_key", X.make_id("training", "request_key").alias("training_job_id"), "tenant_id",
+    return with_ids(requests, "training", "training_job_id", taken).select(
+        "request_key", "training_job_id", "tenant_id",
         F.lit("PENDING").alias("status"), "architecture", "epochs", "batch_size", "lr", "face_based",
         F.lit("").alias("zip_path"), F.lit("").alias("result_url"), F.lit(None).cast("string").alias("metrics"),
         F.lit("").alias("error_msg"), F.lit("").alias("ray_job_id"), ts.alias("created_at"), ts.alias("updated_at"))
 
 
-def register_tasks(requests: DataFrame, now) -> DataFrame:
-    """New task rows with deterministic ids, PENDING status and defaults."""
+def register_tasks(requests: DataFrame, now, taken: DataFrame | None = None) -> DataFrame:
+    """New task rows with repeatable ids, PENDING status and defaults (see ``register_training_jobs``)."""
     ts = F.to_timestamp(F.lit(now)) if isinstance(now, str) else F.lit(now)
-    return requests.select(
-        "request_key", X.make_id("task", "request_key").alias("task_id"), "tenant_id", "model_id", "num_image",
+    return with_ids(requests, "task", "task_id", taken).select(
+        "request_key", "task_id", "tenant_id", "model_id", "num_image",
         F.lit("PENDING").alias("status"), F.lit("").alias("result_url"), F.lit(None).cast("string").alias("meta"),
         ts.alias("created_at"), ts.alias("updated_at"))

@@ -30,6 +30,7 @@ from tessera.operators.narrowing import narrow
 from tessera.operators.registry import validate_architectures
 from tessera.plans import models as M
 from tessera.session import spread
+from tessera.sources import storage
 from tessera.sources.messages import quarantined_results, valid_results
 from tessera.sources.tables import read_table
 from tessera.streaming import snapshots
@@ -323,11 +324,15 @@ def run_attach_archive_paths(spark: SparkSession, tables: str, out: str, run_tim
     return spark.read.parquet(path)
 
 
-def append_new_rows(spark: SparkSession, table: str, rows: DataFrame, key: str) -> DataFrame:
-    """Append rows whose ``key`` the table does not hold yet (a rerun adds
-    none) as a new snapshot version; returns the rows added."""
-    current = snapshots.read_current(spark, table)
-    new = rows if current is None else rows.join(current.select(key), key, "left_anti")
-    combined = new if current is None else current.unionByName(new)
-    snapshots.write_version(combined, table, int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000))
-    return new
+def append_registered(requests: DataFrame, register, table: str, now) -> DataFrame:
+    """Append a row for every request that ``table`` doesn't hold yet, and return the table.
+
+    ``register`` is ``register_tasks`` or ``register_training_jobs``. A rerun adds
+    nothing; after a stop it adds what is missing.
+    """
+    spark = requests.sparkSession
+    known = spark.read.parquet(table) if storage.exists(spark, f"{table}/_SUCCESS") else None
+    if known is not None:
+        requests = requests.join(known.select("request_key"), "request_key", "left_anti")
+    register(requests, now, known).write.mode("append").parquet(table)
+    return spark.read.parquet(table)
