@@ -10,7 +10,8 @@ substrings. Neighbouring strings share anchors and form pieces, one per 35 bytes
 on average, and equal strings always lie in pieces of equal anchors. Pieces that
 occur whole more than once are settled by their hashes. Where pieces share the
 anchor but differ, as at the borders of a copied passage, their suffixes are
-sorted, and the longest previous factor at each position tells the copies.
+sorted by their first ``length`` bytes: of those that are equal there, all but
+the earliest are copies.
 """
 
 from __future__ import annotations
