@@ -3,10 +3,11 @@
 One model is counted on toxic texts, one on ordinary texts. Both discount their
 word counts and interpolate them with the same continuation counts (after how
 many different words a word occurs), so that an expression rare in one class is
-smoothed by what both have seen. Log-likelihood ratios are summed over the words
-that clearly favour the toxic model and divided by the text's length; ordinary
-differences of topic or language between the classes stay below that margin.
-A curve fitted on labelled texts kept apart turns the result into a probability.
+smoothed by what both have seen. Most words of a toxic text are ordinary ones, so
+its likelihood is that of a mixture: each word comes from the toxic model with
+probability TOXIC_SHARE, else from the ordinary one. The difference of the two
+log-likelihoods, over all words and divided by their number, is the evidence;
+a curve fitted on labelled texts kept apart turns it into a probability.
 """
 
 from __future__ import annotations
@@ -22,17 +23,18 @@ from tessera.llm import text as tx
 from tessera.session import checkpoint_dir, ship_package
 from tessera.sources.tables import read_table
 
-DISCOUNT = 1.5
-#: Log-likelihood ratio from which a word speaks for a toxic text.
-MARGIN = 1.0
+DISCOUNT = 0.75
+#: Share of a toxic text's words that the toxic model explains.
+TOXIC_SHARE = 0.02
 #: One of so many labelled texts is kept from the counts to calibrate the score.
 CALIBRATION_FOLDS = 5
 #: Word pairs are counted in cells: parts by the word, times parts by the word before it, so that no word is one task's work.
 WORD_PARTS, BEFORE_PARTS = 64, 16
 #: Words a task holds before it sends its counts on.
 HELD_WORDS = 4 << 20
-#: Bits of the screen that most words stop at before they are joined with the model; it never decides alone.
-SCREEN_BITS = 1 << 26
+#: Words that make up at least one part in so many of the labelled text, hence at most so many words, are sent to
+#: every task; all others are joined with the model.
+FREQUENT = 1 << 22
 
 #: Bytes of a pair in a block: two hashes and two counts.
 PAIR_BYTES = 24
@@ -102,67 +104,72 @@ def count_words(labelled: DataFrame) -> DataFrame:
             .groupBy("word").agg(*(F.sum(c).alias(c) for c in ("ordinary", "toxic", "contexts"))))
 
 
-def telling_words(counted: DataFrame) -> DataFrame:
-    """The words that favour the toxic model by more than MARGIN, and by how much
-    more (``beyond``). A word that toxic texts hold no more often than the
-    discount tells nothing."""
-    total = counted.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("ordinary", "toxic", "contexts")), F.count("*")).first()
-    # The larger class is scaled down to the smaller, so that one discount treats both alike.
-    smaller = min(total[0], total[1]) + 1
-    scaled = [F.col(c) * F.lit(smaller / (total[i] + 1)) for i, c in enumerate(("ordinary", "toxic"))]
-    left = counted.agg(*(F.coalesce(F.sum(F.least(c, F.lit(DISCOUNT))), F.lit(0.0)) + 1 for c in scaled)).first()
-    shared = (F.col("contexts") + 1) / F.lit(float(max(total[2] + total[3], 1)))
-    ordinary, toxic = (F.greatest(c - DISCOUNT, F.lit(0.0)) + F.lit(mass) * shared for c, mass in zip(scaled, left))
-    return (counted.where(scaled[1] > DISCOUNT).select("word", (F.log(toxic / ordinary) - MARGIN).alias("beyond"))
-            .where("beyond > 0"))
-
-
-def _screen(words: DataFrame) -> np.ndarray:
-    """A bit for each class of word hashes that has a telling word."""
-    place = F.pmod("word", F.lit(SCREEN_BITS)) + 1
-    rows = words.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")).collect()
-    screen = np.zeros((SCREEN_BITS >> 15, 1 << 12), np.uint8)
-    for r in rows:
-        screen[r["part"] - 1] = np.frombuffer(r["bits"], np.uint8)
-    return screen.ravel()
-
-
-def _evidence(rows: DataFrame, words: DataFrame, screen, text: str, kept: list[str]) -> DataFrame:
-    """The columns ``kept`` of every row, and ``evidence``: what the text's words add
-    beyond MARGIN, per word, on a log scale (0: nothing)."""
+def compare_words(counted: DataFrame) -> tuple[DataFrame, float]:
+    """For every counted word, by how much it makes a text likelier toxic than
+    ordinary (``ratio``, a difference of log-likelihoods) and its share of all
+    words (``share``); and the ratio of a word never counted."""
+    total = counted.agg(*(F.coalesce(F.sum(c), F.lit(0)) for c in ("ordinary", "toxic", "contexts")), F.count("*"),
+                        *(F.coalesce(F.sum(F.least(c, F.lit(DISCOUNT))), F.lit(0.0)) for c in ("ordinary", "toxic"))).first()
+    # Each model keeps room for one unknown word, which follows no word so far.
+    shared = (F.col("contexts") + 1) / F.lit(float(total[2] + total[3] + 1))
+    ordinary, toxic = ((F.greatest(F.col(c) - DISCOUNT, F.lit(0.0)) + F.lit(total[4 + i] + 1) * shared) / F.lit(total[i] + 1.0)
+                       for i, c in enumerate(("ordinary", "toxic")))
+    unknown = (total[5] + 1) / (total[1] + 1) / ((total[4] + 1) / (total[0] + 1))
+    return (counted.select("word", F.log(1 - TOXIC_SHARE + TOXIC_SHARE * toxic / ordinary).alias("ratio"),
+                           ((F.col("ordinary") + F.col("toxic")) / F.lit(total[0] + total[1] + 1.0)).alias("share")),
+            float(np.log(1 - TOXIC_SHARE + TOXIC_SHARE * unknown)))
+
+
+def _frequent(words: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The frequent words in order of their hashes, and their ratios."""
+    table = words.where(F.col("share") >= 1 / FREQUENT).select("word", "ratio").toArrow()
+    word, ratio = table["word"].to_numpy().view(np.uint64), table["ratio"].to_numpy()
+    order = np.argsort(word)
+    # The last entry is no word; it keeps every search inside the table.
+    return np.append(word[order], np.uint64(0)), np.append(ratio[order], 0.0)
+
+
+def _evidence(rows: DataFrame, words: DataFrame, unknown: float, frequent, text: str, kept: list[str]) -> DataFrame:
+    """The columns ``kept`` of every row, and ``evidence``: the mean ratio of the
+    text's words. A text without words has the lowest there is."""
     names = [f"_kept_{i}" for i in range(len(kept))]
     rows = rows.select(F.col(text).alias("text"), F.monotonically_increasing_id().alias("_row"),
                        *(F.col(f"`{c}`").alias(n) for c, n in zip(kept, names)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table, ratio = frequent.value
         for texts in tx.chunks(batches):
             found = tx.words(texts)
-            place = found.hashes % np.uint64(SCREEN_BITS)
-            at = np.flatnonzero(screen.value[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1)
-            owner, word = found.text_of()[at], found.hashes[at]
-            owner, word, times = _add_up(owner, word, np.ones((1, len(at)), np.int64)) if len(at) else (owner, word, at[None])
-            share = times[0] / np.diff(found.first)[owner]
-            # Each text also has a row of its own, which carries the columns and stands for no word.
+            distinct, place = np.unique(found.hashes, return_inverse=True)
+            at = np.searchsorted(table[:-1], distinct)
+            known = (table[at] == distinct) & (at < len(table) - 1)
+            owner, n = found.text_of(), np.diff(found.first)
+            summed = np.bincount(owner, np.where(known, ratio[at], 0.0)[place], len(texts))
+            mean = np.where(n > 0, summed / np.maximum(n, 1), np.log(1 - TOXIC_SHARE))
+            rest = np.flatnonzero(~known[place])
+            owner, word = owner[rest], found.hashes[rest]
+            owner, word, times = _add_up(owner, word, np.ones((1, len(rest)), np.int64)) if len(rest) else (owner, word, rest[None])
+            # Each text has a row of its own, which carries the columns and what its frequent words add.
             ids = texts.rows.column("_row").to_numpy()
             none = pa.nulls(len(owner), pa.int64())
             columns = pa.chunked_array([pa.array(np.arange(len(texts))), none]).combine_chunks()
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([ids, ids[owner]])),
                  tx.column(np.concatenate([tx.mix(ids.astype(np.uint64)), word])),
-                 pa.array(np.concatenate([np.zeros(len(texts)), share])),
-                 *(texts.rows.column(n).take(columns) for n in names)], names=["_row", "word", "share", *names])
+                 pa.array(np.concatenate([np.zeros(len(texts)), times[0] / n[owner]])),
+                 pa.chunked_array([pa.array(mean), none.cast(pa.float64())]).combine_chunks(),
+                 *(texts.rows.column(n).take(columns) for n in names)], names=["_row", "word", "part", "mean", *names])
 
-    fields = ", ".join(["_row long, word long, share double",
+    fields = ", ".join(["_row long, word long, part double, mean double",
                         *(f"{n} {rows.schema[n].dataType.simpleString()}" for n in names)])
-    mean = F.sum(F.col("share") * F.coalesce("beyond", F.lit(0.0)))
-    return (rows.mapInArrow(find, fields).join(words, "word", "left").groupBy("_row")
-            .agg(F.log1p(1000 * mean).alias("evidence"), *(F.first(n, ignorenulls=True).alias(n) for n in names))
+    ratio = F.coalesce("mean", F.col("part") * F.coalesce("ratio", F.lit(unknown)))
+    return (rows.mapInArrow(find, fields).join(words.select("word", "ratio"), "word", "left").groupBy("_row")
+            .agg(F.sum(ratio).alias("evidence"), *(F.first(n, ignorenulls=True).alias(n) for n in names))
             .select(*(F.col(n).alias(c) for c, n in zip(kept, names)), "evidence"))
 
 
 def _calibrate(bins: list, step: float) -> tuple[float, float]:
-    """Logistic curve through (evidence bin, label, count) rows, by Newton steps with a slight ridge."""
+    """Logistic curve through (bin of evidence, label, count) rows, by Newton steps with a slight ridge."""
     if not bins:
         return 1.0, -3.0
     x, y, n = (np.array(v, float) for v in zip(*bins))
@@ -192,17 +199,19 @@ def score_toxicity(docs: DataFrame, labelled: DataFrame, text: str = "text", kep
     checkpoint_dir(spark)
     labelled = labelled.where("toxic IN (0, 1)").select("text", F.col("toxic").cast("long").alias("toxic"), "fold")
     apart = F.pmod("fold", F.lit(CALIBRATION_FOLDS)) == 0
-    words = telling_words(count_words(labelled.where(~apart)).checkpoint()).checkpoint()
-    screen = spark.sparkContext.broadcast(_screen(words))
+    words, unknown = compare_words(count_words(labelled.where(~apart)).checkpoint())
+    frequent = spark.sparkContext.broadcast(_frequent(words))
 
+    # On a log scale, from what a text of ordinary words alone has.
+    scale = F.log1p(1000 * F.greatest(F.col("evidence") - float(np.log(1 - TOXIC_SHARE)), F.lit(0.0)))
     step = 1e-2
-    bins = (_evidence(labelled.where(apart), words, screen, "text", ["toxic"])
-            .groupBy(F.round(F.col("evidence") / step).cast("long").alias("bin"), "toxic").count())
+    bins = (_evidence(labelled.where(apart), words, unknown, frequent, "text", ["toxic"])
+            .groupBy(F.round(scale / step).cast("long").alias("bin"), "toxic").count())
     slope, offset = _calibrate([tuple(r) for r in bins.collect()], step)
 
     kept = [c for c in kept or docs.columns if c not in ("score", "evidence")]
-    power = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), F.col("evidence") * slope + offset))
-    return _evidence(docs, words, screen, text, kept).select(
+    power = F.greatest(F.lit(-30.0), F.least(F.lit(30.0), scale * slope + offset))
+    return _evidence(docs, words, unknown, frequent, text, kept).select(
         *(f"`{c}`" for c in kept), (1 / (1 + F.exp(-power))).alias("score"), "evidence")
 
 

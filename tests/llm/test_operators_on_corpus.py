@@ -89,6 +89,40 @@ def test_every_word_has_its_own_exact_counts(spark):
     assert sum(r.ordinary + r.toxic for r in counted) == 6002
 
 
+@pytest.mark.parametrize("frequent", [toxicity.FREQUENT, 30])
+def test_evidence_compares_the_likelihoods_of_two_models(spark, monkeypatch, frequent):
+    """Every word counts, whether its ratio is sent to all tasks or joined, also one that was never counted."""
+    monkeypatch.setattr(toxicity, "FREQUENT", frequent)
+    rng = random.Random(3)
+    rows = [(i, " ".join(f"{rng.choice('ab' if i % 4 else 'bc')}{int(rng.paretovariate(1))}" for _ in range(30)), int(i % 4 == 0), i)
+            for i in range(60)]
+    counts, before = [collections.Counter(), collections.Counter()], {}
+    for _, text, toxic, fold in rows:
+        if fold % toxicity.CALIBRATION_FOLDS:
+            found = text.split()
+            counts[toxic].update(found)
+            for previous, word in zip([None, *found], found):
+                before.setdefault(word, set()).add(previous)
+    contexts = {w: len(b - {None}) for w, b in before.items()}
+
+    def likelihood(word: str, toxic: int) -> float:
+        kept, d = counts[toxic], toxicity.DISCOUNT
+        shared = (contexts.get(word, 0) + 1) / (sum(contexts.values()) + len(contexts) + 1)
+        left = sum(min(n, d) for n in kept.values()) + 1
+        return (max(kept[word] - d, 0) + left * shared) / (sum(kept.values()) + 1)
+
+    def ratio(word: str) -> float:
+        ordinary, share = likelihood(word, 0), toxicity.TOXIC_SHARE
+        return math.log((1 - share) * ordinary + share * likelihood(word, 1)) - math.log(ordinary)
+
+    table = spark.createDataFrame([*rows, (60, "a1 never seen c1 never", None, 60), (61, "", None, 61)],
+                                  "doc_id long, text string, toxic int, fold long")
+    got = {r.doc_id: r.evidence for r in toxicity.score_toxicity(table.select("doc_id", "text"), table).collect()}
+    for doc_id, text in [*((r[0], r[1]) for r in rows), (60, "a1 never seen c1 never")]:
+        assert got[doc_id] == pytest.approx(sum(map(ratio, text.split())) / len(text.split()), abs=1e-9)
+    assert got[61] == pytest.approx(math.log(1 - toxicity.TOXIC_SHARE)) and len(got) == 62
+
+
 def test_personal_data_matches_patterns(spark, sf001, texts):
     def spans(text: str) -> str:
         found = [("email", *m.span()) for m in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
