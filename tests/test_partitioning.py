@@ -1,8 +1,12 @@
 """Answers do not depend on how many partitions the shuffles use."""
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from tessera.functions import png
 from tessera.plans import jobs, outbox, results
+from tessera.sources.images import tensor_summaries
 
 
 @pytest.mark.parametrize("fn", [results.task_transitions, results.collect_results, results.duplicate_deliveries,
@@ -18,3 +22,18 @@ def test_same_answer_for_any_partition_count(spark, sf001, fn):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert answers[0] == answers[1]
+
+
+def test_images_of_one_row_group_are_spread(spark, tmp_path):
+    """A Parquet row group is one task's, however many partitions the file is cut into."""
+    rng = np.random.default_rng(1)
+    rows = [(str(i), png.encode_png(rng.integers(0, 256, (16, 16, 3)).astype(np.uint8))) for i in range(200)]
+    spark.createDataFrame(rows, "object_key string, content binary").coalesce(1).write.parquet(str(tmp_path / "images"))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        found = tensor_summaries(spark.read.parquet(str(tmp_path / "images")), size=8)
+        sizes = [r["count"] for r in found.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sum(sizes) == 200 and max(sizes) <= 50
