@@ -3,8 +3,8 @@
 Every request yields exactly one envelope. Missing objects, undecodable bytes,
 unserved models and non-finite outputs become FAILED envelopes with an error
 message instead of failing the job. Model weights are small and of fixed
-shape, so they travel inside the scoring closure; image bytes are decoded and
-reduced to features in the scan's stage and are never shuffled.
+shape, so they travel inside the scoring closure; encoded images are dealt out
+evenly, and decoded, reduced and scored in one stage.
 """
 
 from __future__ import annotations

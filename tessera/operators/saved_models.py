@@ -1,8 +1,8 @@
 """Score images with saved network weights, training nothing.
 
 A saved model is a table of layers, ``hidden`` and ``output``. Images are
-decoded, resized and reduced to a few numbers in the stage that reads them;
-only these travel. The number of inputs of a model's hidden layer tells which
+decoded, resized, reduced to a few numbers and scored under every model in one
+stage; only the models' outputs travel on to the requests. The number of inputs of a model's hidden layer tells which
 numbers it takes: 192 channel means over an 8 x 8 grid, or the 12 pooled
 statistics that the training jobs use.
 """
@@ -10,7 +10,7 @@ statistics that the training jobs use.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -20,12 +20,12 @@ from pyspark.sql import types as T
 
 from tessera.functions import expressions as X
 from tessera.functions import png
-from tessera.functions.resize import resize_planes
+from tessera.functions.resize import resize_in_place
 from tessera.operators.batches import ModelSpec
 from tessera.operators.inference import result_envelopes
 from tessera.operators.narrowing import narrow
-from tessera.session import scratch_path, ship_package, spread
-from tessera.sources.images import pooled_features
+from tessera.session import deal, scratch_path, ship_package, spread
+from tessera.sources.images import plane_features
 from tessera.sources.objects import fetch_objects, write_objects
 
 SIZE, GRID = 256, 8
@@ -49,6 +49,8 @@ class Models:
             self.hidden_bias[i, :len(hidden)] = hidden_bias
             self.output[i, :, :output.shape[1]] = output
             self.output_bias[i] = output_bias
+        #: Whether any model takes the pooled statistics.
+        self.pooled = bool(self.hidden[:, :, INPUTS[12]].any())
 
     def logits(self, inputs: np.ndarray) -> np.ndarray:
         """For every image and model, the outputs for real and fake."""
@@ -65,30 +67,46 @@ def load_models(weights: DataFrame) -> Models:
     return Models({name: [layers[x] for x in LAYERS] for name, layers in found.items() if len(layers) == len(LAYERS)})
 
 
-def image_inputs(pixels: np.ndarray) -> np.ndarray:
+def image_inputs(pixels: np.ndarray, pooled: bool = True) -> np.ndarray:
     """The numbers kept of an image: normalised channel means over an 8 x 8 grid of the
-    resized image (channel, row, column), then its pooled statistics."""
-    planes = resize_planes(png.to_rgb(pixels), SIZE, SIZE)
+    resized image (channel, row, column), then its pooled statistics (or zeros)."""
+    planes = resize_in_place(png.to_rgb(pixels), SIZE, SIZE)
     cell = SIZE // GRID
-    grid = (planes.reshape(3, GRID, cell, GRID, cell).mean((2, 4)).ravel() / 255 - 0.5) / 0.5
-    return np.concatenate([grid, pooled_features(pixels, SIZE)])
+    sums = planes.reshape(3 * GRID, cell, SIZE).sum(1).reshape(3 * GRID, GRID, cell).sum(2)
+    grid = (sums.ravel().astype(np.float32) / cell**2 / 255 - 0.5) / 0.5
+    return np.concatenate([grid, plane_features(planes.astype(np.float32)) if pooled else np.zeros(12)])
 
 
 def read_inputs(images: DataFrame) -> DataFrame:
     """Replace ``content`` by ``inputs`` and ``decode_error``, one of which is null."""
+    return _read(images, "inputs", True, lambda inputs: inputs)
+
+
+def read_scores(images: DataFrame, models: Models) -> DataFrame:
+    """As ``read_inputs``, with ``scores`` in place of the inputs: the two outputs of each model, in order of names."""
+    return _read(images, "scores", models.pooled, lambda inputs: models.logits(inputs).reshape(len(inputs), -1))
+
+
+def _read(images: DataFrame, name: str, pooled: bool, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
     ship_package(images.sparkSession)
     kept = [f for f in images.schema.fields if f.name != "content"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            images = [png.decode(data) for data in batch.column("content").to_pylist()]
+            inputs, errors = [], []
+            for data in batch.column("content").to_pylist():
+                d = png.decode(data)
+                errors.append(None if d.decodable else d.error or "not an image")
+                if d.decodable:
+                    inputs.append(image_inputs(d.pixels, pooled))
+            done = iter(finish(np.stack(inputs)) if inputs else ())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(f.name) for f in kept),
-                 pa.array([image_inputs(d.pixels) if d.decodable else None for d in images], pa.list_(pa.float64())),
-                 pa.array([None if d.decodable else d.error or "not an image" for d in images], pa.string())],
-                names=[*(f.name for f in kept), "inputs", "decode_error"])
+                 pa.array([next(done) if e is None else None for e in errors], pa.list_(pa.float64())),
+                 pa.array(errors, pa.string())],
+                names=[*(f.name for f in kept), name, "decode_error"])
 
-    return images.mapInArrow(run, T.StructType([*kept, T.StructField("inputs", T.ArrayType(T.DoubleType())),
+    return images.mapInArrow(run, T.StructType([*kept, T.StructField(name, T.ArrayType(T.DoubleType())),
                                                 T.StructField("decode_error", T.StringType())]))
 
 
@@ -125,24 +143,11 @@ def read_jpeg_inputs(images: DataFrame) -> DataFrame:
             .withColumn("decode_error", F.when(F.col("inputs").isNull(), F.lit("incomplete JPEG"))))
 
 
-def score_named(rows: DataFrame, models: Models) -> DataFrame:
-    """Replace ``inputs`` by ``logits``, from the model in ``model_name``; null without inputs or such a model."""
-    kept = [f for f in rows.schema.fields if f.name != "inputs"]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = {name: i for i, name in enumerate(models.names)}
-        for batch in batches:
-            model = np.array([place.get(n, -1) for n in batch.column("model_name").to_pylist()], np.int64)
-            at = np.flatnonzero((model >= 0) & batch.column("inputs").is_valid().to_numpy(zero_copy_only=False))
-            logits: list = [None] * batch.num_rows
-            if len(at):
-                inputs = np.stack(batch.column("inputs").take(pa.array(at)).to_pylist())
-                for i, pair in zip(at.tolist(), models.logits(inputs)[np.arange(len(at)), model[at]].tolist()):
-                    logits[i] = pair
-            yield pa.RecordBatch.from_arrays([*(batch.column(f.name) for f in kept), pa.array(logits, pa.list_(pa.float64()))],
-                                             names=[*(f.name for f in kept), "logits"])
-
-    return rows.mapInArrow(run, T.StructType([*kept, T.StructField("logits", T.ArrayType(T.DoubleType()))]))
+def pick_named(rows: DataFrame, models: Models) -> DataFrame:
+    """Replace ``scores`` by ``logits``, those of the model in ``model_name``; null without scores or such a model."""
+    place = F.array_position(F.array(*map(F.lit, models.names)).cast("array<string>"), F.col("model_name"))
+    return rows.withColumn("logits", F.when(place > 0, F.slice("scores", F.greatest(2 * place - 1, F.lit(1)).cast("int"), 2))
+                           ).drop("scores")
 
 
 def saved_model_spec(weights: DataFrame, objects: DataFrame | str) -> ModelSpec:
@@ -153,24 +158,25 @@ def saved_model_spec(weights: DataFrame, objects: DataFrame | str) -> ModelSpec:
     those are opened. A missing or broken image fails its own request only.
     """
     models = load_models(weights)
+    served = F.col("model_name").isin(*models.names)
 
     def fetch(requests: DataFrame) -> DataFrame:
-        asked = requests.select("input_key").where("input_key IS NOT NULL").distinct()
+        asked = requests.where(served & F.col("input_key").isNotNull()).select("input_key").distinct()
         if isinstance(objects, str):
-            read = read_inputs(fetch_objects(asked, objects, "input_key"))
+            read = read_scores(fetch_objects(asked, objects, "input_key"), models)
             read = read.withColumn("decode_error", F.when(F.col("fetch_error").isNull(), F.col("decode_error")))
         else:
-            images = spread(objects.select(F.col("object_key").alias("input_key"), "content"))
-            read = read_inputs(narrow(images, "input_key", asked, "input_key"))
-        joined = requests.join(read.select("input_key", "inputs", "decode_error"), "input_key", "left")
+            images = objects.select(F.col("object_key").alias("input_key"), "content")
+            read = read_scores(deal(narrow(images, "input_key", asked, "input_key"), images), models)
+        joined = requests.join(read.select("input_key", "scores", "decode_error"), "input_key", "left")
         return joined.withColumn("error", F.when(F.col("input_key").isNull(), F.lit("request has no input key"))
-                                 .when(~F.col("model_name").isin(*models.names),
+                                 .when(~served,
                                        F.concat(F.lit("model "), "model_name", F.lit(" is not served")))
                                  .when(F.col("decode_error").isNotNull(),
                                        F.concat(F.lit("cannot decode image: "), "decode_error"))
-                                 .when(F.col("inputs").isNull(), F.concat(F.lit("object not found: "), "input_key")))
+                                 .when(F.col("scores").isNull(), F.concat(F.lit("object not found: "), "input_key")))
 
-    return ModelSpec("saved weights", fetch, lambda rows: score_named(rows, models), result_envelopes)
+    return ModelSpec("saved weights", fetch, lambda rows: pick_named(rows, models), result_envelopes)
 
 
 def classify_requests(requests: DataFrame, objects: DataFrame | str, weights: DataFrame) -> DataFrame:

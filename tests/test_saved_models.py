@@ -130,3 +130,23 @@ def test_stream_answers_from_an_object_store(spark, sf001, tmp_path):
         "outbox_id", F.json_tuple("value", "status", "error_msg").alias("status", "error_msg")).collect()}
     assert got[0] == ("SUCCESS", None) and got[2] == ("FAILED", "object not found: in/c.png")
     assert got[1][0] == "FAILED" and got[1][1].startswith("cannot decode image")
+
+
+def test_only_outputs_reach_the_requests(spark, sf001):
+    """Two numbers a model, not the image's; they are the named model's own."""
+    rng = np.random.default_rng(2)
+    images = {f"in/{i}.png": rng.integers(0, 256, (5 + i, 9, 3)).astype(np.uint8) for i in range(4)}
+    objects = spark.createDataFrame([(k, png.encode_png(p)) for k, p in images.items()], "object_key string, content binary")
+    weights = read_table(spark, sf001, "model_weights")
+    layers = {(r.model_name, r.layer): r for r in weights.collect()}
+    asked = [(k, m) for k in [*images, "in/gone.png"] for m in ("xception", "effnet-b4", "nobody", None)]
+    spec = S.saved_model_spec(weights, objects)
+    fetched = spec.preprocess(spark.createDataFrame(asked, "input_key string, model_name string"))
+    assert {len(r.scores) for r in fetched.where("scores IS NOT NULL").collect()} == {4}
+    got = {(r.input_key, r.model_name): r.logits for r in spec.predict(fetched).collect()}
+    assert got.keys() == set(asked)
+    for (key, name), logits in got.items():
+        if key in images and (name, "hidden") in layers:
+            assert logits == pytest.approx(plain_logits(images[key], layers[name, "hidden"], layers[name, "output"]), abs=1e-4)
+        else:
+            assert logits is None
