@@ -20,7 +20,7 @@ from pyspark.sql import types as T
 
 from tessera.functions import expressions as X
 from tessera.functions import png
-from tessera.functions.resize import resize_in_place
+from tessera.functions.resize import resize_in_place, resized_cell_sums
 from tessera.operators.batches import ModelSpec
 from tessera.operators.inference import result_envelopes
 from tessera.operators.narrowing import narrow
@@ -70,9 +70,12 @@ def load_models(weights: DataFrame) -> Models:
 def image_inputs(pixels: np.ndarray, pooled: bool = True) -> np.ndarray:
     """The numbers kept of an image: normalised channel means over an 8 x 8 grid of the
     resized image (channel, row, column), then its pooled statistics (or zeros)."""
-    planes = resize_in_place(png.to_rgb(pixels), SIZE, SIZE)
-    cell = SIZE // GRID
-    sums = planes.reshape(3 * GRID, cell, SIZE).sum(1).reshape(3 * GRID, GRID, cell).sum(2)
+    rgb, cell = png.to_rgb(pixels), SIZE // GRID
+    if pooled:
+        planes = resize_in_place(rgb, SIZE, SIZE)
+        sums = planes.reshape(3 * GRID, cell, SIZE).sum(1).reshape(3 * GRID, GRID, cell).sum(2)
+    else:
+        sums = resized_cell_sums(rgb, SIZE, GRID)
     grid = (sums.ravel().astype(np.float32) / cell**2 / 255 - 0.5) / 0.5
     return np.concatenate([grid, plane_features(planes.astype(np.float32)) if pooled else np.zeros(12)])
 

@@ -2,6 +2,8 @@
 
 import os
 import re
+import tracemalloc
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -132,6 +134,26 @@ def test_stream_answers_from_an_object_store(spark, sf001, tmp_path):
     assert got[1][0] == "FAILED" and got[1][1].startswith("cannot decode image")
 
 
+@pytest.mark.parametrize("shape", [(1, 1), (6, 16), (1, 300), (5, 900), (300, 7), (256, 256), (700, 500)])
+def test_grid_means_need_no_whole_resized_image(shape):
+    """They equal those of the resized image to the last bit, with samples at 0 and 255 too, in a part of its memory."""
+    rng = np.random.default_rng(8)
+    for pixels in (rng.integers(60, 190, (*shape, 3)).astype(np.uint8), rng.integers(0, 2, (*shape, 1)).astype(np.uint8) * 255):
+        planes = resize_bicubic(png.to_rgb(pixels), 256, 256).astype(float).transpose(2, 0, 1)
+        means = planes.reshape(3, 8, 32, 8, 32).sum((2, 4)).ravel().astype(np.float32) / 1024
+        assert (S.image_inputs(pixels, pooled=False)[:192] == (means / 255 - 0.5) / 0.5).all()
+        assert (S.image_inputs(pixels)[:192] == (means / 255 - 0.5) / 0.5).all()
+
+    def peak():
+        tracemalloc.start()
+        S.image_inputs(np.zeros((9, 7, 3), np.uint8), pooled=False)
+        found = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        return found
+    with ThreadPoolExecutor(1) as fresh:  # a thread that has resized nothing yet
+        assert fresh.submit(peak).result() < 3 * 256 * 256 * 4
+
+
 def test_only_outputs_reach_the_requests(spark, sf001):
     """Two numbers a model, not the image's; they are the named model's own."""
     rng = np.random.default_rng(2)
