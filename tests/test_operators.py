@@ -49,6 +49,17 @@ def test_unpublished_events(spark):
     assert sorted(r.outbox_id for r in O.unpublished(ob, pub).collect()) == [1, 3]
 
 
+def test_inference_payloads_are_checked_once(spark):
+    """Only an object has an input key, and one step of the plan finds out which payloads are objects."""
+    payloads = ['{"task_id": "t", "input_key": "a/b"}', '{"input_key": 5}', '["a/b"]', '{"input_key": "a"} {}', "null", None]
+    outbox = spark.createDataFrame([(i, "t", "m", "inference-request", p) for i, p in enumerate(payloads)],
+                                   "outbox_id long, task_id string, model_id string, type string, payload string")
+    requests = O.decode_inference_requests(outbox.withColumn("created_at", F.current_timestamp()))
+    assert {r.outbox_id: r.input_key for r in requests.collect()} == {0: "a/b", 1: None, 2: None, 3: None, 4: None, 5: None}
+    plan = requests.select("outbox_id", "input_key")._jdf.queryExecution().optimizedPlan().toString()
+    assert sum(X.TEXT_END in step for step in plan.splitlines()) == 1
+
+
 def test_normalize_and_channel_first(spark):
     df = spark.createDataFrame([([0, 255, 51, 1, 2, 3], 1, 2)], "v array<int>, h int, w int")
     r = df.select(X.normalize("v").alias("n"), X.to_chw("v", "h", "w").alias("c")).first()
